@@ -44,3 +44,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
     for got, wanted in zip(actual, expected, strict=False):
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
     assert len(actual) == len(expected)
+
+
+def as_text(frame: DataFrame, *columns: str) -> list[str]:
+    """The rows in their own order, each as its values with spaces between and ``-`` for null."""
+    rows = frame.select(*columns or ["*"]).collect()
+    return [" ".join("-" if value is None else str(value) for value in row) for row in rows]
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()

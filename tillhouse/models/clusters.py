@@ -23,11 +23,12 @@ def customer_clusters(sales: DataFrame, as_of: date, clusters: int = 5, seed: in
     one measure nor a few very large accounts decide the clusters.
     """
     buyers = materialize(rfm_measures_before(sales, as_of))
-    if buyers.isEmpty():
+    point = F.array(*[F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES])
+    lowest, highest = buyers.agg(F.min(point), F.max(point)).first()
+    if lowest == highest:
         return buyers.withColumn("cluster", F.lit(0))
 
-    logarithms = [F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES]
-    points = buyers.withColumn("point", array_to_vector(F.array(*logarithms)))
+    points = buyers.withColumn("point", array_to_vector(point))
     scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select(*buyers.columns, "cluster")

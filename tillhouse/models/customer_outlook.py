@@ -4,7 +4,7 @@ Both models rehearse on the past: they describe customers as they were one perio
 and learn what these did next. No sale from the cut-off on is ever read for a prediction.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -27,36 +27,35 @@ _YEAR_DAYS = 365
 _PENALTY = 1e-4
 
 
-def _profiles(visits: DataFrame, cutoff: date) -> DataFrame:
-    """Each customer's habits before ``cutoff``, and ``later_spend``, null if they did not come back."""
-    is_past = F.col("sale_date") < cutoff
-    in_last_quarter = is_past & (F.col("sale_date") >= cutoff - timedelta(_QUARTER_DAYS))
-    in_last_year = is_past & (F.col("sale_date") >= cutoff - timedelta(_YEAR_DAYS))
-    days_ago = F.when(is_past, F.datediff(F.lit(cutoff), "sale_date"))
-    profiles = visits.groupBy("customer_id").agg(
-        F.min(days_ago).alias("recency_days"),
+def _profiles(visits: DataFrame) -> DataFrame:
+    """Each customer's habits before each ``cutoff``, and ``later_spend``, null if they did not come back."""
+    days_ago = F.datediff("cutoff", "sale_date")
+    is_past, in_last_year = days_ago > 0, days_ago.between(1, _YEAR_DAYS)
+    profiles = visits.groupBy("customer_id", "cutoff").agg(
+        F.min(F.when(is_past, days_ago)).alias("recency_days"),
         F.max(days_ago).alias("tenure_days"),
         F.count_if(is_past).alias("visits"),
-        F.count_if(in_last_quarter).alias("quarter_visits"),
+        F.count_if(days_ago.between(1, _QUARTER_DAYS)).alias("quarter_visits"),
         F.count_if(in_last_year).alias("year_visits"),
         F.sum(F.when(in_last_year, F.col("orders")).otherwise(0)).alias("year_orders"),
         total_or_zero(F.when(in_last_year, F.col("spend"))).alias("year_spend"),
         total_or_zero(F.when(is_past, F.col("spend"))).alias("past_spend"),
         total(F.when(~is_past, F.col("spend"))).alias("later_spend"),
     )
-    return materialize(profiles.where(F.col("visits") > 0))
+    return profiles.where(F.col("visits") > 0)
 
 
 def _rehearsal_and_present(sales: DataFrame, period: Period) -> list[DataFrame]:
     """Customer profiles as of one period before ``period``, and as of its first day."""
+    cutoffs = [period.first - timedelta(period.length), period.first]
     visits = (
         sales.where(F.col("customer_id").isNotNull() & (F.col("sale_date") < period.first))
         .groupBy("customer_id", "sale_date")
         .agg(F.count("*").alias("orders"), total_or_zero("total_amount").alias("spend"))
+        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
     )
-    visits = materialize(visits)
-    cutoffs = [period.first - timedelta(period.length), period.first]
-    return map_concurrently(sales.sparkSession, lambda cutoff: _profiles(visits, cutoff), cutoffs)
+    profiles = materialize(_profiles(visits))
+    return [profiles.where(F.col("cutoff") == cutoff) for cutoff in cutoffs]
 
 
 def _linear(model, features: list[Column]) -> Column:

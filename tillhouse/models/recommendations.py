@@ -29,6 +29,7 @@ PRIOR_PRODUCTS = 5.0
 # A customer who has bought much of the catalogue has their shelves searched in stretches this long.
 _STRETCH = 10_000
 
+_WHOLE_CATALOGUE = 0
 _PURCHASE = ["customer_id", "product_id"]
 
 
@@ -37,8 +38,8 @@ def _purchases(sales: DataFrame) -> DataFrame:
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
-    """Each row twice: on the ``shelf`` of its product's range, and on the empty-named one of everything."""
-    return rows.withColumn("shelf", F.explode(F.array("range", F.lit("")))).drop("range")
+    """Each row twice: on the ``shelf`` of its product's range, and on that of the whole catalogue."""
+    return rows.withColumn("shelf", F.explode(F.array("range", F.lit(_WHOLE_CATALOGUE)))).drop("range")
 
 
 def recommend_products(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
@@ -46,7 +47,7 @@ def recommend_products(sales: DataFrame, products: DataFrame, n: int = 10) -> Da
 
     ``position`` runs from 1, and ties go to the lower product id.
     """
-    ranges = products.select("product_id", F.to_json(F.array("category", "brand")).alias("range"))
+    ranges = products.select("product_id", F.xxhash64("category", "brand").alias("range"))
     owned = materialize(lookup(_purchases(sales), ranges, "product_id", "inner"))
     popularity = owned.groupBy("product_id", "range").agg(F.count("*").alias("buyers"))
     slots = with_position(_on_shelves(popularity), [F.asc("shelf"), F.desc("buyers"), F.asc("product_id")])
@@ -57,7 +58,7 @@ def recommend_products(sales: DataFrame, products: DataFrame, n: int = 10) -> Da
     all_buyers = F.lit(max(owned.count(), 1))
 
     tastes = _on_shelves(owned).groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
-    taste_per_buyer = F.when(F.col("shelf") == "", 0).otherwise(F.col("bought") / F.col("shelf_buyers"))
+    taste_per_buyer = F.when(F.col("shelf") == _WHOLE_CATALOGUE, 0).otherwise(F.col("bought") / F.col("shelf_buyers"))
     searches = (
         lookup(tastes, shelves, "shelf", "inner")
         .withColumn("last_slot", F.least("last_slot", F.col("first_slot") + F.col("bought") + (n - 1)))

@@ -1,15 +1,18 @@
-"""Exact counts of the pairs of items that share at least a given number of groups.
+"""Sets of items, such as baskets, and what occurs together in them. Exact for sets of any size.
 
-The pairs of a group grow with the square of its size, so large groups are not simply expanded:
+The pairs of a set grow with the square of its size, so a large set is neither brought into one row
+nor simply expanded:
 
-* A pair that shares ``m`` groups still shares one after each of its items has set aside its
-  ``m - 1`` largest groups. Pairs are drawn only from what remains, and the groups set aside are
-  probed for the pairs so found. One huge group is thus never expanded at all.
-* What remains of a large group is cut into blocks, and pairs of blocks are spread over the cluster.
-
-This is prefix filtering, as in Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007).
+* A pair that shares ``m`` sets still shares one after each of its items has put aside its ``m - 1``
+  largest sets. Pairs are drawn only from what remains, and the sets put aside are probed for the
+  pairs so found. One huge set is thus never expanded at all. This is prefix filtering, as in
+  Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007).
+* What remains of a large set is cut into blocks, and pairs of blocks are spread over the cluster.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,48 @@ BLOCK_SIZE = 128
 _PAIR = ["item_a", "item_b"]
 
 
+@dataclass(frozen=True)
+class ItemSets:
+    """``count`` sets. Those up to ``block_size`` are ``small``: one row each, of sorted ``items``.
+
+    The others are ``large``: one row per ``set_id`` and ``item``, with the set's ``weight`` in input
+    rows. That is None if there are no others.
+    """
+
+    count: int
+    block_size: int
+    small: DataFrame
+    large: DataFrame | None
+
+
+def gather_sets(rows: DataFrame, keys: Sequence[str], item: str, block_size: int = BLOCK_SIZE) -> ItemSets:
+    """The set of distinct items for each value of ``keys``. Rows with a null key or item are in none."""
+    members = rows.select(*keys, F.col(item).alias("item")).dropna()
+    sizes = members.groupBy(*keys).agg(F.count("*").alias("weight"))
+    # All small sets fall under the null id, so one pass counts the sets and names the large ones.
+    census = materialize(
+        sizes.groupBy(F.when(F.col("weight") > block_size, F.struct(*keys)).alias("set_id")).agg(
+            F.count("*").alias("sets"), F.max("weight").alias("weight")
+        )
+    )
+    count, large_count = census.agg(F.sum("sets"), F.count("set_id")).first()
+    large = None
+    if large_count:
+        members = members.withColumn("set_id", F.struct(*keys))
+        large = materialize(lookup(members, census, "set_id", "inner").select("set_id", "item", "weight").distinct())
+        members = lookup(members, census, "set_id", "left_anti")
+    small = members.groupBy(*keys).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return ItemSets(count or 0, block_size, materialize(small.select("items")), large)
+
+
+def frequent_items(sets: ItemSets, min_sets: int) -> DataFrame:
+    """Each ``item`` that is in at least ``min_sets`` sets, with that number of ``sets``."""
+    items = sets.small.select(F.explode("items").alias("item"))
+    if sets.large is not None:
+        items = items.union(sets.large.select("item"))
+    return items.groupBy("item").agg(F.count("*").alias("sets")).where(F.col("sets") >= min_sets)
+
+
 def _pairs_within(blocks: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
     return blocks.select("items", F.posexplode("items").alias("place", "item_a")).select(
@@ -30,22 +75,18 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_of_small_groups(members: DataFrame) -> DataFrame:
-    return _pairs_within(members.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items")))
-
-
 def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    sizes = members.groupBy("set_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks = materialize(
-        lookup(members, sizes, "group", "inner")
-        .groupBy("group", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        lookup(members, sizes, "set_id", "inner")
+        .groupBy("set_id", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     across = (
         blocks.where(F.col("block") > 0)
-        .select("group", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"), "items")
-        .join(blocks.withColumnRenamed("items", "others"), ["group", "block"])
-        .repartition(shuffle_partitions(members.sparkSession), "group", "block", F.get("items", 0))
+        .select("set_id", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"), "items")
+        .repartition(shuffle_partitions(members.sparkSession), "set_id", "block")
+        .join(blocks.withColumnRenamed("items", "others"), ["set_id", "block"])
         .select(F.explode("items").alias("item"), "others")
         .select("item", F.explode("others").alias("other"))
         .select(F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b"))
@@ -54,36 +95,76 @@ def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
 
 
 def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("sets"))
 
 
-def _probe(pairs: DataFrame, aside: DataFrame, setter: str, members: DataFrame, partner: str) -> DataFrame:
-    """Count per pair the groups that its ``setter`` set aside and in which ``members`` has its ``partner``."""
-    probes = lookup(pairs, aside.withColumnRenamed("item", setter), setter, "inner")
-    return _count(probes.join(members.withColumnRenamed("item", partner), ["group", partner], "left_semi"))
+def _probe(pairs: DataFrame, aside: DataFrame, owner: str, members: DataFrame, partner: str) -> DataFrame:
+    """Count per pair the sets that its ``owner`` put aside and in which ``members`` has its ``partner``."""
+    probes = lookup(pairs, aside.withColumnRenamed("item", owner), owner, "inner")
+    return _count(probes.join(members.withColumnRenamed("item", partner), ["set_id", partner], "left_semi"))
 
 
-def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Return ``item_a`` < ``item_b`` and the number of groups ``shared``, if it is at least ``min_shared``.
+def frequent_pairs(sets: ItemSets, min_sets: int) -> DataFrame:
+    """Each ``item_a`` < ``item_b`` that share at least ``min_sets`` sets, with that number of ``sets``."""
+    if sets.large is None:
+        return _count(_pairs_within(sets.small)).where(F.col("sets") >= min_sets)
 
-    ``members`` holds distinct, non-null rows of ``group`` and ``item``, and is read several times.
-    """
-    large_groups = materialize(members.groupBy("group").count().where(F.col("count") > block_size))
-    if large_groups.isEmpty():
-        return _count(_pairs_of_small_groups(members)).where(F.col("shared") >= min_shared)
-
-    small = lookup(members, large_groups, "group", "left_anti")
-    large = materialize(lookup(members, large_groups, "group", "inner"))
-    largest_first = [F.desc("count"), F.asc("group")]
-    aside = materialize(top_per_group(large, ["item"], largest_first, min_shared - 1).select("group", "item"))
-    remaining = large.join(aside, ["group", "item"], "left_anti")
-
-    found = materialize(_count(_pairs_of_small_groups(small).union(_pairs_by_blocks(remaining, block_size))))
-    set_aside_by_a = _probe(found, aside, "item_a", large, "item_b")
-    set_aside_by_b_only = _probe(found, aside, "item_b", remaining, "item_a")
+    largest = top_per_group(sets.large, ["item"], [F.desc("weight"), F.asc("set_id")], min_sets - 1)
+    aside = materialize(largest.select("set_id", "item"))
+    remaining = sets.large.join(aside, ["set_id", "item"], "left_anti")
+    found = materialize(_count(_pairs_within(sets.small).union(_pairs_by_blocks(remaining, sets.block_size))))
+    put_aside_by_a = _probe(found, aside, "item_a", sets.large, "item_b")
+    put_aside_by_b_only = _probe(found, aside, "item_b", remaining, "item_a")
     return (
-        stack([found, set_aside_by_a, set_aside_by_b_only])
+        stack([found, put_aside_by_a, put_aside_by_b_only])
         .groupBy(*_PAIR)
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
+        .agg(F.sum("sets").alias("sets"))
+        .where(F.col("sets") >= min_sets)
+    )
+
+
+def _cut_down(sets: ItemSets, items: list) -> ItemSets:
+    """The sets with the given items only."""
+    small = sets.small.select(F.filter("items", lambda item: item.isin(items)).alias("items"))
+    large = None if sets.large is None else sets.large.where(F.col("item").isin(items))
+    return replace(sets, small=materialize(small.where(F.size("items") > 1)), large=large)
+
+
+def _grown(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Extend each ``subset`` by those of its set's ``items`` that form a frequent pair with its last one."""
+    return (
+        lookup(occurrences.withColumn("item_a", F.element_at("subset", -1)), pairs, "item_a", "inner")
+        .where(F.array_contains("items", F.col("item_b")))
+        .select("items", "copies", F.array_append("subset", F.col("item_b")).alias("subset"))
     )
+
+
+def frequent_subsets(sets: ItemSets, min_sets: int) -> DataFrame:
+    """Each sorted ``subset``, of any size, that lies in at least ``min_sets`` sets, with that number.
+
+    Subsets grow by one item per pass, and only frequent ones grow on. The frequent items are
+    collected, and a large set is brought into one row once it is cut down to them. They number at
+    most all items of all sets divided by ``min_sets``, so that should be a share of ``sets.count``.
+
+    Spark's FP-growth is no alternative: one set with thousands of frequent items overflows its stack.
+    """
+    singles = materialize(frequent_items(sets, min_sets))
+    sets = _cut_down(sets, [row.item for row in singles.collect()])
+    pairs = materialize(frequent_pairs(sets, min_sets))
+    levels = [
+        singles.select(F.array("item").alias("subset"), "sets"),
+        pairs.select(F.array(*_PAIR).alias("subset"), "sets"),
+    ]
+
+    whole = sets.small
+    if sets.large is not None:
+        whole = whole.union(sets.large.groupBy("set_id").agg(F.collect_list("item")).drop("set_id"))
+    distinct_sets = whole.groupBy("items").agg(F.count("*").alias("copies"))
+    seeds = distinct_sets.withColumn("item", F.explode("items")).withColumn("subset", F.array("item"))
+    occurrences = _grown(seeds, pairs)
+    while not levels[-1].isEmpty():
+        candidates = _grown(materialize(occurrences), pairs)
+        counts = candidates.groupBy("subset").agg(F.sum("copies").alias("sets"))
+        levels.append(materialize(counts.where(F.col("sets") >= min_sets)))
+        occurrences = lookup(candidates, levels[-1], "subset", "left_semi")
+    return stack(levels)

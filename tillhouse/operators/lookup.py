@@ -1,8 +1,6 @@
 """A join of many rows to a dimension that stays balanced when a few keys hold most of them."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
@@ -10,6 +8,9 @@ from tillhouse.session import shuffle_partitions
 # The share of rows inspected to find hot keys. It decides where rows travel, never which are kept.
 _INSPECTED_SHARE = 0.02
 
+# Pieces of a hot key are hashed to tasks and may meet there, so each is well under one task's share.
+_PIECES_PER_TASK = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -17,25 +18,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """Map the hash of each key that would overfill a shuffle task to the number of tasks it needs.
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``_hot_key`` that would overfill a shuffle task, with the number of ``_pieces`` to cut it into.
 
     Such a key holds more than one task's share, so there are fewer of them than shuffle tasks.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     counts = (
-        rows.select(F.xxhash64(key).alias("key_hash"))
+        rows.select(F.col(key).alias("_hot_key"))
         .sample(_INSPECTED_SHARE, seed=0)
-        .rollup("key_hash")
-        .count()
+        .rollup("_hot_key")
+        .agg(F.count("*").alias("rows"), (F.grouping_id() == 1).alias("is_total"))
+    )
+    share = F.col("rows") / F.max("rows").over(Window.partitionBy())
+    return (
+        counts.orderBy(F.desc("rows"))
+        .limit(tasks + 1)
+        .withColumn("_pieces", F.ceil(share * tasks * _PIECES_PER_TASK))
+        .where(~F.col("is_total") & (F.col("_pieces") > _PIECES_PER_TASK))
+        .select("_hot_key", "_pieces")
     )
-    largest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key_hash")).take(tasks + 1))
-    inspected = largest.pop(None, 0)
-    return {
-        key_hash: math.ceil(count * tasks / inspected)
-        for key_hash, count in largest.items()
-        if count * tasks > inspected
-    }
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -47,20 +49,20 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
-    hot = {} if fits_broadcast(dimension) else hot_keys(rows, key)
-    if not hot:
+    hot_keys = None if fits_broadcast(dimension) else _hot_keys(rows, key).toArrow()
+    if not hot_keys:
         return rows.join(dimension, key, how)
 
-    spread = F.broadcast(rows.sparkSession.createDataFrame(hot.items(), "_key_hash bigint, _tasks int"))
-    is_hot = F.xxhash64(key) == F.col("_key_hash")
-    tasks = F.coalesce("_tasks", F.lit(1))
+    spread = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    pieces = F.coalesce("_pieces", F.lit(1))
     # The input partition makes a salt that a retried task reproduces and that parts exact copies.
     salted = (
         rows.withColumn("_origin", F.spark_partition_id())
         .join(spread, is_hot, "left")
-        .select(*rows.columns, (F.col("_origin") % tasks).alias("_salt"))
+        .select(*rows.columns, (F.col("_origin") % pieces).alias("_salt"))
     )
     repeated = dimension.join(spread, is_hot, "left").select(
-        *dimension.columns, F.explode(F.sequence(F.lit(0), tasks - 1)).alias("_salt")
+        *dimension.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     )
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -24,17 +24,17 @@ from tillhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
 
 LATEST_CORRECTIONS = "latest_sales_corrections"
 LATEST_CUSTOMER_UPDATES = "latest_customer_updates"
-LATEST_COST_UPDATES = "latest_cost_updates"
+COST_HISTORY = "cost_history"
 
 
-def _record_latest(warehouse: Warehouse, table: str, feed: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def _record_latest(warehouse: Warehouse, table: str, feed: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Fold the feed into the stored newest change per key, and return all of those.
 
     Jobs record first and then apply all that is recorded, so the next run finishes a stopped one.
     """
     if warehouse.exists(table):
         feed = feed.unionByName(warehouse.read(table))
-    return warehouse.replace(table, latest_per_key(feed, [key], order))
+    return warehouse.replace(table, latest_per_key(feed, keys, order))
 
 
 def merge_sales_corrections(
@@ -48,7 +48,7 @@ def merge_sales_corrections(
     rewritten; finding them reads nothing but the fact's ids.
     """
     key = SALES_FACT.key
-    latest = _record_latest(warehouse, LATEST_CORRECTIONS, corrections, key, ["corrected_at", "correction_id"])
+    latest = _record_latest(warehouse, LATEST_CORRECTIONS, corrections, [key], ["corrected_at", "correction_id"])
     corrected = latest.where(~F.col("is_void")).withColumnRenamed("corrected_at", LOAD_TIME.name)
     if products is not None:
         corrected = profit_enrich(corrected, products)
@@ -67,7 +67,7 @@ def upsert_customers(warehouse: Warehouse, updates: DataFrame, loaded_at: dateti
     entirely before or entirely after the run. A customer keeps the time of its first load.
     """
     key = DIM_CUSTOMER.key
-    latest = _record_latest(warehouse, LATEST_CUSTOMER_UPDATES, updates, key, ["changed_at", "update_id"])
+    latest = _record_latest(warehouse, LATEST_CUSTOMER_UPDATES, updates, [key], ["changed_at", "update_id"])
     stored = warehouse.read(DIM_CUSTOMER.name)
     updated = (
         declared_rows(latest.where(~F.col("is_deleted")), DIM_CUSTOMER, loaded_at)
@@ -97,13 +97,15 @@ def _rewrite_profit(warehouse: Warehouse, new_costs: DataFrame) -> None:
 def restate_profit(warehouse: Warehouse, cost_updates: DataFrame, as_of: date) -> DataFrame:
     """Bring ``dim_product`` to the costs in force on ``as_of``, and the fact's profit in line with them.
 
-    Updates without a cost, or for unknown products, have no effect. Returns per product whose cost
-    changed its sales and their profit at the old and the new cost. The dimension switches last, so
-    a restart after a stop finds the same changes and skips the partitions that are done.
+    Updates without a cost, or for unknown products, have no effect; those for a later day are kept
+    for a later run. Returns per product whose cost changed its sales and their profit at the old and
+    the new cost. The dimension switches last, so a restart after a stop finds the same changes and
+    skips the partitions that are done.
     """
     key = DIM_PRODUCT.key
-    in_force = cost_updates.where(F.col("unit_cost").isNotNull() & (F.col("effective_date") <= as_of))
-    latest = _record_latest(warehouse, LATEST_COST_UPDATES, in_force, key, ["effective_date", "update_id"])
+    priced = cost_updates.where(F.col("unit_cost").isNotNull())
+    history = _record_latest(warehouse, COST_HISTORY, priced, [key, "effective_date"], ["update_id"])
+    latest = latest_per_key(history.where(F.col("effective_date") <= as_of), [key], ["effective_date"])
     products = warehouse.read(DIM_PRODUCT.name)
     costs = materialize(
         products.select(key, F.col("unit_cost").alias("old_cost")).join(
@@ -141,7 +143,7 @@ def run_upsert_customers(spark: SparkSession, data_dir: str, runs: int = 2) -> D
     """Store the customers in a new warehouse, apply their updates in arrival order, and return them."""
     source, warehouse = SourceTables(spark, data_dir), Warehouse.scratch(spark)
     store_table(warehouse, DIM_CUSTOMER, source.customers, LOADED_AT)
-    for updates in in_tranches(source.customer_updates, F.col("update_id"), runs):
+    for updates in in_tranches(source.customer_updates, "update_id", runs):
         upsert_customers(warehouse, updates, LOADED_AT)
     return current_customers(warehouse)
 

@@ -75,15 +75,15 @@ def _pin(warehouse: Warehouse) -> tuple[dict[Table, DataFrame], str]:
 
 
 def _report_builders(tables: Mapping[Table, DataFrame], as_of: date) -> dict[str, Callable[[], DataFrame]]:
-    """Ten of the reports only add up amounts, so they share two summaries instead of scanning the fact."""
+    """Eight of the reports only add up amounts, so they share two summaries instead of scanning the fact."""
     sales, customers = tables[SALES_FACT], tables[DIM_CUSTOMER]
     products, stores = tables[DIM_PRODUCT], tables[DIM_STORE]
-
-    def summed_by(column: str) -> DataFrame:
-        sums = [F.sum("quantity").alias("quantity"), total("total_amount").alias("total_amount")]
-        return materialize(sales.groupBy("store_id", column).agg(*sums))
-
-    by_day, by_product = map_concurrently(sales.sparkSession, summed_by, ["sale_date", "product_id"])
+    revenue = total("total_amount").alias("total_amount")
+    summaries = [
+        sales.groupBy("store_id", "sale_date").agg(revenue),
+        sales.groupBy("product_id").agg(revenue, F.sum("quantity").alias("quantity")),
+    ]
+    by_day, by_product = map_concurrently(sales.sparkSession, materialize, summaries)
     return {
         "total_revenue": lambda: total_revenue(by_day),
         "monthly_revenue": lambda: monthly_revenue(by_day),
@@ -91,8 +91,8 @@ def _report_builders(tables: Mapping[Table, DataFrame], as_of: date) -> dict[str
         "running_revenue_by_region": lambda: running_revenue_by_region(by_day, stores),
         "top_products_by_quantity": lambda: top_products_by_quantity(by_product, products),
         "top_products_by_revenue": lambda: top_products_by_revenue(by_product, products),
-        "top_products_per_store": lambda: top_products_per_store(by_product, stores, products),
-        "category_store_rollup": lambda: category_store_rollup(by_product, products, stores),
+        "top_products_per_store": lambda: top_products_per_store(sales, stores, products),
+        "category_store_rollup": lambda: category_store_rollup(sales, products, stores),
         "monthly_revenue_by_region": lambda: monthly_revenue_by_region(by_day, stores),
         "avg_order_value_by_store": lambda: avg_order_value_by_store(sales, stores),
         "frequent_buyers": lambda: frequent_buyers(sales, customers),
@@ -133,6 +133,11 @@ def report_suite(warehouse: Warehouse, output: Warehouse, as_of: date) -> DataFr
     )
 
 
+def publish_dashboard(output: Warehouse, sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Replace the table ``dashboard_extract`` in one step, and return it."""
+    return output.replace(DASHBOARD_EXTRACT, dashboard_extract(sales, stores, products))
+
+
 def run_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the sources into a new warehouse and publish the standard reports from it."""
     warehouse = Warehouse.scratch(spark)
@@ -140,11 +145,10 @@ def run_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_suite(warehouse, Warehouse.scratch(spark), AS_OF)
 
 
-def run_dashboard_extract(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the table ``dashboard_extract`` with the dashboard's figures, and return it."""
+def run_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard's figures for every combination of its filters, and return them."""
     source = SourceTables(spark, data_dir)
-    figures = dashboard_extract(source.sales, source.stores, source.products)
-    return (warehouse or Warehouse.scratch(spark)).replace(DASHBOARD_EXTRACT, figures)
+    return publish_dashboard(Warehouse.scratch(spark), source.sales, source.stores, source.products)
 
 
 def run_jdbc_sink(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tillhouse.defaults import LOADED_AT
 from tillhouse.etl.calendar import calendar_of_sales
 from tillhouse.etl.columns import apply_defaults
 from tillhouse.etl.measures import profit_enrich
@@ -122,7 +121,7 @@ def source_rows(source: SourceTables) -> dict[Table, DataFrame]:
     }
 
 
-def import_sources(source: SourceTables, warehouse: Warehouse, loaded_at: datetime | None = LOADED_AT) -> None:
+def import_sources(source: SourceTables, warehouse: Warehouse, loaded_at: datetime | None = None) -> None:
     """Replace the dimensions and the fact with all rows of the source tables, unchecked."""
     store_star(warehouse, source_rows(source), loaded_at)
 

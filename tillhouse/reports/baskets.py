@@ -7,11 +7,16 @@ rows that lack any of these, are in no basket.
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.cooccurrence import (
+    ItemSets,
+    frequent_items,
+    frequent_pairs,
+    frequent_subsets,
+    gather_sets,
+)
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
@@ -19,20 +24,8 @@ from tillhouse.sources.tables import SourceTables
 CHECKOUT = ["customer_id", "store_id", "created_at"]
 
 
-def basket_contents(sales: DataFrame) -> DataFrame:
-    """Distinct rows of ``basket`` and ``product_id``."""
-    bought = sales.where(F.col("quantity") > 0).select(*CHECKOUT, "product_id").dropna().distinct()
-    return bought.select(F.struct(*CHECKOUT).alias("basket"), "product_id")
-
-
-def _basket_count(contents: DataFrame) -> int:
-    return contents.select("basket.*").distinct().count()
-
-
-def _common_products(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """The products in at least ``min_baskets`` baskets. No set with any other product can be as common."""
-    counts = contents.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    return materialize(counts.where(F.col("baskets") >= min_baskets))
+def _baskets(sales: DataFrame) -> ItemSets:
+    return gather_sets(sales.where(F.col("quantity") > 0), CHECKOUT, "product_id")
 
 
 def basket_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -41,14 +34,11 @@ def basket_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     ``confidence`` is the share of the first product's baskets that hold the second. ``lift`` is how
     many times more often the two meet than they would by chance.
     """
-    contents = materialize(basket_contents(sales))
-    common = _common_products(contents, min_baskets)
-    members = lookup(contents, common, "product_id", "left_semi").select(
-        F.col("basket").alias("group"), F.col("product_id").alias("item")
-    )
-    pairs = materialize(frequent_pairs(members, min_baskets)).toDF("product_a", "product_b", "baskets")
+    baskets = _baskets(sales)
+    products = materialize(frequent_items(baskets, min_baskets))
+    pairs = materialize(frequent_pairs(baskets, min_baskets)).toDF("product_a", "product_b", "baskets")
     for side in "ab":
-        pairs = lookup(pairs, common.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}", "inner")
+        pairs = lookup(pairs, products.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}", "inner")
     confidence = F.col("baskets") / F.col("baskets_a")
     return pairs.select(
         "product_a",
@@ -57,7 +47,7 @@ def basket_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
         "baskets_a",
         "baskets_b",
         confidence.alias("confidence"),
-        (confidence * _basket_count(contents) / F.col("baskets_b")).alias("lift"),
+        (confidence * baskets.count / F.col("baskets_b")).alias("lift"),
     )
 
 
@@ -66,24 +56,17 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every set of products, of any size, in at least ``min_baskets`` baskets and ``min_share`` of all.
 
-    Baskets are cut down to the frequent products before they are assembled, which bounds their
-    length whatever their size, and are then mined by parallel FP-growth.
+    The share bounds the number of frequent products, whatever the size of the catalogue: there can
+    be no more than the mean basket size divided by it.
     """
-    contents = materialize(basket_contents(sales))
-    threshold = max(min_baskets, math.ceil(_basket_count(contents) * min_share), 1)
-    baskets = materialize(
-        lookup(contents, _common_products(contents, threshold), "product_id", "left_semi")
-        .groupBy("basket")
-        .agg(F.collect_list("product_id").alias("items"))
-        .select("items")
-    )
-    # FP-growth takes a share and rounds up, so half a basket less gives exactly the threshold.
-    support = (threshold - 0.5) / max(baskets.count(), threshold)
-    itemsets = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    return itemsets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
+    if min_share <= 0:
+        raise ValueError("min_share must be positive")
+    baskets = _baskets(sales)
+    threshold = max(min_baskets, math.ceil(baskets.count * min_share))
+    return frequent_subsets(baskets, threshold).select(
+        F.array_join(F.col("subset").cast("array<string>"), ",").alias("product_ids"),
+        F.size("subset").alias("set_size"),
+        F.col("sets").alias("baskets"),
     )
 
 

@@ -40,14 +40,9 @@ def top_products_by_revenue(sales: DataFrame, products: DataFrame, n: int = 5) -
 
 def top_products_per_store(sales: DataFrame, stores: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """Each store name's product names of revenue rank ``n`` or better; ties can give more than ``n``."""
-    by_name = (
-        sales.groupBy("store_id", "product_id")
-        .agg(total("total_amount").alias("revenue"))
-        .join(products.select("product_id", "product_name"), "product_id")
-        .join(stores.select("store_id", "store_name"), "store_id")
-        .groupBy("store_name", "product_name")
-        .agg(total("revenue").alias("product_revenue"))
-    )
+    named = lookup(sales, stores.select("store_id", "store_name"), "store_id", "inner")
+    named = lookup(named, products.select("product_id", "product_name"), "product_id", "inner")
+    by_name = named.groupBy("store_name", "product_name").agg(total("total_amount").alias("product_revenue"))
     best = top_per_group(by_name, ["store_name"], [F.desc_nulls_first("product_revenue")], n, keep_ties=True)
     order = [F.asc_nulls_last(column) for column in ("store_name", "position", "product_name")]
     return best.orderBy(*order).drop("position")

@@ -33,6 +33,11 @@ SOURCE_SCHEMAS = {
 }
 
 
+def read_source(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Read the Parquet data at ``path`` in the schema of a source table."""
+    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """Reads ``<data_dir>/<table>.parquet`` with the table's declared schema."""
@@ -41,7 +46,7 @@ class SourceTables:
     data_dir: str
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{self.data_dir}/{table}.parquet")
+        return read_source(self.spark, table, f"{self.data_dir}/{table}.parquet")
 
     @property
     def sales(self) -> DataFrame:

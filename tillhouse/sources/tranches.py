@@ -1,12 +1,19 @@
 """Cutting a backlog into tranches, to work it off in the order in which it arrived."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_tranches(rows: DataFrame, arrival: Column, tranches: int) -> list[DataFrame]:
-    """Split the rows into equally long spans of a numeric ``arrival``. Nulls go to the last one."""
+def in_tranches(rows: DataFrame, arrival: str, tranches: int) -> list[DataFrame]:
+    """Split the rows into equally long spans of ``arrival``, a whole number or a timestamp without zone.
+
+    Rows without an arrival go to the last tranche. Each span is a plain range, so it is read from
+    data stored in arrival order without scanning the rest.
+    """
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    span = F.width_bucket(arrival, F.lit(first or 0), F.lit(last or 0), tranches)
-    tranche = F.least(span, F.lit(tranches))
-    return [rows.where(tranche == number) for number in range(1, tranches + 1)]
+    parts = []
+    for number in range(1, 1 if first is None else tranches):
+        end = F.lit(str(first + (last - first) * number // tranches)).cast(rows.schema[arrival].dataType)
+        parts.append(rows.where(F.col(arrival) < end))
+        rows = rows.where((F.col(arrival) >= end) | F.col(arrival).isNull())
+    return [*parts, rows]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.sources.files import NewFolder, find
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialized, scratch_folder
 
 # A partition's values as text, in the order of the table's partition columns.
 Partition = tuple[str | None, ...]
@@ -226,12 +226,14 @@ class Warehouse:
     ) -> DataFrame:
         """Let the rows supersede stored rows with the same keys, and return the partitions so rewritten.
 
-        The keys must be non-null and determine the partition. ``rows`` is read more than once.
+        The keys must be non-null and determine the partition.
         """
-        touched = in_partitions(partition_by, partitions_of(rows, partition_by))
-        if self.exists(table):
-            rows = rows.unionByName(self.read(table).where(touched).join(rows, list(keys), "left_anti"))
-        self.replace_partitions(table, rows.hint("rebalance", *partition_by), partition_by)
+        with materialized(rows) as merged:
+            touched = in_partitions(partition_by, partitions_of(merged, partition_by))
+            if self.exists(table):
+                kept = self.read(table).where(touched).join(merged, list(keys), "left_anti")
+                merged = kept.unionByName(merged)
+            self.replace_partitions(table, merged.hint("rebalance", *partition_by), partition_by)
         return self.read(table).where(touched)
 
     def _add_partitions(self, table: str, staged: StagedTable, subfolders: Mapping[Partition, str]) -> None:

@@ -14,7 +14,7 @@ from tillhouse.defaults import AS_OF
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import StreamJob, cached, replay
+from tillhouse.streaming.runner import StreamJob, replay
 
 CUSTOMER_PROFILES = "customer_profiles"
 CUSTOMER_STRETCHES = "customer_stretches"
@@ -43,8 +43,8 @@ def stream_customer_metrics(sales: DataFrame, warehouse: Warehouse, buckets: int
     )
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.withColumn("bucket", _bucket(buckets))) as changed:
-            warehouse.upsert(CUSTOMER_PROFILES, changed, ["customer_id"], ["bucket"])
+        changed = batch.withColumn("bucket", _bucket(buckets))
+        warehouse.upsert(CUSTOMER_PROFILES, changed, ["customer_id"], ["bucket"])
 
     return StreamJob(profiles, "update", store)
 
@@ -95,8 +95,8 @@ def stream_customer_spells(
     )
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.withColumn("bucket", _bucket(buckets))) as changed:
-            touched = warehouse.upsert(CUSTOMER_STRETCHES, changed, ["customer_id", "stretch"], ["bucket"])
+        changed = batch.withColumn("bucket", _bucket(buckets))
+        touched = warehouse.upsert(CUSTOMER_STRETCHES, changed, ["customer_id", "stretch"], ["bucket"])
         spells = _join_stretches(touched, max_gap_days).hint("rebalance", "bucket")
         warehouse.replace_partitions(CUSTOMER_SPELLS, spells, ["bucket"])
 

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.etl.measures import line_total
 from tillhouse.etl.records import table_records
+from tillhouse.functions.dates import sale_month
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.incremental import write_delivery
+from tillhouse.plans.star_schema import FACT_PARTITIONS
 from tillhouse.schema import SALES_FACT, feeds_of
 from tillhouse.sources.delivery import LINE_COLUMNS, is_header, unpack_delivery, watch_delivery
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialized, scratch_folder
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.tranches import in_tranches
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import BATCH_BYTES, StreamJob, batch_name, cached, replay
+from tillhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
+from tillhouse.streaming.runner import BATCH_BYTES, StreamJob, batch_name, replay
 
 DISTINCT_SALES = "distinct_sales"
 ACCEPTED_SALES = "accepted_sales"
@@ -27,10 +29,6 @@ FILE_LOG = "sales_file_log"
 WRONG_HEADER = "wrong_header"
 
 
-def _append(warehouse: Warehouse, table: str, rows: DataFrame, delivery: str) -> None:
-    warehouse.replace_partitions(table, rows.withColumn("delivery", F.lit(delivery)), ["delivery"])
-
-
 def stream_fact_ingest(sales: DataFrame, products: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Add every arriving sale, with its profit, to the month of its date in ``sales_fact``."""
 
@@ -40,33 +38,42 @@ def stream_fact_ingest(sales: DataFrame, products: DataFrame, warehouse: Warehou
     return StreamJob(sales, "append", store)
 
 
+def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived rows that equal no stored row. Only their months and ids need be looked at."""
+    same_months = stored.where(in_partitions(["sale_month"], partitions_of(arrived, ["sale_month"])))
+    same_ids = lookup(same_months, arrived.select(SALES_FACT.key), SALES_FACT.key, "left_semi")
+    is_copy = [F.col(f"arrived.{column}").eqNullSafe(F.col(f"seen.{column}")) for column in arrived.columns]
+    return arrived.alias("arrived").join(same_ids.alias("seen"), is_copy, "left_anti")
+
+
 def stream_dedup_sales(sales: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each sale to ``distinct_sales`` when first seen, however far apart its copies arrive.
 
-    Rows are the same sale if only ``created_at`` differs. ``dropDuplicates`` would send all copies
-    of a sale to one task; an aggregate merges them before the shuffle. A sale is new as long as the
-    first and the last batch that saw it are the same.
+    Rows are the same sale if only ``created_at`` differs. With no limit on the distance between
+    copies, ``dropDuplicates`` would hold all sales ever made in its state. Here the table itself is
+    the memory, and a batch is compared with the stored months that it has sales in.
     """
-    sale = [column for column in sales.columns if column != "created_at"]
-    sightings = (
-        sales.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*sale)
-        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("first_seen") == F.col("last_seen")).select(*sale)
-        _append(warehouse, DISTINCT_SALES, new, batch_name(batch, batch_id))
+        delivery = batch_name(batch, batch_id)
+        with materialized(batch.drop("created_at").distinct().withColumn("sale_month", sale_month())) as new:
+            if warehouse.exists(DISTINCT_SALES):
+                new = _unseen(new, warehouse.read(DISTINCT_SALES).where(F.col("delivery") != delivery))
+            rows = new.hint("rebalance", "sale_month").withColumn("delivery", F.lit(delivery))
+            warehouse.replace_partitions(DISTINCT_SALES, rows, FACT_PARTITIONS)
 
-    return StreamJob(sightings, "update", store)
+    return StreamJob(sales, "append", store)
 
 
-def _checked_sales(lines: DataFrame) -> DataFrame:
+def _checked_sales(lines: DataFrame, headed_paths: DataFrame) -> DataFrame:
     """Sales records with recomputed totals. All records of a file without its header have a defect."""
-    headed = lines.where(is_header()).select("path", F.lit(True).alias("is_headed")).distinct()
-    records = lookup(table_records(lines, SALES_FACT), headed, "path")
-    defect = F.when(F.col("is_headed"), F.col("defect")).otherwise(WRONG_HEADER)
-    return line_total(records).withColumn("defect", defect).drop("path")
+    headed = headed_paths.select("path", F.lit(True).alias("is_headed"))
+    return (
+        line_total(lookup(table_records(lines, SALES_FACT), headed, "path"))
+        .withColumn("defect", F.when(F.col("is_headed"), F.col("defect")).otherwise(WRONG_HEADER))
+        .withColumn("line_text", F.when(F.col("defect").isNotNull(), F.col("line_text")))
+        .drop("path")
+    )
 
 
 def _csv_outputs(records: DataFrame) -> dict[str, DataFrame]:
@@ -92,14 +99,16 @@ def stream_csv_ingest(landing: str, warehouse: Warehouse, batch_bytes: int = BAT
     """
     lines = watch_delivery(warehouse.spark, landing, feeds_of(SALES_FACT), batch_bytes)
     no_lines = warehouse.spark.createDataFrame([], lines.schema).limit(0)
-    for table, rows in _csv_outputs(_checked_sales(no_lines)).items():
+    for table, rows in _csv_outputs(_checked_sales(no_lines, no_lines)).items():
         if not warehouse.exists(table):
             warehouse.publish(warehouse.stage(table, rows.schema.add("delivery", "string"), ["delivery"]))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(_checked_sales(batch)) as records:
+        delivery = F.lit(batch_name(batch, batch_id))
+        headed_paths = batch.where(is_header()).select("path").distinct()
+        with materialized(headed_paths) as headed, materialized(_checked_sales(batch, headed)) as records:
             for table, rows in _csv_outputs(records).items():
-                _append(warehouse, table, rows, batch_name(batch, batch_id))
+                warehouse.replace_partitions(table, rows.withColumn("delivery", delivery), ["delivery"])
 
     return StreamJob(lines, "append", store)
 
@@ -124,7 +133,7 @@ def run_stream_dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all sales and return each distinct one once."""
     warehouse = Warehouse.scratch(spark)
     replay(SourceTables(spark, data_dir).sales, lambda sales: stream_dedup_sales(sales, warehouse))
-    return warehouse.read(DISTINCT_SALES).drop("delivery")
+    return warehouse.read(DISTINCT_SALES).drop(*FACT_PARTITIONS)
 
 
 def run_stream_csv_ingest(spark: SparkSession, data_dir: str, tranches: int = 2) -> DataFrame:
@@ -132,7 +141,7 @@ def run_stream_csv_ingest(spark: SparkSession, data_dir: str, tranches: int = 2)
     landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
     warehouse = Warehouse.scratch(spark)
     job = stream_csv_ingest(landing, warehouse)
-    for lines in in_tranches(SourceTables(spark, data_dir).csv_lines, F.col("line_id"), tranches):
+    for lines in in_tranches(SourceTables(spark, data_dir).csv_lines, "line_id", tranches):
         unpack_delivery(lines, landing, feeds_of(SALES_FACT))
         job.catch_up(checkpoint)
     counts = [F.sum(count).alias(count) for count in ("records", "accepted", "quarantined")]

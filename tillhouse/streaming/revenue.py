@@ -9,7 +9,7 @@ from tillhouse.operators.groups import top_per_group
 from tillhouse.reports.targets import target_progress
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import StreamJob, cached, replay
+from tillhouse.streaming.runner import StreamJob, replay
 
 DAILY_REGION_REVENUE = "daily_region_revenue"
 TARGET_PROGRESS = "target_progress"
@@ -66,9 +66,8 @@ def stream_top_products(sales: DataFrame, products: DataFrame, warehouse: Wareho
         .agg(total("total_amount").alias("revenue"))
     )
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as changed:
-            months = warehouse.upsert(MONTHLY_PRODUCT_REVENUE, changed, ["sale_month", "product_id"], ["sale_month"])
+    def store(changed: DataFrame, _batch_id: int) -> None:
+        months = warehouse.upsert(MONTHLY_PRODUCT_REVENUE, changed, ["sale_month", "product_id"], ["sale_month"])
         contenders = months.join(products.select("product_id", "category"), "product_id")
         best = top_per_group(contenders, ["sale_month", "category"], [F.desc("revenue"), F.asc("product_id")], n)
         warehouse.replace_partitions(TOP_PRODUCTS, best, ["sale_month"])

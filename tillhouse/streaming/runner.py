@@ -1,11 +1,9 @@
 """Starting streaming jobs, on live files or on a stored backlog."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import configured
@@ -22,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,15 +50,6 @@ def batch_name(batch: DataFrame, batch_id: int) -> str:
     return f"stream-{stream_id}-{batch_id}"
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch at hand while several writes read it."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 def watch_sales(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the sales in the Parquet files that land in ``folder``, in their declared schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS["sales_transactions"])
@@ -74,6 +64,6 @@ def replay(sales: DataFrame, job_for: Callable[[DataFrame], StreamJob], tranches
     spark = sales.sparkSession
     landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
     job = job_for(watch_sales(spark, landing))
-    for tranche in in_tranches(sales, F.unix_date(F.to_date("created_at")), tranches):
+    for tranche in in_tranches(sales, "created_at", tranches):
         tranche.write.mode("append").parquet(landing)
         job.catch_up(checkpoint)
