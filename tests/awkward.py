@@ -35,9 +35,9 @@ ODD_TEXTS = [
     "#hash",
     "tab\t",
     "Café",
-    "Café",
+    "Cafe\u0301",
     "\U0001f6d2",
-    "￮",
+    "\uffee",
     "x" * 700,
 ]
 
@@ -145,7 +145,8 @@ class _Maker:
 
     def person(self) -> tuple:
         names = self.text(["Ann", " ann", "İpek", "ΟΣ"]), self.text(["Oak", "OAK ", "Elm"])
-        email = self.mostly(f"user{self.random.randrange(25)}@shop.example", [None, "", "n/a", " USER1@shop.example"], 0.3)
+        odd_emails = [None, "", "n/a", " USER1@shop.example"]
+        email = self.mostly(f"user{self.random.randrange(25)}@shop.example", odd_emails, 0.3)
         return *names, email, self.text(["Port", "port"]), self.day()
 
     def csv_field(self, data_type: str, key_range: int) -> str:

@@ -17,6 +17,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the source tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])

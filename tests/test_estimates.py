@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import connect, rows_of
+from tests.comparison import exact, rows_of
 from tillhouse.reports import approximate
 
 
@@ -16,11 +16,6 @@ def folder(request, awkward_dir):
     return awkward_dir if request.param == "awkward" else os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
-def exact(folder: str, sql: str) -> list[tuple]:
-    with connect(folder) as connection:
-        return connection.sql(sql).fetchall()
-
-
 def is_close(estimate: int, truth: int) -> bool:
     return abs(estimate - truth) <= (max(0.05 * truth, 2) if truth else 0)
 
@@ -53,9 +48,8 @@ def test_rolling_active_customers(spark, folder):
 
 
 def test_order_value_percentiles(spark, folder):
-    amounts = dict(
-        exact(folder, "SELECT store_id, list(total_amount) FROM sales_transactions WHERE total_amount IS NOT NULL GROUP BY 1")
-    )
+    per_store = "SELECT store_id, list(total_amount) FROM sales_transactions WHERE total_amount IS NOT NULL GROUP BY 1"
+    amounts = dict(exact(folder, per_store))
     estimates = approximate.run_approx_order_value_percentiles(spark, folder).collect()
     assert {row.store_id: row.orders for row in estimates} == {store: len(own) for store, own in amounts.items()}
     for row in estimates:
@@ -87,7 +81,7 @@ def test_best_sellers(spark, folder):
 
 def test_a_month_without_clear_leaders_is_counted_exactly(spark):
     month = date(2023, 1, 1)
-    sales = spark.range(30_000).select(F.greatest("id", F.lit(500)).alias("product_id"), F.lit(month).alias("sale_date"))
+    sales = spark.range(30_000).withColumns({"product_id": F.greatest("id", F.lit(500)), "sale_date": F.lit(month)})
     assert rows_of(approximate.approx_best_sellers(sales, n=3)) == [
         (month, 1, 500, 30_000, 501),
         (month, 2, 501, 30_000, 1),

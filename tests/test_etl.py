@@ -15,7 +15,7 @@ from tillhouse.schema import SALES_FACT
 
 
 def test_conforming_renames_orders_casts_and_drops(spark):
-    raw = spark.createDataFrame([("x", "2023-01-05", 2.0, "7")], "note string, date string, unit_price double, store_id string")
+    raw = spark.createDataFrame([("x", "2023-01-05", 2.0, "7")], ["note", "date", "unit_price", "store_id"])
     conformed = conform_columns(raw, SALES_FACT)
     assert conformed.dtypes == [("store_id", "bigint"), ("sale_date", "date"), ("unit_price", "decimal(10,2)")]
     assert as_text(conformed) == ["7 2023-01-05 2.00"]

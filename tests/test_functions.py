@@ -50,7 +50,11 @@ def test_a_ratio_without_a_base_is_null(spark):
             {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "7": 7, "0." + "4" * 60: Decimal("0.44")},
             ["NaN", "1.", ".5", "$1", "99999999.995", "9" * 60],
         ),
-        ("date", {" 2024-02-29 ": date(2024, 2, 29)}, ["2023-02-29", "2023-04", "2023-4-1", "2023-04-01T00", "0000-01-01"]),
+        (
+            "date",
+            {" 2024-02-29 ": date(2024, 2, 29)},
+            ["2023-02-29", "2023-04", "2023-4-1", "2023-04-01T00", "0000-01-01"],
+        ),
     ],
 )
 def test_parsing_accepts_only_the_declared_spelling(spark, data_type, fitting, misfitting):

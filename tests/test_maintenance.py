@@ -44,6 +44,16 @@ def test_a_delivery_is_added_once_and_rewrites_nothing(loaded, shop, source_of):
     assert before < files_of(restarted, "sales_fact")
 
 
+def test_a_full_load_is_a_new_starting_point(loaded, shop, source_of):
+    void = source_of(sales_corrections=[correction(1, 1, 5)]).corrections
+    incremental.append_delivery(loaded, "monday", shop.sales, shop.products)
+    changes.merge_sales_corrections(loaded, void)
+    import_sources(shop, loaded)
+    assert incremental.append_delivery(loaded, "monday", shop.sales, shop.products)
+    changes.merge_sales_corrections(loaded, void.limit(0))
+    assert loaded.read("sales_fact").count() == 18
+
+
 @pytest.mark.parametrize("name", ["full", "corrections", "", "a/b"])
 def test_a_delivery_cannot_take_a_reserved_or_unsafe_name(warehouse, shop, name):
     with pytest.raises(ValueError, match="cannot name"):
@@ -55,8 +65,9 @@ def test_a_summary_refresh_touches_only_months_with_new_rows(warehouse, source_o
     new = [sale(3, on="2023-01-06", arrived="2023-03-01"), sale(4, customer=2, on="2023-01-07", arrived=None)]
     incremental.build_monthly_summary(warehouse, source_of(sales_transactions=old).sales)
     february = files_of(warehouse, incremental.MONTHLY_SUMMARY, "2023-02")
+    sales = source_of(sales_transactions=old + new).sales
     for _ in range(2):
-        incremental.refresh_monthly_summary(warehouse, source_of(sales_transactions=old + new).sales, datetime(2023, 3, 1))
+        incremental.refresh_monthly_summary(warehouse, sales, datetime(2023, 3, 1))
     summary = warehouse.read(incremental.MONTHLY_SUMMARY).orderBy("sale_month")
     assert as_text(summary) == ["1 3 2 30.00 10.00 2 2023-01-01", "1 1 1 10.00 10.00 0 2023-02-01"]
     assert files_of(warehouse, incremental.MONTHLY_SUMMARY, "2023-02") == february
@@ -95,13 +106,23 @@ def test_a_late_old_update_neither_undoes_a_change_nor_revives_a_customer(loaded
 
     changes.upsert_customers(loaded, older.customer_updates)
     after = rows_of(loaded.read("dim_customer"))
-    assert [row[:3] for row in after] == [(1, "Anna", None), (3, "Cyd", None), (4, "Di", "D"), (5, "Ed", "E"), (6, "Flo", None)]
+    assert [row[:3] for row in after] == [
+        (1, "Anna", None),
+        (3, "Cyd", None),
+        (4, "Di", "D"),
+        (5, "Ed", "E"),
+        (6, "Flo", None),
+    ]
     changes.upsert_customers(loaded, newer.customer_updates)
     assert rows_of(loaded.read("dim_customer")) == after
 
 
 def test_a_stopped_restatement_ends_with_dimension_and_fact_in_agreement(loaded, source_of):
-    updates = [(1, 6, day("2024-01-01"), money(4)), (2, 6, day("2025-02-01"), money(9)), (3, 99, day("2024-01-01"), money(1))]
+    updates = [
+        (1, 6, day("2024-01-01"), money(4)),
+        (2, 6, day("2025-02-01"), money(9)),
+        (3, 99, day("2024-01-01"), money(1)),
+    ]
     feed = source_of(cost_updates=updates).cost_updates
     others = rows_of(loaded.read("sales_fact").where("product_id != 6"))
     january = files_of(loaded, "sales_fact", "2023-01")

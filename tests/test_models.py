@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import connect, rows_of
+from tests.comparison import exact, rows_of
 from tests.shop import sale
 from tillhouse.defaults import MID_YEAR, PEAK_QUARTER, THIRD_QUARTER
 from tillhouse.functions.dates import Period
@@ -37,11 +37,6 @@ def source(spark, medium_dir):
     return SourceTables(spark, medium_dir)
 
 
-def exact(folder: str, sql: str) -> list[tuple]:
-    with connect(folder) as connection:
-        return connection.sql(sql).fetchall()
-
-
 def assert_states_the_outcomes(result, folder):
     facts = result.columns[:3]
     assert rows_of(result.select(facts)) == exact(folder, f"SELECT {', '.join(facts)} FROM ({OUTCOMES}) ORDER BY 1")

@@ -14,7 +14,7 @@ from tillhouse.operators.asof import value_as_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_subsets, gather_sets
 from tillhouse.operators.groups import latest_per_key, top_per_group
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, with_match_flag
 from tillhouse.operators.ordering import tile_of, with_position, with_running_total, with_tiles
 
 
@@ -52,6 +52,13 @@ def test_a_salted_lookup_matches_keys_of_different_widths(spark):
     assert lookup(skewed_rows(spark, 7), dimension, "key", "inner").count() == 10_040
 
 
+def test_matches_against_a_large_dimension_are_flagged_without_a_shuffle(spark):
+    rows = spark.createDataFrame([(1,), (1,), (-5,), (None,)], "key bigint")
+    flagged = with_match_flag(rows, spark.range(2_000_000).toDF("key"), "key", "known")
+    assert "Exchange hashpartitioning" not in plan_of(flagged)
+    assert rows_of(flagged) == [(-5, False), (1, True), (1, True), (None, False)]
+
+
 def test_a_small_dimension_is_broadcast_and_the_rows_stay_put(spark):
     plan = plan_of(lookup(skewed_rows(spark, 7), spark.range(500).toDF("key"), "key"))
     assert "BroadcastHashJoin" in plan
@@ -92,8 +99,8 @@ def test_distributed_tiles_equal_ntile(spark):
 
 
 def test_the_latest_row_is_taken_whole_with_its_nulls(spark):
-    rows = spark.createDataFrame([(1, 1, 9, "old"), (1, 2, 1, "tied"), (1, 2, 2, None)], "k int, t int, n int, v string")
-    assert rows_of(latest_per_key(rows, ["k"], ["t", "n"])) == [(1, 2, 2, None)]
+    rows = spark.createDataFrame([(1, 1, 9, "old"), (1, 2, 1, "tied"), (1, 2, 2, None)], ["key", "time", "id", "note"])
+    assert rows_of(latest_per_key(rows, ["key"], ["time", "id"])) == [(1, 2, 2, None)]
 
 
 def test_a_top_list_is_cut_before_the_shuffle(spark):

@@ -41,7 +41,9 @@ def test_row_by_row_jobs_do_not_shuffle_beside_small_dimensions(spark, small_dir
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", ["profit_enrich", "frequent_buyers", "revenue_reconciliation", "top_products_per_store"])
+@pytest.mark.parametrize(
+    "name", ["profit_enrich", "frequent_buyers", "revenue_reconciliation", "top_products_per_store"]
+)
 def test_no_dimension_is_broadcast_beyond_the_limit(spark, small_dir, name):
     broadcasts = re.findall("BroadcastHashJoin.*", plan_of(JOBS[name](spark, small_dir)))
     assert all("_hot_key" in join for join in broadcasts)

@@ -25,7 +25,7 @@ from tillhouse.sources.scratch import materialize, materialized, shared_folder
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
 
-TEXTS = [*ODD_TEXTS, "\0", "a\0b", "﻿mark", "\r", "\n", "\r\n", "\\N", "  "]
+TEXTS = [*ODD_TEXTS, "\0", "a\0b", "\ufeffmark", "\r", "\n", "\r\n", "\\N", "  "]
 
 
 @pytest.fixture
@@ -57,7 +57,7 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
 
 def test_a_scan_skips_malformed_records_unless_strict(spark, tmp_path):
     lines = [STORES_FEED.header, '1,"A, ""B""",NA,,Max', "", "2,cut off", "x,C,,,", STORES_FEED.header]
-    (tmp_path / "stores.csv").write_bytes(("﻿" + "\r\n".join(lines)).encode())
+    (tmp_path / "stores.csv").write_bytes(("\ufeff" + "\r\n".join(lines)).encode())
     assert rows_of(csv_scan(spark, str(tmp_path), STORES_FEED)) == [
         (1, 'A, "B"', "NA", None, "Max"),
         (None, "C", None, None, None),

@@ -182,6 +182,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = given.action(spark, given)
     except (loading.LoadRefused, DeliveryError) as refusal:
+        if isinstance(refusal, loading.LoadRefused):
+            refusal.report.show()
         print(refusal, file=sys.stderr)
         return 1
     if result is not None:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import THIRD_QUARTER
 from tillhouse.functions.dates import Period
 from tillhouse.functions.money import or_zero, total, total_or_zero
-from tillhouse.session import map_concurrently
 from tillhouse.sources.layout import sales_in
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables

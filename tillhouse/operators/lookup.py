@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import fits_broadcast, shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 # The share of rows inspected to find hot keys. It decides where rows travel, never which are kept.
 _INSPECTED_SHARE = 0.02
@@ -12,12 +13,6 @@ _INSPECTED_SHARE = 0.02
 _PIECES_PER_TASK = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each ``_hot_key`` that would overfill a shuffle task, with the number of ``_pieces`` to cut it into.
 
@@ -66,3 +61,17 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
         *dimension.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     )
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def with_match_flag(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a column ``flag``: whether the dimension holds the row's key. A null key has no match.
+
+    Beside a large dimension, the rows are joined to the keys that have no match instead. Those are
+    few in all but the worst data, so the rows still need no shuffle.
+    """
+    keys = dimension.select(key)
+    if fits_broadcast(keys):
+        return lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), key).fillna({flag: False})
+    unmatched = materialize(rows.select(key).distinct().join(keys, key, "left_anti"))
+    flagged = lookup(rows, unmatched.withColumn(flag, F.lit(False)), key)
+    return flagged.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))

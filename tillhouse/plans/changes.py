@@ -15,19 +15,26 @@ from tillhouse.etl.measures import profit_enrich
 from tillhouse.functions.money import line_profit, total
 from tillhouse.operators.groups import latest_per_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.star_schema import CORRECTIONS, FACT_PARTITIONS, declared_rows, fact_rows, store_table
+from tillhouse.plans.star_schema import (
+    CORRECTIONS,
+    COST_HISTORY,
+    FACT_PARTITIONS,
+    LATEST_CORRECTIONS,
+    LATEST_CUSTOMER_UPDATES,
+    declared_rows,
+    fact_rows,
+    store_table,
+)
 from tillhouse.schema import DIM_CUSTOMER, DIM_PRODUCT, LOAD_TIME, SALE_COLUMNS, SALES_FACT
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.tranches import in_tranches
 from tillhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
 
-LATEST_CORRECTIONS = "latest_sales_corrections"
-LATEST_CUSTOMER_UPDATES = "latest_customer_updates"
-COST_HISTORY = "cost_history"
 
-
-def _record_latest(warehouse: Warehouse, table: str, feed: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _record_latest(
+    warehouse: Warehouse, table: str, feed: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Fold the feed into the stored newest change per key, and return all of those.
 
     Jobs record first and then apply all that is recorded, so the next run finishes a stopped one.
@@ -69,9 +76,10 @@ def upsert_customers(warehouse: Warehouse, updates: DataFrame, loaded_at: dateti
     key = DIM_CUSTOMER.key
     latest = _record_latest(warehouse, LATEST_CUSTOMER_UPDATES, updates, [key], ["changed_at", "update_id"])
     stored = warehouse.read(DIM_CUSTOMER.name)
+    first_loads = stored.groupBy(key).agg(F.min(LOAD_TIME.name).alias("first_loaded"))
     updated = (
         declared_rows(latest.where(~F.col("is_deleted")), DIM_CUSTOMER, loaded_at)
-        .join(stored.select(key, F.col(LOAD_TIME.name).alias("first_loaded")), key, "left")
+        .join(first_loads, key, "left")
         .withColumn(LOAD_TIME.name, F.coalesce("first_loaded", LOAD_TIME.name))
         .drop("first_loaded")
     )
@@ -84,14 +92,36 @@ def current_customers(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DIM_CUSTOMER.name).drop(LOAD_TIME.name).join(changes, DIM_CUSTOMER.key, "left")
 
 
-def _rewrite_profit(warehouse: Warehouse, new_costs: DataFrame) -> None:
-    """Rewrite the fact's partitions in which a sale's profit disagrees with its product's ``new_cost``."""
-    fact = warehouse.read(SALES_FACT.name)
+def _costs_on(warehouse: Warehouse, cost_updates: DataFrame, as_of: date) -> DataFrame:
+    """Record the updates, and return ``old_cost`` and ``new_cost`` of each known product with one in force."""
+    key = DIM_PRODUCT.key
+    priced = cost_updates.where(F.col("unit_cost").isNotNull())
+    history = _record_latest(warehouse, COST_HISTORY, priced, [key, "effective_date"], ["update_id"])
+    in_force = latest_per_key(history.where(F.col("effective_date") <= as_of), [key], ["effective_date"])
+    stored = warehouse.read(DIM_PRODUCT.name).groupBy(key).agg(F.max("unit_cost").alias("old_cost"))
+    return materialize(stored.join(in_force.select(key, F.col("unit_cost").alias("new_cost")), key))
+
+
+def _rewrite_profit(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
+    """Rewrite the fact's partitions in which a sale's profit disagrees with its product's ``new_cost``.
+
+    Returns each product's ``sale_rows`` and ``old_profit``, which the search for those partitions yields.
+    """
+    key, fact = DIM_PRODUCT.key, warehouse.read(SALES_FACT.name)
     due = F.when(F.col("new_cost").isNull(), F.col("profit")).otherwise(line_profit("new_cost"))
-    disagreeing = lookup(fact, new_costs, "product_id", "inner").where(~F.col("profit").eqNullSafe(due))
-    outdated = fact.where(in_partitions(FACT_PARTITIONS, partitions_of(disagreeing, FACT_PARTITIONS)))
-    restated = lookup(outdated, new_costs, "product_id").withColumn("profit", due).select(*fact.columns)
+    affected = materialize(
+        lookup(fact, costs, key, "inner")
+        .groupBy(key, *FACT_PARTITIONS)
+        .agg(
+            F.count("*").alias("sale_rows"),
+            total(line_profit("old_cost")).alias("old_profit"),
+            F.bool_and(F.col("profit").eqNullSafe(due)).alias("agrees"),
+        )
+    )
+    outdated = in_partitions(FACT_PARTITIONS, partitions_of(affected.where(~F.col("agrees")), FACT_PARTITIONS))
+    restated = lookup(fact.where(outdated), costs, key).withColumn("profit", due).select(*fact.columns)
     warehouse.replace_partitions(SALES_FACT.name, restated.hint("rebalance", *FACT_PARTITIONS), FACT_PARTITIONS)
+    return affected.groupBy(key).agg(F.sum("sale_rows").alias("sale_rows"), total("old_profit").alias("old_profit"))
 
 
 def restate_profit(warehouse: Warehouse, cost_updates: DataFrame, as_of: date) -> DataFrame:
@@ -102,31 +132,14 @@ def restate_profit(warehouse: Warehouse, cost_updates: DataFrame, as_of: date) -
     the new cost. The dimension switches last, so a restart after a stop finds the same changes and
     skips the partitions that are done.
     """
-    key = DIM_PRODUCT.key
-    priced = cost_updates.where(F.col("unit_cost").isNotNull())
-    history = _record_latest(warehouse, COST_HISTORY, priced, [key, "effective_date"], ["update_id"])
-    latest = latest_per_key(history.where(F.col("effective_date") <= as_of), [key], ["effective_date"])
-    products = warehouse.read(DIM_PRODUCT.name)
-    costs = materialize(
-        products.select(key, F.col("unit_cost").alias("old_cost")).join(
-            latest.select(key, F.col("unit_cost").alias("new_cost")), key
-        )
-    )
-    _rewrite_profit(warehouse, costs.drop("old_cost"))
-
+    key, costs = DIM_PRODUCT.key, _costs_on(warehouse, cost_updates, as_of)
+    before = _rewrite_profit(warehouse, costs)
+    after = warehouse.read(SALES_FACT.name).groupBy(key).agg(total("profit").alias("new_profit"))
     changed = costs.where(~F.col("old_cost").eqNullSafe(F.col("new_cost")))
-    effects = (
-        lookup(warehouse.read(SALES_FACT.name), changed, key, "inner")
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("sale_rows"),
-            total(line_profit("old_cost")).alias("old_profit"),
-            total("profit").alias("new_profit"),
-        )
-    )
-    report = materialize(changed.join(effects, key, "left").fillna({"sale_rows": 0}))
-    recosted = products.join(changed, key, "left").withColumn("unit_cost", F.coalesce("new_cost", "unit_cost"))
-    store_table(warehouse, DIM_PRODUCT, recosted)
+    report = materialize(changed.join(before, key, "left").join(after, key, "left").fillna({"sale_rows": 0}))
+
+    products = warehouse.read(DIM_PRODUCT.name).join(costs, key, "left")
+    store_table(warehouse, DIM_PRODUCT, products.withColumn("unit_cost", F.coalesce("new_cost", "unit_cost")))
     return report
 
 

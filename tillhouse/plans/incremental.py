@@ -10,12 +10,11 @@ from tillhouse.defaults import LAST_CLOSE
 from tillhouse.etl.measures import profit_enrich
 from tillhouse.functions.dates import sale_month, wall_clock
 from tillhouse.functions.money import total
-from tillhouse.plans.star_schema import CORRECTIONS, FACT_PARTITIONS, FULL_LOAD, fact_rows
+from tillhouse.plans.star_schema import CORRECTIONS, DELIVERY_LOG, FACT_PARTITIONS, FULL_LOAD, fact_rows
 from tillhouse.schema import SALES_FACT
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
 
-DELIVERY_LOG = "delivery_log"
 MONTHLY_SUMMARY = "monthly_store_summary"
 
 _SUMMARY_PARTITIONS = ["sale_month"]

@@ -79,11 +79,8 @@ def _report_builders(tables: Mapping[Table, DataFrame], as_of: date) -> dict[str
     sales, customers = tables[SALES_FACT], tables[DIM_CUSTOMER]
     products, stores = tables[DIM_PRODUCT], tables[DIM_STORE]
     revenue = total("total_amount").alias("total_amount")
-    summaries = [
-        sales.groupBy("store_id", "sale_date").agg(revenue),
-        sales.groupBy("product_id").agg(revenue, F.sum("quantity").alias("quantity")),
-    ]
-    by_day, by_product = map_concurrently(sales.sparkSession, materialize, summaries)
+    by_day = materialize(sales.groupBy("store_id", "sale_date").agg(revenue))
+    by_product = materialize(sales.groupBy("product_id").agg(revenue, F.sum("quantity").alias("quantity")))
     return {
         "total_revenue": lambda: total_revenue(by_day),
         "monthly_revenue": lambda: monthly_revenue(by_day),

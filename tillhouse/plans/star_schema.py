@@ -4,7 +4,7 @@ Besides its declared columns the fact has two partition columns. ``sale_month``
 skip data. ``delivery`` keeps the rows of each load apart, so that a load can be repeated safely.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,12 @@ FACT_PARTITIONS = ("sale_month", "delivery")
 FULL_LOAD = "full"
 CORRECTIONS = "corrections"
 
+# What has been added to and changed in the warehouse since its last full load.
+DELIVERY_LOG = "delivery_log"
+LATEST_CORRECTIONS = "latest_sales_corrections"
+LATEST_CUSTOMER_UPDATES = "latest_customer_updates"
+COST_HISTORY = "cost_history"
+
 _REQUIRED_PROPERTY = "tillhouse.required"
 
 
@@ -93,10 +99,18 @@ def stage_dimensions(
 ) -> dict[Table, StagedTable]:
     """Write the next contents of the customer, store and product dimensions, side by side."""
 
-    def stage(table: Table) -> tuple[Table, StagedTable]:
-        return table, stage_table(warehouse, table, rows[table], loaded_at)
+    def stage(table: Table) -> StagedTable:
+        return stage_table(warehouse, table, rows[table], loaded_at)
+
+    return map_concurrently(warehouse.spark, stage, DIMENSIONS)
 
-    return dict(map_concurrently(warehouse.spark, stage, DIMENSIONS))
+
+def publish_star(warehouse: Warehouse, staged: Iterable[StagedTable]) -> None:
+    """Show the tables of a full load. It is a new starting point, so earlier deliveries and changes are forgotten."""
+    for table in staged:
+        warehouse.publish(table)
+    for log in (DELIVERY_LOG, LATEST_CORRECTIONS, LATEST_CUSTOMER_UPDATES, COST_HISTORY):
+        warehouse.drop(log)
 
 
 def store_star(warehouse: Warehouse, rows: Mapping[Table, DataFrame], loaded_at: datetime | None = None) -> None:
@@ -107,8 +121,7 @@ def store_star(warehouse: Warehouse, rows: Mapping[Table, DataFrame], loaded_at:
     staged = stage_dimensions(warehouse, rows, loaded_at)
     sales = profit_enrich(rows[SALES_FACT], staged[DIM_PRODUCT].read())
     staged[SALES_FACT] = stage_table(warehouse, SALES_FACT, sales, loaded_at)
-    for table in staged.values():
-        warehouse.publish(table)
+    publish_star(warehouse, staged.values())
 
 
 def source_rows(source: SourceTables) -> dict[Table, DataFrame]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_month
 from tillhouse.functions.money import TOTAL_AMOUNT, total
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import with_match_flag
 from tillhouse.sources.tables import SourceTables
 
 
@@ -50,8 +50,7 @@ def revenue_reconciliation(
     """
     dimensions = {"customer": customers, "product": products, "store": stores}
     for entity, dimension in dimensions.items():
-        key = f"{entity}_id"
-        sales = lookup(sales, dimension.select(key, F.lit(True).alias(f"has_{entity}")), key)
+        sales = with_match_flag(sales, dimension, f"{entity}_id", f"has_{entity}")
     return sales.groupBy(sale_month(), *map(_state, dimensions)).agg(
         F.count("*").alias("row_count"), total("total_amount").alias("revenue")
     )

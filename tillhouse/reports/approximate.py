@@ -99,11 +99,11 @@ def approx_best_sellers(sales: DataFrame, n: int = 10, tracked: int = TRACKED_PR
     ``n`` do is counted exactly instead, so every list is complete.
     """
     orders = sales.select(sale_month(), "product_id").dropna()
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(n), F.lit(tracked))
+    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(tracked), F.lit(tracked))
     months = materialize(
         orders.groupBy("sale_month").agg(F.count("*").alias("month_orders"), leaders.alias("leaders"))
     )
-    is_complete = F.size("leaders") == n
+    is_complete = F.size("leaders") >= n
     counts = months.where(is_complete).select(
         "sale_month", F.inline("leaders").alias("product_id", "estimated_orders")
     )

@@ -84,11 +84,12 @@ def rfm_segment_migration(sales: DataFrame, customers: DataFrame, earlier: date,
         buyers = _segmented_buyers(sales.where(F.col("sale_date") < day), day)
         return buyers.select("customer_id", "segment", "monetary")
 
-    before, after = map_concurrently(sales.sparkSession, segments_on, [earlier, later])
+    segments = map_concurrently(sales.sparkSession, segments_on, [earlier, later])
     return (
-        after.toDF("customer_id", "to_segment", "spend_after")
+        segments[later]
+        .toDF("customer_id", "to_segment", "spend_after")
         .join(customers, "customer_id", "left_semi")
-        .join(before.toDF("customer_id", "from_segment", "spend_before"), "customer_id", "left")
+        .join(segments[earlier].toDF("customer_id", "from_segment", "spend_before"), "customer_id", "left")
         .fillna({"from_segment": NO_PURCHASE})
         .groupBy("from_segment", "to_segment")
         .agg(

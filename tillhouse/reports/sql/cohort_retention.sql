@@ -1,9 +1,12 @@
 WITH cohorts AS (
     SELECT date_trunc('month', signup_date)::DATE AS cohort, count(DISTINCT customer_id) AS cohort_size,
-           nullif(count(DISTINCT customer_id) FILTER (date_diff('month', signup_date, sale_date) = 0), 0) AS m0_customers,
-           nullif(count(DISTINCT customer_id) FILTER (date_diff('month', signup_date, sale_date) = 1), 0) AS m1_customers,
-           nullif(count(DISTINCT customer_id) FILTER (date_diff('month', signup_date, sale_date) = 2), 0) AS m2_customers
-    FROM customer_master LEFT JOIN sales_transactions USING (customer_id)
+           nullif(count(DISTINCT customer_id) FILTER (period = 0), 0) AS m0_customers,
+           nullif(count(DISTINCT customer_id) FILTER (period = 1), 0) AS m1_customers,
+           nullif(count(DISTINCT customer_id) FILTER (period = 2), 0) AS m2_customers
+    FROM (
+        SELECT *, date_diff('month', signup_date, sale_date) AS period
+        FROM customer_master LEFT JOIN sales_transactions USING (customer_id)
+    )
     WHERE signup_date IS NOT NULL
     GROUP BY 1 HAVING count(transaction_id) > 0
 )

@@ -1,4 +1,4 @@
-"""Spark session set-up, and helpers for sharing a session between jobs."""
+"""Spark session set-up, what a session knows about sizes, and helpers for sharing one between jobs."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,6 +34,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size. It rests on file sizes and runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows, by ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block."""
@@ -52,8 +63,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit independent Spark actions side by side, so that small ones do not idle the cluster."""
+) -> dict[Item, Result]:
+    """Each item's result. The actions are submitted side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]
+        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        return {item: job.result() for item, job in running.items()}

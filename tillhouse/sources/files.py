@@ -11,14 +11,14 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
-def glob_below(folder: str, pattern: str) -> str:
-    """A glob for ``pattern`` below ``folder``, whose own name is taken literally."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", folder.rstrip("/")) + "/" + pattern
+def literal_path(path: str) -> str:
+    """The path with its wildcard characters escaped, since Spark's readers take every path as a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The full paths of the files and folders below ``folder`` that match a glob pattern."""
-    file_system, glob = _resolve(spark, glob_below(folder, pattern))
+    file_system, glob = _resolve(spark, f"{literal_path(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 

@@ -10,6 +10,7 @@ import re
 from collections import defaultdict, deque
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import dropwhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,11 @@ def _partition_at(subfolder: str) -> Partition:
     return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
 
 
+def _partition_clause(partition_by: Sequence[str], partition: Partition) -> str:
+    values = [f"{_quoted(name)} = {_literal(value)}" for name, value in zip(partition_by, partition, strict=True)]
+    return f"PARTITION ({', '.join(values)})"
+
+
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition]:
     """The partitions that the rows fall in."""
     values = rows.select(*partition_by).distinct()
@@ -96,12 +102,8 @@ class StagedTable:
             clauses.append(f"COMMENT {_literal(self.comment)}")
         return " ".join(clauses)
 
-    def partition_clause(self, partition: Partition) -> str:
-        pairs = zip(self.partition_by, partition, strict=True)
-        return f"PARTITION ({', '.join(f'{_quoted(name)} = {_literal(value)}' for name, value in pairs)})"
-
     def location_clause(self, subfolder: str = "") -> str:
-        return f"LOCATION {_literal(f'{self.folder.path}/{subfolder}')}"
+        return "LOCATION " + _literal(f"{self.folder.path}/{subfolder}")
 
 
 class Warehouse:
@@ -112,7 +114,7 @@ class Warehouse:
         self.database = database
         placement = f" LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}{placement}")
-        self.location = spark.catalog.getDatabase(_quoted(database)).locationUri
+        self.location = spark.catalog.getDatabase(database).locationUri
         self._own_versions: dict[tuple[str, str], deque[NewFolder]] = defaultdict(deque)
 
     @classmethod
@@ -141,16 +143,22 @@ class Warehouse:
         return {_partition_at(row.partition) for row in listed}
 
     def live_folders(self, table: str) -> list[str]:
-        """The folders that hold the table's rows now. Their files never change."""
-        return sorted({unquote(path.rpartition("/")[0]) for path in self.read(table).inputFiles()})
+        """The folders that hold the table's rows now, one per partition. Their files never change."""
+        columns = self.spark.catalog.listColumns(self.name(table))
+        partition_by = [column.name for column in columns if column.isPartition]
+        if not partition_by:
+            return [self._location_of(table)]
+        clauses = [_partition_clause(partition_by, partition) for partition in self.partitions(table)]
+        return sorted(self._location_of(table, clause) for clause in clauses)
 
     def superseded_folders(self, table: str) -> list[str]:
-        """Folders that earlier runs wrote and the table no longer uses, for a retention job to clear."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        in_use = self.live_folders(table) + [row.data_type for row in details if row.col_name == "Location"]
-        names_in_use = {name for path in in_use for name in path.split("/")}
+        """Folders that were written for the table and that it does not use, for a retention job to clear.
+
+        A write in progress is among them, so clear them only while no job writes to the table.
+        """
+        in_use = {name for path in [self._location_of(table), *self.live_folders(table)] for name in path.split("/")}
         versions = find(self.spark, f"{self.location}/{table}", f"{_VERSION_PREFIX}-*")
-        return [path for path in versions if path.rpartition("/")[2] not in names_in_use]
+        return [path for path in versions if path.rpartition("/")[2] not in in_use]
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
@@ -214,10 +222,10 @@ class Warehouse:
         written, existing = staged.subfolders(), self.partitions(table)
         self._add_partitions(table, staged, {new: written[new] for new in written.keys() - existing})
         for partition in written.keys() & existing:
-            switch = f"{staged.partition_clause(partition)} SET {staged.location_clause(written[partition])}"
+            switch = f"{_partition_clause(partition_by, partition)} SET {staged.location_clause(written[partition])}"
             self.spark.sql(f"ALTER TABLE {self.name(table)} {switch}")
         for partition in existing.intersection(scope) - written.keys():
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {staged.partition_clause(partition)}")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {_partition_clause(partition_by, partition)}")
         for subfolder in written.values():
             self._retire_own_versions(staged, subfolder)
 
@@ -236,9 +244,14 @@ class Warehouse:
             self.replace_partitions(table, merged.hint("rebalance", *partition_by), partition_by)
         return self.read(table).where(touched)
 
+    def _location_of(self, table: str, partition_clause: str = "") -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} {partition_clause}").collect()
+        after_columns = dropwhile(lambda row: not row.col_name.startswith("# Detailed"), details)
+        return next(row.data_type for row in after_columns if row.col_name == "Location")
+
     def _add_partitions(self, table: str, staged: StagedTable, subfolders: Mapping[Partition, str]) -> None:
         additions = [
-            f"{staged.partition_clause(partition)} {staged.location_clause(subfolder)}"
+            f"{_partition_clause(staged.partition_by, partition)} {staged.location_clause(subfolder)}"
             for partition, subfolder in subfolders.items()
         ]
         if additions:

@@ -41,7 +41,7 @@ def stream_fact_ingest(sales: DataFrame, products: DataFrame, warehouse: Warehou
 def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived rows that equal no stored row. Only their months and ids need be looked at."""
     same_months = stored.where(in_partitions(["sale_month"], partitions_of(arrived, ["sale_month"])))
-    same_ids = lookup(same_months, arrived.select(SALES_FACT.key), SALES_FACT.key, "left_semi")
+    same_ids = lookup(same_months, arrived.select(SALES_FACT.key).distinct(), SALES_FACT.key, "left_semi")
     is_copy = [F.col(f"arrived.{column}").eqNullSafe(F.col(f"seen.{column}")) for column in arrived.columns]
     return arrived.alias("arrived").join(same_ids.alias("seen"), is_copy, "left_anti")
 

@@ -1,12 +1,12 @@
 """Starting streaming jobs, on live files or on a stored backlog."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import configured
+from tillhouse.session import configured, estimated_bytes, shuffle_partitions
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import SOURCE_SCHEMAS
 from tillhouse.sources.tranches import in_tranches
@@ -14,6 +14,8 @@ from tillhouse.sources.tranches import in_tranches
 # The most input that one batch takes on, so that a backlog is worked off in steps.
 BATCH_BYTES = 64 * 2**30
 
+_BACKLOG_BYTES_PER_STATE_PARTITION = 128 * 2**20
+
 # Without a watermark the state grows with the data, so it is kept on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,17 +28,23 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming DataFrame, its output mode, and a repeatable way to store each of its batches."""
+    """A streaming DataFrame, its output mode, and a repeatable way to store each of its batches.
+
+    ``state_partitions``, by default the session's shuffle partitions, is fixed by the first start.
+    """
 
     rows: DataFrame
     output_mode: str
     store_batch: Callable[[DataFrame, int], None]
+    state_partitions: int | None = None
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Resume from ``checkpoint``: at an interval such as ``"5 minutes"``, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store_batch)
-        with configured(self.rows.sparkSession, _STATE_SETTINGS):
+        spark = self.rows.sparkSession
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_partitions(spark))}
+        with configured(spark, _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def catch_up(self, checkpoint: str) -> None:
@@ -59,11 +67,13 @@ def watch_sales(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
 def replay(sales: DataFrame, job_for: Callable[[DataFrame], StreamJob], tranches: int = 3) -> None:
     """Backfill a job's tables by feeding it stored sales in their order of arrival.
 
-    The job stops after each tranche and resumes from its checkpoint, as it does on a schedule.
+    The job stops after each tranche and resumes from its checkpoint, as it does on a schedule. Every
+    state partition costs files in every batch, so a small backlog gets no more than there are cores.
     """
     spark = sales.sparkSession
     landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
-    job = job_for(watch_sales(spark, landing))
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(sales) // _BACKLOG_BYTES_PER_STATE_PARTITION)
+    job = replace(job_for(watch_sales(spark, landing)), state_partitions=min(needed, shuffle_partitions(spark)))
     for tranche in in_tranches(sales, "created_at", tranches):
         tranche.write.mode("append").parquet(landing)
         job.catch_up(checkpoint)
