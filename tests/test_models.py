@@ -120,13 +120,15 @@ def test_the_forecast_beats_a_flat_baseline_without_seeing_the_future(source):
     assert list(rows.forecast_revenue) == pytest.approx(list(blind.forecast_revenue))
 
 
-def test_the_forecast_recovers_weekends_a_season_and_a_holiday(source_of, shop):
+@pytest.mark.parametrize("freak_days", [[], [sale(2, on="2024-03-01", price=50_000)]])
+def test_the_forecast_recovers_weekends_a_season_and_a_holiday(source_of, shop, freak_days):
     def takings(day: date) -> int:
         return 0 if (day.month, day.day) == (12, 25) else 100 * (1 + (day.weekday() == 5)) * (1 + (day.month >= 11))
 
     days = [date(2023, 1, 1) + timedelta(offset) for offset in range(639)]
-    sales = source_of(sales_transactions=[sale(1, on=str(day), price=takings(day)) for day in days if takings(day)])
-    rows = forecast.revenue_forecast(sales.sales, shop.stores, PEAK_QUARTER).collect()
+    usual = [sale(1, on=str(day), price=takings(day)) for day in days if takings(day)]
+    sales = source_of(sales_transactions=usual + freak_days).sales
+    rows = forecast.revenue_forecast(sales, shop.stores, PEAK_QUARTER).collect()
     predicted = {row.sale_date: row.forecast_revenue for row in rows}
     for day in (date(2024, 10, 9), date(2024, 10, 12), date(2024, 12, 4), date(2024, 12, 7), date(2024, 12, 25)):
         assert predicted[day] == pytest.approx(takings(day), rel=0.05)

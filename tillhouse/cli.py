@@ -177,8 +177,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name}: {job.__doc__.splitlines()[0]}")
         return 0
 
-    # Tables must outlast the command, which takes a metastore rather than the in-memory catalog.
-    spark = SparkSession.getActiveSession() or build_session(settings={"spark.sql.catalogImplementation": "hive"})
+    # A warehouse must outlast the command, which takes a metastore. A ready-made job's tables must not.
+    catalog = "in-memory" if given.command == "run" else "hive"
+    spark = SparkSession.getActiveSession() or build_session(settings={"spark.sql.catalogImplementation": catalog})
     try:
         result = given.action(spark, given)
     except (loading.LoadRefused, DeliveryError) as refusal:

@@ -44,8 +44,9 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     )
     links = lookup(identifiers, shared, "identifier", "inner")
     merged = connected_components(links, "customer_id", "lowest_id").toDF("customer_id", "person_id")
-    accounts = customers.join(merged, "customer_id", "left").select(
-        "customer_id", F.coalesce("person_id", "customer_id").alias("person_id"), "signup_date"
+    person_id = F.coalesce("person_id", "customer_id").alias("person_id")
+    accounts = materialize(
+        customers.join(merged, "customer_id", "left").select("customer_id", person_id, "signup_date")
     )
     people = accounts.groupBy("person_id").agg(
         F.count("*").alias("accounts"), F.min("signup_date").alias("first_signup")
@@ -53,6 +54,22 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     return lookup(accounts, people, "person_id").select("customer_id", "person_id", "accounts", "first_signup")
 
 
+def as_people(sales: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales and the customers with each person's accounts merged, so that any report counts people.
+
+    A person keeps the record of their lowest account, with their first signup. Sales of unknown
+    customers keep their ids.
+    """
+    groups = materialize(customer_identity_groups(customers))
+    is_merged = F.col("customer_id") != F.col("person_id")
+    merged_sales = lookup(sales, groups.where(is_merged).select("customer_id", "person_id"), "customer_id")
+    people = customers.join(groups.where(~is_merged), "customer_id")
+    return (
+        merged_sales.withColumn("customer_id", F.coalesce("person_id", "customer_id")).select(*sales.columns),
+        people.withColumn("signup_date", F.col("first_signup")).select(*customers.columns),
+    )
+
+
 def run_customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind every customer account."""
     return customer_identity_groups(SourceTables(spark, data_dir).customers)

@@ -6,12 +6,12 @@ the first aggregate all work is on one row per region and day of a fixed span.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import PEAK_QUARTER
 from tillhouse.functions.dates import Period
-from tillhouse.functions.money import or_zero, total_or_zero
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.groups import stack
 from tillhouse.reports.revenue import revenue_by_region
 from tillhouse.sources.scratch import materialize
@@ -24,62 +24,77 @@ _YEAR_DAYS = 52 * 7
 _SMOOTHING_DAYS = 5
 _BASELINE_DAYS = 30
 
+# No day counts for more than this many times its region's 95th percentile, so one freak day sets no pattern.
+_CEILING = 2
 
-def _day_factors(history: DataFrame, period: Period) -> DataFrame:
-    """The ``factor`` by which each day of ``period`` should differ from the recent level.
 
-    The time of year is read from the days around the same day a year ago, against the level of a
-    year ago, in regions that were already trading then. Without such history it counts as 1. A
-    date on which those regions were all shut, but not on the days around it, is a holiday.
+def _history(daily: DataFrame, period: Period) -> DataFrame:
+    """The days before the period, with ``capped`` revenue and whether the region ``is_established``.
+
+    It is if it was already trading when its level of a year ago would have been measured.
     """
-    span = period.reaching_back(2 * _YEAR_DAYS)
-    level_a_year_ago = Period.before(period.first - timedelta(_YEAR_DAYS), _LEVEL_DAYS)
-    is_established = F.min("sale_date").over(Window.partitionBy("region")) <= level_a_year_ago.first
-    recent = history.where(span.holds()).withColumn("is_established", is_established)
-    every_day = history.sparkSession.range(1, numPartitions=1).select(span.each_day().alias("sale_date"))
+    region, revenue = Window.partitionBy("region"), F.col("revenue").cast("double")
+    ceiling = _CEILING * F.percentile(F.abs(revenue), 0.95).over(region)
+    is_established = F.min("sale_date").over(region) <= period.first - timedelta(_YEAR_DAYS + _LEVEL_DAYS)
+    return daily.where(F.col("sale_date") < period.first).withColumns(
+        {"capped": F.least(revenue, ceiling), "is_established": is_established}
+    )
 
-    everything, by_date = Window.partitionBy(), Window.orderBy("sale_date")
-    same_weekday = Window.partitionBy(F.weekday("sale_date"))
-    same_date = Window.partitionBy(F.month("sale_date"), F.dayofmonth("sale_date")).orderBy("sale_date")
-    around_a_year_ago = by_date.rowsBetween(-_YEAR_DAYS - _SMOOTHING_DAYS, -_YEAR_DAYS + _SMOOTHING_DAYS)
 
-    has_begun = F.count("revenue").over(by_date) > 0
-    taken = F.when(has_begun & (F.col("sale_date") < period.first), F.coalesce("revenue", F.lit(0.0)))
-    weekday = F.try_divide(F.avg("taken").over(same_weekday), F.avg("taken").over(everything))
-    adjusted = F.try_divide("established", "weekday")
-    season = F.try_divide(
-        F.avg(adjusted).over(around_a_year_ago),
-        F.avg(F.when(level_a_year_ago.holds(), adjusted)).over(everything),
-    )
-    open_that_week = F.count("established").over(by_date.rowsBetween(-3, 3))
-    was_holiday = F.col("established").isNull() & (F.col("weekday") > 0) & (open_that_week >= 5)
-    factor = F.when(F.lag("was_holiday").over(same_date), 0.0).otherwise(F.col("weekday") * F.col("season"))
+def _chain_days(history: DataFrame, period: Period) -> DataFrame:
+    """Every day of the period and the two years before, with what ``all`` and the ``established`` regions took."""
+    span = period.reaching_back(2 * _YEAR_DAYS)
+    every_day = history.sparkSession.range(1, numPartitions=1).select(span.each_day().alias("sale_date"))
     return (
-        stack([recent, every_day])
+        stack([history.where(span.holds()), every_day])
         .groupBy("sale_date")
         .agg(
-            F.sum("revenue").cast("double").alias("revenue"),
-            F.sum(F.when(F.col("is_established"), F.col("revenue"))).cast("double").alias("established"),
+            F.sum("capped").alias("all"),
+            F.sum(F.when(F.col("is_established"), F.col("capped"))).alias("established"),
         )
-        .withColumn("taken", taken)
-        .withColumn("weekday", F.coalesce(weekday, F.lit(1.0)))
-        .withColumns({"season": F.coalesce(season, F.lit(1.0)), "was_holiday": was_holiday})
-        .select("sale_date", factor.alias("factor"))
-        .where(period.holds())
+    )
+
+
+def _with_weekday_factor(days: DataFrame, period: Period) -> DataFrame:
+    """Add ``weekday``: that weekday's mean revenue against the mean of all days since trade began."""
+    has_begun = F.count("all").over(Window.orderBy("sale_date")) > 0
+    taken = F.when(has_begun & (F.col("sale_date") < period.first), F.coalesce("all", F.lit(0.0)))
+    on_weekday = F.avg("taken").over(Window.partitionBy(F.weekday("sale_date")))
+    factor = F.try_divide(on_weekday, F.avg("taken").over(Window.partitionBy()))
+    return days.withColumn("taken", taken).withColumn("weekday", F.coalesce(factor, F.lit(1.0)))
+
+
+def _with_season_factor(days: DataFrame, period: Period) -> DataFrame:
+    """Add ``season``: the days around this one a year ago against the level of a year ago, or else 1.
+
+    It is 0 on a holiday: a date on which, a year earlier, trade stopped in an otherwise open week.
+    """
+    by_date = Window.orderBy("sale_date")
+    adjusted = F.try_divide("established", "weekday")
+    around_a_year_ago = by_date.rowsBetween(-_YEAR_DAYS - _SMOOTHING_DAYS, -_YEAR_DAYS + _SMOOTHING_DAYS)
+    level_days = Period.before(period.first - timedelta(_YEAR_DAYS), _LEVEL_DAYS)
+    level_a_year_ago = F.avg(F.when(level_days.holds(), adjusted)).over(Window.partitionBy())
+    factor = F.coalesce(F.try_divide(F.avg(adjusted).over(around_a_year_ago), level_a_year_ago), F.lit(1.0))
+
+    week_is_open = F.count("established").over(by_date.rowsBetween(-3, 3)) >= 5
+    is_holiday = F.col("established").isNull() & (F.col("weekday") > 0) & week_is_open
+    same_date = Window.partitionBy(F.month("sale_date"), F.dayofmonth("sale_date")).orderBy("sale_date")
+    return days.withColumns({"season": factor, "is_holiday": is_holiday}).withColumn(
+        "season", F.when(F.lag("is_holiday").over(same_date), 0.0).otherwise(F.col("season"))
     )
 
 
 def _levels(history: DataFrame, period: Period) -> DataFrame:
     """Each region's mean daily revenue of late, and the plain 30-day mean that a forecast should beat."""
 
-    def taken_in_last(days: int):
-        recent = Period.before(period.first, days).holds()
-        return total_or_zero(F.when(recent, F.col("revenue"))).cast("double")
+    def in_last(days: int, amount: str) -> Column:
+        recent = F.sum(F.when(Period.before(period.first, days).holds(), F.col(amount)))
+        return F.coalesce(recent.cast("double"), F.lit(0.0))
 
     days_open = F.least(F.datediff(F.lit(period.first), F.min("sale_date")), F.lit(_LEVEL_DAYS))
     return history.groupBy("region").agg(
-        (taken_in_last(_LEVEL_DAYS) / days_open).alias("level"),
-        (taken_in_last(_BASELINE_DAYS) / _BASELINE_DAYS).alias("baseline_revenue"),
+        (in_last(_LEVEL_DAYS, "capped") / days_open).alias("level"),
+        (in_last(_BASELINE_DAYS, "revenue") / _BASELINE_DAYS).alias("baseline_revenue"),
     )
 
 
@@ -89,23 +104,22 @@ def revenue_forecast(sales: DataFrame, stores: DataFrame, period: Period) -> Dat
     Beside the forecast stand the mean of the 30 days before the period, and the revenue actually
     recorded for the day, 0 if none.
     """
-    daily = materialize(
-        revenue_by_region(sales.where(F.col("sale_date") <= period.last), stores, "sale_date").where(
-            F.col("region").isNotNull()
-        )
-    )
-    history = daily.where(F.col("sale_date") < period.first)
+    in_regions = stores.where(F.col("region").isNotNull())
+    daily = materialize(revenue_by_region(sales.where(F.col("sale_date") <= period.last), in_regions, "sale_date"))
+    history = _history(daily, period)
+    factors = _with_season_factor(_with_weekday_factor(_chain_days(history, period), period), period)
+    forecast = F.col("level") * F.col("weekday") * F.col("season")
     return (
         _levels(history, period)
         .withColumn("sale_date", period.each_day())
-        .join(_day_factors(history, period), "sale_date")
+        .join(factors, "sale_date")
         .join(daily, ["region", "sale_date"], "left")
         .select(
             "region",
             "sale_date",
             or_zero("revenue").alias("actual_revenue"),
             "baseline_revenue",
-            F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast_revenue"),
+            F.greatest(forecast, F.lit(0.0)).alias("forecast_revenue"),
         )
     )
 

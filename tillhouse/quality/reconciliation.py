@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_month
-from tillhouse.functions.money import TOTAL_AMOUNT, total
+from tillhouse.functions.money import TOTAL_AMOUNT, total, total_or_zero
 from tillhouse.operators.lookup import with_match_flag
 from tillhouse.sources.tables import SourceTables
 
@@ -56,6 +56,28 @@ def revenue_reconciliation(
     )
 
 
+def late_arrivals(sales: DataFrame) -> DataFrame:
+    """Per store id, how late its sales arrive, and how much revenue came after its month had ended.
+
+    That revenue is why a month's reports change after the close. A sale dated after its own arrival
+    points to a wrong till clock. Sales without a date or an arrival time are left out.
+    """
+    delay = F.datediff("arrived_on", "sale_date")
+    after_close = F.col("arrived_on") > F.last_day("sale_date")
+    return (
+        sales.dropna(subset=["sale_date", "created_at"])
+        .withColumn("arrived_on", F.to_date("created_at"))
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(delay > 0).alias("late_orders"),
+            F.count_if(delay < 0).alias("future_dated_orders"),
+            F.max(delay).alias("longest_delay_days"),
+            total_or_zero(F.when(after_close, F.col("total_amount"))).alias("revenue_after_close"),
+        )
+    )
+
+
 def run_check_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose delivered total is not quantity times price."""
     return check_line_totals(SourceTables(spark, data_dir).sales)
@@ -65,3 +87,8 @@ def run_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by which of a sale's ids are known."""
     source = SourceTables(spark, data_dir)
     return revenue_reconciliation(source.sales, source.customers, source.products, source.stores)
+
+
+def run_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stores deliver their sales late, or with a wrong date."""
+    return late_arrivals(SourceTables(spark, data_dir).sales)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import TRADING_PERIOD
+from tillhouse.etl.identity import as_people
 from tillhouse.functions.dates import month_of, months_since, sale_month
 from tillhouse.functions.money import or_zero, percentage, ratio, total, total_or_zero
 from tillhouse.sources.tables import SourceTables
@@ -116,3 +117,9 @@ def run_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and revenue per member of each cohort."""
     source = SourceTables(spark, data_dir)
     return cohort_value(source.sales, source.customers)
+
+
+def run_cohort_value_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort value with all of a person's accounts counted once, in the cohort of their first signup."""
+    source = SourceTables(spark, data_dir)
+    return cohort_value(*as_people(source.sales, source.customers))

@@ -52,19 +52,24 @@ def rolling_revenue_by_store(sales: DataFrame, stores: DataFrame, period: Period
         .agg(total("total_amount").alias("revenue"))
         .join(stores, "store_id", "left_semi")
     )
+    by_date = Window.partitionBy("store_id").orderBy("sale_date")
+    month_so_far = Window.partitionBy("store_id", month_of("sale_date")).orderBy("sale_date")
 
     def trailing(days: int) -> Column:
-        recent = Window.partitionBy("store_id").orderBy("sale_date").rowsBetween(1 - days, 0)
-        return F.sum("revenue").over(recent).cast(TOTAL_AMOUNT).alias(f"revenue_{days}d")
+        recent = F.col("so_far") - F.lag("so_far", days, 0).over(by_date)
+        return recent.cast(TOTAL_AMOUNT).alias(f"revenue_{days}d")
 
-    month_so_far = Window.partitionBy("store_id", month_of("sale_date")).orderBy("sale_date")
-    return _without_gaps(daily, stores, "store_id", period).select(
-        "store_id",
-        "sale_date",
-        F.col("revenue").alias("daily_revenue"),
-        trailing(7),
-        trailing(28),
-        F.sum("revenue").over(month_so_far).cast(TOTAL_AMOUNT).alias("month_to_date"),
+    return (
+        _without_gaps(daily, stores, "store_id", period)
+        .withColumn("so_far", F.sum("revenue").over(by_date))
+        .select(
+            "store_id",
+            "sale_date",
+            F.col("revenue").alias("daily_revenue"),
+            trailing(7),
+            trailing(28),
+            F.sum("revenue").over(month_so_far).cast(TOTAL_AMOUNT).alias("month_to_date"),
+        )
     )
 
 

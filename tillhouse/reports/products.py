@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL_AMOUNT, or_zero, total
+from tillhouse.functions.money import TOTAL_AMOUNT, or_zero, percentage, total, total_or_zero
 from tillhouse.operators.groups import stack, top_per_group
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_running_total
@@ -83,6 +83,30 @@ def category_store_rollup(sales: DataFrame, products: DataFrame, stores: DataFra
     )
 
 
+def return_rates(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Units sold and returned, and the money refunded, per category and brand.
+
+    The other reports net returns off, which hides a range that sells well and comes back often.
+    """
+    quantity = F.col("quantity").cast("bigint")
+    return (
+        sales.groupBy("product_id")
+        .agg(
+            F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
+            F.sum(F.greatest(-quantity, F.lit(0))).alias("units_returned"),
+            total(F.when(quantity < 0, -F.col("total_amount"))).alias("refunded"),
+        )
+        .join(products.select("product_id", "category", "brand"), "product_id")
+        .groupBy("category", "brand")
+        .agg(
+            F.sum("units_sold").alias("units_sold"),
+            F.sum("units_returned").alias("units_returned"),
+            total_or_zero("refunded").alias("refunded"),
+        )
+        .withColumn("return_pct", percentage("units_returned", "units_sold"))
+    )
+
+
 def product_abc_classes(
     sales: DataFrame, products: DataFrame, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
@@ -139,6 +163,12 @@ def run_category_store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_store_rollup(source.sales, source.products, source.stores)
 
 
+def run_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each brand's sales in each category comes back."""
+    source = SourceTables(spark, data_dir)
+    return return_rates(source.sales, source.products)
+
+
 def run_product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue classed by cumulative share of revenue."""
     source = SourceTables(spark, data_dir)

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF, MID_YEAR
-from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.money import or_zero, percentage, ratio, total, total_or_zero
 from tillhouse.operators.ordering import with_tiles
 from tillhouse.session import map_concurrently
 from tillhouse.sources.tables import SourceTables
@@ -72,6 +72,21 @@ def rfm_segments(
     return named if n is None else named.orderBy(F.desc_nulls_first("monetary"), "customer_id").limit(n)
 
 
+def rfm_segment_summary(sales: DataFrame, customers: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each segment's known customers, orders and revenue, and its share of all segments' revenue."""
+    return (
+        rfm_segments(sales, customers, as_of, n=None)
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("frequency").alias("orders"),
+            total_or_zero("monetary").alias("revenue"),
+            ratio(F.sum("recency_days"), F.count("recency_days")).alias("avg_recency_days"),
+        )
+        .withColumn("revenue_pct", percentage("revenue", F.sum("revenue").over(Window.partitionBy())))
+    )
+
+
 def rfm_segment_migration(sales: DataFrame, customers: DataFrame, earlier: date, later: date) -> DataFrame:
     """Count known customers by their segments on two days, with what they spent in between.
 
@@ -111,6 +126,12 @@ def run_rfm_segments_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_segments(source.sales, source.customers, AS_OF, n=None)
 
 
+def run_rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large each segment is and how much of the revenue it brings."""
+    source = SourceTables(spark, data_dir)
+    return rfm_segment_summary(source.sales, source.customers, AS_OF)
+
+
 def run_rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between segments in the last half year of the trading period."""
     source = SourceTables(spark, data_dir)
