@@ -161,7 +161,7 @@ class _Maker:
         lines = []
         for feed in FEEDS:
             is_sales = "sales" in feed.name
-            for file_name in (f"{feed.name}_1.csv", f"{feed.name} 100% a+b=c.csv"):
+            for file_name in (f"{feed.name}_1.csv", f"{feed.name} 100% é/{'long' * 70}.csv"):
                 lines.append((feed.name, file_name, feed.header))
                 for _ in range(90 if is_sales else 15):
                     ranges = [400 if is_sales else 12] + [12] * len(feed.fields)

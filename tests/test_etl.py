@@ -10,8 +10,8 @@ from tillhouse.etl.identity import customer_identity_groups
 from tillhouse.etl.keys import DROPPED_SALES, run_dedupe_transactions, surrogate_keys
 from tillhouse.etl.measures import line_total, profit_enrich
 from tillhouse.functions.dates import Period
-from tillhouse.quality.constraints import check_foreign_keys, check_primary_key
-from tillhouse.schema import SALES_FACT
+from tillhouse.quality.constraints import check_foreign_keys, check_primary_key, check_types
+from tillhouse.schema import DIM_PRODUCT, SALES_FACT
 
 
 def test_conforming_renames_orders_casts_and_drops(spark):
@@ -70,6 +70,12 @@ def test_foreign_keys_can_include_the_calendar(spark, shop):
     assert rows_of(orphans) == [("fk_date", 20240115, 1), ("fk_product", 99, 1)]
 
 
+def test_types_are_checked_on_text_and_on_typed_columns(spark):
+    rows = [("1", "b" * 100, 99999999.99, "x"), ("one", "b" * 101, 1e8, "x"), (None, None, float("nan"), "x")]
+    products = spark.createDataFrame(rows, ["product_id", "brand", "unit_cost", "note"])
+    assert as_text(check_types(products, DIM_PRODUCT)) == ["product_id 1", "brand 1", "unit_cost 2"]
+
+
 def test_accounts_chain_through_emails_and_names(source_of):
     # These people and addresses are made up.
     accounts = [

@@ -218,3 +218,21 @@ def test_the_reorder_plan_follows_the_textbook_formulas(source_of, shop):
         assert row.reorder_point == math.ceil(7 * units + row.safety_stock)
         assert row.order_quantity == math.ceil(math.sqrt(2 * 5 * 365 * units / (6 * 0.25)))
         assert row.order_value == 6 * row.order_quantity
+
+
+def test_a_plan_made_before_the_peak_foresees_it_and_keeps_its_service_level(source):
+    history = Period(date(2023, 1, 1), date(2024, 10, 31))
+    plan = demand.inventory_reorder_plan(source.sales, source.products, source.stores, history).collect()
+    weeks = exact(
+        source.data_dir,
+        """SELECT store_id, product_id, sum(quantity) FROM sales_transactions
+           WHERE quantity > 0 AND sale_date BETWEEN '2024-11-01' AND '2024-11-28'
+           GROUP BY store_id, product_id, (day(sale_date) - 1) // 7""",
+    )
+    assert 28 * sum(row.daily_demand for row in plan) == pytest.approx(sum(week[2] for week in weeks), rel=0.2)
+
+    busiest = sorted(plan, key=lambda row: -row.daily_demand)[:120]
+    busy = {(row.store_id, row.product_id): row.reorder_point for row in busiest}
+    stockouts = sum(units > busy.get((store, product), units) for store, product, units in weeks)
+    assert len(busy) > 100
+    assert stockouts <= 0.05 * 4 * len(busy)

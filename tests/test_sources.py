@@ -77,7 +77,7 @@ def test_a_file_with_another_first_line_is_refused(spark, tmp_path, start):
 def test_lines_are_numbered_in_order_across_files_and_tasks(spark, tmp_path):
     folder = tmp_path / "odd [name]"
     folder.mkdir()
-    files = {f"stores {part}%.csv": [STORES_FEED.header, *[f"{n},{part},,," for n in range(900)]] for part in "ab"}
+    files = {f"stores+ {part}%.csv": [STORES_FEED.header, *[f"{n},{part},,," for n in range(900)]] for part in "ab"}
     for name, lines in files.items():
         (folder / name).write_text("\n".join(lines))
     session = spark.newSession()
@@ -89,9 +89,9 @@ def test_lines_are_numbered_in_order_across_files_and_tasks(spark, tmp_path):
 
 def test_unpacking_writes_lines_verbatim(spark, source_of, tmp_path):
     lines = [text for text in TEXTS if text and not {"\r", "\n"} & set(text)]
-    archive = [(number, "stores", "a/b %2F+=c.csv", line) for number, line in enumerate(lines, start=2)]
+    archive = [(number, "stores", "stores_1.csv", line) for number, line in enumerate(lines, start=2)]
     unpack_delivery(source_of(csv_lines=archive).csv_lines, str(tmp_path), [STORES_FEED])
-    header = (1, "stores", "a/b %2F+=c.csv", STORES_FEED.header)
+    header = (1, "stores", "stores_1.csv", STORES_FEED.header)
     assert rows_of(read_delivery(spark, str(tmp_path), [STORES_FEED], numbered=True)) == [header, *archive]
 
 

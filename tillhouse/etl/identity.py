@@ -37,7 +37,7 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     id. Each account is linked only to the lowest one that shares an identifier, never to all.
     """
     identifiers = materialize(_identifiers(customers))
-    shared = (
+    shared = materialize(
         identifiers.groupBy("identifier")
         .agg(F.min("customer_id").alias("lowest_id"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import TRADING_PERIOD
 from tillhouse.functions.dates import Period
 from tillhouse.sources.layout import sales_in
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
 
 _YEAR_DAYS = 365
 
+# The coming weeks are read from the same weekdays a year ago, and growth from the last quarter.
+_A_YEAR_OF_WEEKS = timedelta(weeks=52)
+_OUTLOOK_DAYS = 28
+_GROWTH_DAYS = 91
+
 
 @dataclass(frozen=True)
 class StockPolicy:
@@ -21,8 +27,8 @@ class StockPolicy:
 
     ``service_level`` is the chance of not running out while an order is on its way. ``order_cost``
     is the handling cost of one order line, and ``holding_rate`` the yearly cost of stock as a share
-    of its value. No order covers more than ``max_cover_days``. A store that has sold nothing for
-    ``closed_after_days`` is taken to be closed.
+    of its value. An order covers at most ``max_cover_days``, rounded up to whole units. A store that
+    has sold nothing for ``closed_after_days`` is taken to be closed.
     """
 
     lead_days: int = 7
@@ -69,6 +75,34 @@ def smoothed_product_demand(sales: DataFrame, period: Period, smoothing: float =
     )
 
 
+def _chain_outlook(sales: DataFrame, period: Period) -> float | None:
+    """The chain's expected daily units in the weeks after ``period``; None without fifteen months of history."""
+    tomorrow = period.last + timedelta(1)
+    last_quarter = Period.before(tomorrow, _GROWTH_DAYS)
+    quarter_then = Period.before(tomorrow - _A_YEAR_OF_WEEKS, _GROWTH_DAYS)
+    weeks_then = Period.starting(tomorrow - _A_YEAR_OF_WEEKS, _OUTLOOK_DAYS)
+    spans = [Period.starting(quarter_then.first, 7), last_quarter, quarter_then, weeks_then]
+    units = _demand(sales, period).agg(*[F.sum(F.when(span.holds(), F.col("quantity"))) for span in spans]).first()
+    if not all(units):
+        return None
+    _, now, then, ahead = units
+    return ahead / _OUTLOOK_DAYS * now / then
+
+
+def forecast_product_demand(sales: DataFrame, period: Period) -> DataFrame:
+    """Each product's expected ``daily_demand`` in the four weeks after ``period``.
+
+    Smoothing knows no seasons and would carry December's demand into January. Where the history
+    allows, the products' demands are therefore scaled to add up to the chain's seasonal outlook.
+    """
+    smoothed = materialize(smoothed_product_demand(sales, period).select("product_id", "daily_demand"))
+    outlook = _chain_outlook(sales, period)
+    if outlook is None:
+        return smoothed
+    scale = outlook / smoothed.agg(F.sum("daily_demand")).first()[0]
+    return smoothed.withColumn("daily_demand", F.col("daily_demand") * scale)
+
+
 def _store_shares(sales: DataFrame, period: Period) -> DataFrame:
     """Each store's ``share`` of a product's units, and the ``lumpiness`` of its sales there.
 
@@ -88,7 +122,7 @@ def inventory_reorder_plan(
 ) -> DataFrame:
     """When and how much to order, for every known product that an open store sold in the last year.
 
-    A single store sells most products too rarely to forecast, so the product's smoothed demand over
+    A single store sells most products too rarely to forecast, so the product's demand after
     ``period`` is shared out by the stores' units of that year. ``reorder_point`` covers the demand
     during the lead time plus ``safety_stock``. ``order_quantity`` is the economic order quantity
     within the policy's longest cover, which also applies where the cost is unknown or zero.
@@ -105,7 +139,7 @@ def inventory_reorder_plan(
     order_quantity = F.ceil(F.least(economic_quantity, demand * policy.max_cover_days))
     return (
         _store_shares(sales, Period.before(tomorrow, _YEAR_DAYS))
-        .join(smoothed_product_demand(sales, period), "product_id")
+        .join(forecast_product_demand(sales, period), "product_id")
         .join(products.select("product_id", "unit_cost"), "product_id")
         .join(open_stores, "store_id")
         .withColumn("daily_demand", demand * F.col("share"))

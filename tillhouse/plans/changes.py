@@ -50,9 +50,10 @@ def merge_sales_corrections(
     """Apply each transaction's newest correction, ties by highest id, to the stored fact.
 
     All rows of the transaction go. Unless the correction is a void, one row with its values takes
-    their place, in the month of its own date and in the delivery ``corrections``. That row has a
-    profit if ``products`` is given. Only partitions that hold an outdated row or gain one are
-    rewritten; finding them reads nothing but the fact's ids.
+    their place, in the month of its own date and in the delivery ``corrections``. That row has no
+    discount or promotion, since a correction states none, and has a profit if ``products`` is given.
+    Only partitions that hold an outdated row or gain one are rewritten; finding them reads nothing
+    but the fact's ids.
     """
     key = SALES_FACT.key
     latest = _record_latest(warehouse, LATEST_CORRECTIONS, corrections, [key], ["corrected_at", "correction_id"])
@@ -111,17 +112,18 @@ def _rewrite_profit(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
     due = F.when(F.col("new_cost").isNull(), F.col("profit")).otherwise(line_profit("new_cost"))
     affected = materialize(
         lookup(fact, costs, key, "inner")
-        .groupBy(key, *FACT_PARTITIONS)
+        .groupingSets([[key], FACT_PARTITIONS], key, *FACT_PARTITIONS)
         .agg(
             F.count("*").alias("sale_rows"),
             total(line_profit("old_cost")).alias("old_profit"),
             F.bool_and(F.col("profit").eqNullSafe(due)).alias("agrees"),
         )
     )
-    outdated = in_partitions(FACT_PARTITIONS, partitions_of(affected.where(~F.col("agrees")), FACT_PARTITIONS))
+    per_product, per_partition = affected.where(F.col(key).isNotNull()), affected.where(F.col(key).isNull())
+    outdated = in_partitions(FACT_PARTITIONS, partitions_of(per_partition.where(~F.col("agrees")), FACT_PARTITIONS))
     restated = lookup(fact.where(outdated), costs, key).withColumn("profit", due).select(*fact.columns)
     warehouse.replace_partitions(SALES_FACT.name, restated.hint("rebalance", *FACT_PARTITIONS), FACT_PARTITIONS)
-    return affected.groupBy(key).agg(F.sum("sale_rows").alias("sale_rows"), total("old_profit").alias("old_profit"))
+    return per_product.select(key, "sale_rows", "old_profit")
 
 
 def restate_profit(warehouse: Warehouse, cost_updates: DataFrame, as_of: date) -> DataFrame:

@@ -96,6 +96,8 @@ def refresh_monthly_summary(warehouse: Warehouse, sales: DataFrame, since: datet
     ``sales`` holds old and new rows. Distinct buyers do not add up, so every month with a new row
     is summarised afresh from all its rows, which also makes a repeated refresh harmless. Other
     months keep their files. ``previous_revenue`` and ``new_orders`` show what the refresh changed.
+
+    A removed sale leaves no trace to refresh from, so build the summary anew after merging corrections.
     """
     sales = _by_month(sales)
     is_new = F.col("created_at").isNull() | (F.col("created_at") >= wall_clock(since))

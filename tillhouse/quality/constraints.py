@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 from tillhouse.etl.records import raw_records, table_records
 from tillhouse.functions.csv_text import misfits
 from tillhouse.operators.groups import stack
-from tillhouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FEEDS, LOADED_TABLES, SALES_FACT, Feed
+from tillhouse.schema import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_STORE,
+    FEEDS,
+    HEADING_TO_COLUMN,
+    LOADED_TABLES,
+    SALES_FACT,
+    Feed,
+    Field,
+    Table,
+)
 from tillhouse.sources.tables import SourceTables
 
 WHOLE_RECORD = "*"
@@ -64,17 +75,34 @@ def check_foreign_keys(
     return stack(found.select(F.lit(name).alias("constraint_name"), "*") for name, found in orphans.items())
 
 
-def check_types(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Per feed and heading, the number of delivered values that are unparsable, too large or too long.
+def _type_violations(rows: DataFrame, table: Table) -> dict[str, Column]:
+    def violated(column: str, given_type: str, field: Field) -> Column:
+        if given_type == "string":
+            return misfits(F.col(column), field)
+        return F.col(column).isNotNull() & F.col(column).try_cast(field.data_type).isNull()
+
+    return {
+        column: violated(column, given_type, table.field(name))
+        for column, given_type in rows.dtypes
+        if (name := HEADING_TO_COLUMN.get(column, column)) in table.columns
+    }
+
+
+def check_types(rows: DataFrame, table: Table) -> DataFrame:
+    """Per column that the rows have of the table, the values that are unparsable, too large or too long."""
+    return _count_violations(rows, _type_violations(rows, table))
+
+
+def check_delivered_types(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The counts of :func:`check_types` for each feed of a delivery.
 
     The column name ``*`` counts the feed's malformed records, which count nowhere else.
     """
 
     def check(feed: Feed) -> DataFrame:
-        conditions = {heading: misfits(F.col(heading), field) for heading, field in feed.fields.items()}
-        conditions[WHOLE_RECORD] = ~F.col("well_formed")
-        counts = _count_violations(raw_records(lines, feed), conditions)
-        return counts.select(F.lit(feed.name).alias("feed"), "column_name", "violations")
+        records = raw_records(lines, feed)
+        conditions = _type_violations(records, feed.table) | {WHOLE_RECORD: ~F.col("well_formed")}
+        return _count_violations(records, conditions).select(F.lit(feed.name).alias("feed"), "*")
 
     return stack(map(check, feeds))
 
@@ -112,4 +140,4 @@ def run_check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_check_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values in the archived delivery that do not fit their columns."""
-    return check_types(SourceTables(spark, data_dir).csv_lines)
+    return check_delivered_types(SourceTables(spark, data_dir).csv_lines)

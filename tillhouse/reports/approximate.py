@@ -103,13 +103,13 @@ def approx_best_sellers(sales: DataFrame, n: int = 10, tracked: int = TRACKED_PR
     months = materialize(
         orders.groupBy("sale_month").agg(F.count("*").alias("month_orders"), leaders.alias("leaders"))
     )
-    is_complete = F.size("leaders") >= n
+    is_complete = (F.size("leaders") >= n) | (F.col("month_orders") <= tracked)
     counts = months.where(is_complete).select(
         "sale_month", F.inline("leaders").alias("product_id", "estimated_orders")
     )
-    undecided = [row.sale_month for row in months.where(~is_complete).select("sale_month").collect()]
-    if undecided:
-        exact = orders.where(F.col("sale_month").isin(undecided)).groupBy("sale_month", "product_id").count()
+    undecided = months.where(~is_complete).select("sale_month")
+    if not undecided.isEmpty():
+        exact = orders.join(undecided, "sale_month", "left_semi").groupBy("sale_month", "product_id").count()
         counts = counts.union(exact)
     return (
         top_per_group(counts, ["sale_month"], [F.desc("estimated_orders"), F.asc("product_id")], n)

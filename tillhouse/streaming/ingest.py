@@ -14,7 +14,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.plans.incremental import write_delivery
 from tillhouse.plans.star_schema import FACT_PARTITIONS
 from tillhouse.schema import SALES_FACT, feeds_of
-from tillhouse.sources.delivery import LINE_COLUMNS, is_header, unpack_delivery, watch_delivery
+from tillhouse.sources.delivery import LINE_COLUMNS, is_header, unpack_delivery, unpacked_name, watch_delivery
 from tillhouse.sources.scratch import materialized, scratch_folder
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.tranches import in_tranches
@@ -139,10 +139,18 @@ def run_stream_dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_csv_ingest(spark: SparkSession, data_dir: str, tranches: int = 2) -> DataFrame:
     """Land the archived delivery's sales files in turn, ingest them, and return the log per file."""
     landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
-    warehouse = Warehouse.scratch(spark)
+    archive, warehouse = SourceTables(spark, data_dir).csv_lines, Warehouse.scratch(spark)
     job = stream_csv_ingest(landing, warehouse)
-    for lines in in_tranches(SourceTables(spark, data_dir).csv_lines, "line_id", tranches):
+    for lines in in_tranches(archive, "line_id", tranches):
         unpack_delivery(lines, landing, feeds_of(SALES_FACT))
         job.catch_up(checkpoint)
+
+    archived_names = archive.select("file_name").distinct().withColumn("landed_as", unpacked_name())
     counts = [F.sum(count).alias(count) for count in ("records", "accepted", "quarantined")]
-    return warehouse.read(FILE_LOG).groupBy("feed", "file_name").agg(*counts, total("revenue").alias("revenue"))
+    return (
+        warehouse.read(FILE_LOG)
+        .withColumnRenamed("file_name", "landed_as")
+        .join(archived_names, "landed_as")
+        .groupBy("feed", "file_name")
+        .agg(*counts, total("revenue").alias("revenue"))
+    )
