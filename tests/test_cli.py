@@ -1,10 +1,13 @@
+import uuid
+
 import pytest
 
-from tests.comparison import as_text
+from tests.comparison import as_text, rows_of
 from tests.shop import sale
 from tillhouse.cli import main
 from tillhouse.plans.loading import export_star
-from tillhouse.plans.star_schema import source_rows
+from tillhouse.plans.star_schema import import_sources, source_rows
+from tillhouse.sources.csv_files import read_csv
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -42,3 +45,19 @@ def test_a_warehouse_is_loaded_grown_and_published(warehouse, shop, source_of, t
     everything = warehouse.read("dashboard_extract").where("all_months and all_regions and all_categories")
     assert as_text(everything, "orders", "revenue") == ["11 525.01"]
     assert warehouse.read("dim_date").count() == 376
+
+
+def test_an_audit_names_the_broken_constraints(warehouse, shop, capsys):
+    import_sources(shop, warehouse)
+    assert main(["audit", warehouse.database]) == 0
+    findings = [line for line in capsys.readouterr().out.replace(" ", "").splitlines()[3:] if "|" in line]
+    assert findings == ["|sales_fact|primary_key|transaction_id|2|", "|sales_fact|foreign_key|product_id|1|"]
+
+
+def test_the_fact_can_be_exported(spark, warehouse, shop, tmp_path):
+    import_sources(shop, warehouse)
+    url, stored = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", warehouse.read("sales_fact")
+    assert main(["export-jdbc", warehouse.database, "sales_fact", url, "transaction_id"]) == 0
+    assert main(["export-csv", warehouse.database, "sales_fact", str(tmp_path)]) == 0
+    from_database = spark.read.jdbc(url, "sales_fact", properties={"preferTimestampNTZ": "true"})
+    assert rows_of(from_database) == rows_of(read_csv(spark, str(tmp_path), stored.schema)) == rows_of(stored)

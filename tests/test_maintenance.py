@@ -8,7 +8,7 @@ from tests.comparison import as_text, rows_of
 from tests.interruption import stopped_at
 from tests.shop import day, money, sale
 from tillhouse.plans import changes, incremental, publishing
-from tillhouse.plans.star_schema import import_sources
+from tillhouse.plans.star_schema import create_star_schema, import_sources
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -54,6 +54,13 @@ def test_a_full_load_is_a_new_starting_point(loaded, shop, source_of):
     assert loaded.read("sales_fact").count() == 18
 
 
+def test_a_recreated_fact_takes_earlier_deliveries_again(warehouse, shop):
+    incremental.append_delivery(warehouse, "monday", shop.sales, shop.products)
+    create_star_schema(warehouse, replace=True)
+    assert incremental.append_delivery(warehouse, "monday", shop.sales, shop.products)
+    assert warehouse.read("sales_fact").count() == 9
+
+
 @pytest.mark.parametrize("name", ["full", "corrections", "", "a/b"])
 def test_a_delivery_cannot_take_a_reserved_or_unsafe_name(warehouse, shop, name):
     with pytest.raises(ValueError, match="cannot name"):

@@ -1,18 +1,23 @@
 """The command line: load, maintain and report on a warehouse, or run a ready-made job on source tables."""
 
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.etl.calendar import calendar_of_sales
 from tillhouse.jobs import ready_made_jobs
 from tillhouse.plans import changes, incremental, loading, publishing, star_schema
-from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, SALES_FACT
+from tillhouse.quality.constraints import audit_star
+from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, LOADED_TABLES, SALES_FACT
 from tillhouse.session import build_session
+from tillhouse.sources.csv_files import csv_sink
 from tillhouse.sources.delivery import DeliveryError, read_delivery
+from tillhouse.sources.jdbc import Database, jdbc_sink
 from tillhouse.sources.tables import SourceTables, read_source
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import customers, ingest, revenue
@@ -49,6 +54,11 @@ def _fill_calendar(warehouse: Warehouse, _given: Namespace) -> None:
     star_schema.store_table(warehouse, DIM_DATE, calendar_of_sales(warehouse.read(SALES_FACT.name)))
 
 
+def _audit(warehouse: Warehouse, _given: Namespace) -> DataFrame:
+    """List the declared constraints that the stored tables break."""
+    return audit_star({table: warehouse.read(table.name) for table in LOADED_TABLES})
+
+
 def _append(warehouse: Warehouse, given: Namespace) -> None:
     """Add a named Parquet delivery of sales to the fact, once."""
     sales = read_source(warehouse.spark, "sales_transactions", given.path)
@@ -89,7 +99,19 @@ def _publish_reports(warehouse: Warehouse, given: Namespace) -> DataFrame:
 
 def _publish_dashboard(warehouse: Warehouse, _given: Namespace) -> None:
     """Replace the table that the dashboard reads."""
-    publishing.publish_dashboard(warehouse, *[warehouse.read(t.name) for t in (SALES_FACT, DIM_STORE, DIM_PRODUCT)])
+    sales, stores, products = (warehouse.read(table.name) for table in (SALES_FACT, DIM_STORE, DIM_PRODUCT))
+    publishing.publish_dashboard(warehouse, sales, stores, products)
+
+
+def _export_csv(warehouse: Warehouse, given: Namespace) -> None:
+    """Replace a folder with a table as headed CSV files."""
+    csv_sink(warehouse.read(given.table), given.folder)
+
+
+def _export_jdbc(warehouse: Warehouse, given: Namespace) -> None:
+    """Replace the table of the same name in a relational database."""
+    properties = json.loads(given.properties.read_text()) if given.properties else {}
+    jdbc_sink(warehouse.read(given.table), Database(given.url, properties), given.table, given.split_by)
 
 
 def _stream_job(warehouse: Warehouse, given: Namespace) -> StreamJob:
@@ -145,6 +167,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--checks", choices=("none", "quarantine", "strict"), default="none")
     on_warehouse("import", _import, "data_dir")
     on_warehouse("fill-calendar", _fill_calendar)
+    on_warehouse("audit", _audit)
     on_warehouse("append", _append, "delivery", "path")
     on_warehouse("merge-corrections", _merge_corrections, "path")
     on_warehouse("upsert-customers", _upsert_customers, "path")
@@ -152,6 +175,11 @@ def _parser() -> ArgumentParser:
     on_warehouse("summarise", _summarise).add_argument("--since", type=datetime.fromisoformat)
     on_warehouse("publish-reports", _publish_reports, "output_database").add_argument("--as-of", **as_of)
     on_warehouse("publish-dashboard", _publish_dashboard)
+    on_warehouse("export-csv", _export_csv, "table", "folder")
+
+    export = on_warehouse("export-jdbc", _export_jdbc, "table", "url")
+    export.add_argument("split_by", help="a whole-number column by which to read the table back in parallel")
+    export.add_argument("--properties", type=Path, help="a JSON file of connection properties, such as credentials")
 
     stream = on_warehouse("stream", _stream)
     stream.add_argument("stream", choices=STREAMS)

@@ -82,11 +82,12 @@ def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
         .groupBy("set_id", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
+    # A left join, because Spark underestimates the exploded side and must not broadcast it.
     across = (
         blocks.where(F.col("block") > 0)
         .select("set_id", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"), "items")
         .repartition(shuffle_partitions(members.sparkSession), "set_id", "block")
-        .join(blocks.withColumnRenamed("items", "others"), ["set_id", "block"])
+        .join(blocks.withColumnRenamed("items", "others"), ["set_id", "block"], "left")
         .select(F.explode("items").alias("item"), "others")
         .select("item", F.explode("others").alias("other"))
         .select(F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b"))

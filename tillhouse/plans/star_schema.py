@@ -105,12 +105,16 @@ def stage_dimensions(
     return map_concurrently(warehouse.spark, stage, DIMENSIONS)
 
 
+def _drop_logs(warehouse: Warehouse) -> None:
+    for log in (DELIVERY_LOG, LATEST_CORRECTIONS, LATEST_CUSTOMER_UPDATES, COST_HISTORY):
+        warehouse.drop(log)
+
+
 def publish_star(warehouse: Warehouse, staged: Iterable[StagedTable]) -> None:
     """Show the tables of a full load. It is a new starting point, so earlier deliveries and changes are forgotten."""
     for table in staged:
         warehouse.publish(table)
-    for log in (DELIVERY_LOG, LATEST_CORRECTIONS, LATEST_CUSTOMER_UPDATES, COST_HISTORY):
-        warehouse.drop(log)
+    _drop_logs(warehouse)
 
 
 def store_star(warehouse: Warehouse, rows: Mapping[Table, DataFrame], loaded_at: datetime | None = None) -> None:
@@ -140,7 +144,9 @@ def import_sources(source: SourceTables, warehouse: Warehouse, loaded_at: dateti
 
 
 def create_star_schema(warehouse: Warehouse, replace: bool = False) -> None:
-    """Create the five typed, commented tables. Existing ones are dropped only if ``replace`` is set."""
+    """Create the five typed, commented tables. Existing ones, and their logs, are dropped only on ``replace``."""
+    if replace:
+        _drop_logs(warehouse)
     for table in STAR_SCHEMA:
         if replace:
             warehouse.drop(table.name)

@@ -107,6 +107,28 @@ def check_delivered_types(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Da
     return stack(map(check, feeds))
 
 
+def audit_star(rows: Mapping[Table, DataFrame]) -> DataFrame:
+    """Every declared constraint that the tables' rows break, with the number of rows that break it."""
+
+    def rows_with(keys: DataFrame, column: str) -> DataFrame:
+        return keys.agg(F.lit(column).alias("column_name"), F.sum("row_count").alias("violations"))
+
+    def audit(table: Table) -> DataFrame:
+        own = rows[table]
+        findings = [
+            ("not_null", check_not_null(own, table.required)),
+            ("type", check_types(own, table)),
+            ("primary_key", rows_with(check_primary_key(own, table.key), table.key)),
+        ]
+        for parent in table.parents:
+            orphans = check_foreign_key(own, parent.key, rows[parent], parent.key)
+            findings.append(("foreign_key", rows_with(orphans, parent.key)))
+        name = F.lit(table.name).alias("table_name")
+        return stack(found.select(name, F.lit(kind).alias("constraint_type"), "*") for kind, found in findings)
+
+    return stack(map(audit, rows)).where(F.col("violations") > 0)
+
+
 def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in every column of the source tables that the star schema requires."""
     source = SourceTables(spark, data_dir)
