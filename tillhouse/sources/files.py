@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, file = _resolve(spark, path)
+    with closing(file_system.create(file, False)) as stream:
+        stream.write(content)
+
+
 class NewFolder:
     """A folder of a unique name that this run makes. Only such folders are ever removed."""
 
