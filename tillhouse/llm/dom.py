@@ -1,10 +1,8 @@
-"""A page as a tree of block elements with blocks of text as leaves, and the features that describe each node."""
+"""A page as a tree of block elements, with blocks of text as its leaves."""
 
-import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from html.parser import HTMLParser
 
 TEXT = "#text"
@@ -18,18 +16,11 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
-_CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
-
-# Words that sites commonly put in class, id and role attributes. What each kind means for a node is learned.
-_HINTS = {
-    "article": r"\b(article|content|entry|main|post|story|text|body|prose)",
-    "chrome": r"nav|menu|breadcrumb|crumbs|masthead|footer|\bfoot\b|topbar|toolbar|pagination|pager|copyright|contentinfo",
-    "header": r"header|\bhead\b|banner",
-    "aside": r"side|widget|related|recommend|popular|trending|teaser|share|sharing|social|\btags?\b|\brail\b|complementary",
-    "advert": r"\bads?\b|advert|adsense|\bad(slot|box|unit)|sponsor|promo",
-    "notice": r"cookie|consent|gdpr|notice|alert|pop-?up|modal|dialog|newsletter|subscri|sign-?up|login|search|disclaimer|legal",
-    "comments": r"comment|\brepl(y|ies)|discussion|disqus|respon(d|ses)\b|feedback|\bthread",
-}
+_TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
+_CLOSES = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
+
+# An element is skipped as hidden only if it must have an end tag, which tells where to go on.
+_END_TAG_OPTIONAL = _VOID | {"p", "body", "html", *_CLOSES}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -45,7 +36,6 @@ class Node:
     link_chars: int = 0
     blocks: int = 0
     controls: int = 0
-    titles: int = 0
 
 
 class _TreeBuilder(HTMLParser):
@@ -71,14 +61,14 @@ class _TreeBuilder(HTMLParser):
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         if self.unseen:
             self.unseen_depth += tag == self.unseen
-        elif tag in _UNSEEN or is_hidden and tag not in _VOID and tag not in _CLOSES and tag not in ("p", "body", "html"):
+        elif tag in _UNSEEN or (is_hidden and tag not in _END_TAG_OPTIONAL):
             self.unseen, self.unseen_depth = tag, 1
         elif tag in _BLOCKS:
             self.end_block()
             while (inner := self.nodes[self.open[-1]].tag) == "p" or inner in _CLOSES.get(tag, ()):
                 self._close_innermost()
             names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-            self.nodes.append(Node(tag, self.open[-1], names, titles=int(tag == "h1")))
+            self.nodes.append(Node(tag, self.open[-1], names))
             self.open.append(len(self.nodes) - 1)
             self.open_tags[tag] += 1
         elif tag in ("br", "hr"):
@@ -120,47 +110,4 @@ def parse_page(html: str | None) -> list[Node]:
         parent.link_chars += node.link_chars
         parent.blocks += node.blocks
         parent.controls += node.controls
-        parent.titles += node.titles
     return builder.nodes
-
-
-@lru_cache(maxsize=4096)
-def _hints(names: str) -> list[str]:
-    spaced = re.sub(r"(?<=[a-z])(?=[A-Z])|[_\d]", " ", names).lower()
-    return [kind for kind, words in _HINTS.items() if re.search(words, spaced)]
-
-
-def node_features(nodes: list[Node]) -> list[list[str]]:
-    """The names of the features that each node has. None of them depends on the page's language."""
-    own_prose, look_alikes = [0] * len(nodes), Counter((node.parent, node.tag, node.names) for node in nodes)
-    for node in nodes[1:]:
-        if node.blocks == 1 and (node.tag in (TEXT, "p") or nodes[node.parent].titles):
-            own_prose[node.parent] += (node.chars - node.link_chars) * (nodes[node.parent].tag != "p")
-    page_prose, most_prose = max(1, nodes[0].chars - nodes[0].link_chars), max(1, *own_prose)
-    has_article = any(node.tag in ("article", "main") for node in nodes)
-    title_at = max((index for index, node in enumerate(nodes) if node.tag == "h1"), default=None)
-    features, in_article, prose_before = [], [], 0
-    for index, node in enumerate(nodes):
-        kind = "text" if node.tag == TEXT else "box" if node.blocks > 1 else "line"
-        parent, prose = nodes[max(node.parent, 0)], node.chars - node.link_chars
-        share = min(4, 5 * prose // page_prose)
-        in_article.append(node.tag in ("article", "main") or index > 0 and in_article[node.parent])
-        place = "untitled" if title_at is None else "title" if node.titles else "after" if index > title_at else "before"
-        features.append(
-            [
-                f"tag {node.tag}",
-                f"{kind} share {share}",
-                f"{kind} length {int(math.log2(1 + node.chars / max(node.blocks, 1)))}",
-                f"{kind} links {math.ceil(4 * node.link_chars / max(node.chars, 1))}",
-                f"{kind} own prose {math.ceil(3 * own_prose[index] / most_prose)} {own_prose[index] == most_prose}",
-                f"{kind} among prose {own_prose[node.parent] == most_prose} {node.tag in ('div', 'section', 'td')}",
-                f"{kind} {place} {parent.titles > 0}",
-                f"{kind} in article {in_article[index]} of {has_article}",
-                f"{kind} from {min(3, 4 * prose_before // page_prose)} {share > 1}",
-                f"{kind} repeated {look_alikes[node.parent, node.tag, node.names] > 1} {bool(node.names)}",
-                f"{kind} controls {node.controls > 0} {share > 1}",
-                *[f"hint {hint} {node.titles > 0}" for hint in _hints(node.names)],
-            ]
-        )
-        prose_before += prose * (node.tag == TEXT)
-    return features

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.dom import Node, node_features, parse_page
+from tillhouse.llm.dom import Node, parse_page
+from tillhouse.llm.node_features import node_features
 from tillhouse.llm.tasks import Columns, bounds_of, map_batches, run_slices, text_batches
 from tillhouse.llm.training import descend
 from tillhouse.session import shuffle_partitions
@@ -34,26 +35,31 @@ class Forest:
         depths = []
         for parent in self.parent.tolist():
             depths.append(0 if parent < 0 else depths[parent] + 1)
-        by_depth = np.argsort(depths, kind="stable")
-        self.levels = [by_depth[level] for level in run_slices(np.take(depths, by_depth))[1:]]
+        # Messages are passed with the nodes in order of depth, where each level is one slice.
+        self._by_depth = np.argsort(depths, kind="stable")
+        self._place = np.argsort(self._by_depth)
+        self._above = self._place[self.parent[self._by_depth]]
+        self._levels = run_slices(np.take(depths, self._by_depth))[1:]
 
     def marginals(self, potentials: np.ndarray) -> np.ndarray:
         """The probability of each ``[node, parent's state, own state]``, from log potentials of that shape.
 
         A root is never content, and has zeros.
         """
-        from_below, given_parent = np.zeros((len(self.parent), 2)), np.zeros_like(potentials)
-        for level in reversed(self.levels):
-            scores = potentials[level] + from_below[level, None, :]
-            message = np.logaddexp(scores[:, :, 0], scores[:, :, 1])
-            given_parent[level] = np.exp(scores - message[:, :, None])
-            for state in (0, 1):
-                np.add.at(from_below[:, state], self.parent[level], message[:, state])
-        from_above, joint = np.tile([1.0, 0.0], (len(self.parent), 1)), np.zeros_like(potentials)
-        for level in self.levels:
-            joint[level] = together = from_above[self.parent[level], :, None] * given_parent[level]
-            from_above[level] = together[:, 0] + together[:, 1]
-        return joint
+        potentials = np.ascontiguousarray(potentials.take(self._by_depth, axis=0).transpose(1, 2, 0))
+        from_below, given_parent = np.zeros_like(potentials[0]), np.zeros_like(potentials)
+        for level in reversed(self._levels):
+            scores = potentials[:, :, level] + from_below[:, level]
+            odds = np.exp(scores - (best := scores.max(axis=1, keepdims=True)))
+            given_parent[:, :, level] = odds / (total := odds.sum(axis=1, keepdims=True))
+            for state, (message,) in enumerate(best + np.log(total)):
+                np.add.at(from_below[state], self._above[level], message)
+        from_above, joint = np.zeros_like(from_below), np.zeros_like(potentials)
+        from_above[0] = 1
+        for level in self._levels:
+            joint[:, :, level] = from_above.take(self._above[level], axis=1)[:, None] * given_parent[:, :, level]
+            from_above[:, level] = joint[:, :, level].sum(axis=0)
+        return joint.take(self._place, axis=2).transpose(2, 0, 1)
 
 
 @dataclass(frozen=True)
@@ -64,19 +70,16 @@ class ContentModel:
     weights: np.ndarray
 
     def encode(self, features: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The node and the number of each known feature that the nodes have."""
-        numbers = np.array([self.features.get(name, -1) for names in features for name in names])
-        nodes = np.repeat(np.arange(len(features)), [len(names) for names in features])
-        return nodes[numbers >= 0], numbers[numbers >= 0]
+        """Each node's row in a matrix of the distinct sets of features, which has a column per known feature."""
+        distinct = {}
+        rows = np.array([distinct.setdefault(tuple(names), len(distinct)) for names in features])
+        matrix = np.zeros((len(distinct), len(self.features)), np.float32)
+        for row, names in enumerate(distinct):
+            matrix[row, [self.features[name] for name in names if name in self.features]] = 1
+        return rows, matrix
 
-    def potentials(self, nodes: np.ndarray, numbers: np.ndarray, node_count: int) -> np.ndarray:
-        return _sum_tables(self.weights, numbers, nodes, node_count)
-
-
-def _sum_tables(tables: np.ndarray, sources: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
-    """Add up two-by-two tables: the one at ``sources[i]`` goes to ``targets[i]``."""
-    cells = [np.bincount(targets, cell[sources], count) for cell in tables.reshape(-1, 4).T.copy()]
-    return np.stack(cells, axis=1).reshape(count, 2, 2).astype(float)
+    def potentials(self, rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        return np.tensordot(matrix, self.weights, 1).astype(float).take(rows, axis=0)
 
 
 def _content_labels(nodes: list[Node], main_text: str) -> list[int]:
@@ -101,7 +104,7 @@ def _describe_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def train_content_model(
-    labelled: DataFrame, max_pages: int = 600, steps: int = 120, penalty: float = 0.5
+    labelled: DataFrame, max_pages: int = 1000, steps: int = 120, penalty: float = 1.0
 ) -> ContentModel:
     """Maximise the likelihood of at most ``max_pages`` rows of ``html`` and ``main_text``, drawn by a hash.
 
@@ -120,17 +123,19 @@ def train_content_model(
     sample = map_batches(drawn, _describe_labelled, columns).toArrow().sort_by("draw").to_pydict()
     features = [names for page in sample["features"] for names in page]
     known = sorted({name for names in features for name in names})
-    model = ContentModel({name: number for number, name in enumerate(known)}, np.zeros((len(known), 2, 2)))
+    model = ContentModel({name: number for number, name in enumerate(known)}, np.zeros((len(known), 2, 2), np.float32))
     if not known:
         return model
 
-    forest, labels, (nodes, numbers) = Forest(sample["parents"]), np.concatenate(sample["labels"]), model.encode(features)
+    forest, labels = Forest(sample["parents"]), np.concatenate(sample["labels"])
+    rows, matrix = model.encode(features)
     observed, children = np.zeros((len(labels), 2, 2)), np.flatnonzero(forest.parent >= 0)
     observed[children, labels[forest.parent[children]], labels[children]] = 1
 
     def gradients() -> list[np.ndarray]:
-        expected = forest.marginals(model.potentials(nodes, numbers, len(labels)))
-        return [_sum_tables(expected - observed, nodes, numbers, len(known)) + penalty * model.weights]
+        excess = (forest.marginals(model.potentials(rows, matrix)) - observed).reshape(-1, 4)
+        by_row = np.array([np.bincount(rows, state) for state in excess.T], np.float32)
+        return [(by_row @ matrix).T.reshape(-1, 2, 2) + penalty * model.weights]
 
     descend([model.weights], gradients, steps, rate=0.15)
     return model
@@ -144,7 +149,7 @@ def content_blocks(pages: DataFrame, model: ContentModel) -> DataFrame:
             trees = [parse_page(html) for html in batch["html"].to_pylist()]
             forest = Forest([[node.parent for node in nodes] for nodes in trees])
             features = [names for nodes in trees for names in node_features(nodes)]
-            joint = forest.marginals(model.potentials(*model.encode(features), len(features)))
+            joint = forest.marginals(model.potentials(*model.encode(features)))
             content = np.split(joint[:, :, 1].sum(axis=1).round(12), forest.bounds[1:-1])
             blocks = [
                 [(node.text, chance) for node, chance in zip(nodes, chances.tolist(), strict=True) if node.text]
