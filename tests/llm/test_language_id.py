@@ -1,5 +1,6 @@
 """The byte network: its gradients, and its accuracy on held-out texts of made-up languages."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -13,8 +14,8 @@ SYLLABLES = {"ka": "ka lo mi nu re sa", "ak": "ak ol im un er as", "gr": "κα 
 
 
 def labelled(spark, seed, counts):
-    random = Random(seed)
-    texts = [(prose(random, random.randint(8, 60), SYLLABLES[lang]), lang) for lang in counts for _ in range(counts[lang])]
+    random, languages = Random(seed), Counter(counts).elements()
+    texts = [(prose(random, random.randint(8, 60), SYLLABLES[lang]), lang) for lang in languages]
     return documents(spark, [(doc_id, *text) for doc_id, text in enumerate(texts)], "lang string")
 
 

@@ -38,7 +38,8 @@ def test_exactly_the_later_repeated_runs_go(spark, min_lines, min_words):
     def line():
         return prose(random, 6) if random.random() < 0.2 else random.choice(common) + random.choice(["", "", " \r"])
 
-    rows = [(doc_id, "\n".join(line() for _ in range(random.randint(1, 25)))) for doc_id in random.sample(range(999), 150)]
+    ids = random.sample(range(999), 150)
+    rows = [(doc_id, "\n".join(line() for _ in range(random.randint(1, 25)))) for doc_id in ids]
     cleaned = delete_repeated_lines(documents(spark, rows), min_lines, min_words)
     assert rows_of(cleaned) == list(by_all_runs(rows, min_lines, min_words))
 

@@ -68,7 +68,8 @@ def test_markup_becomes_blocks_of_plain_text(html, blocks):
 def test_held_out_pages_give_their_article(spark, model):
     pages = [labelled_page(Random(seed)) for seed in range(1000, 1060)]
     rows = spark.createDataFrame([(number, "url", html) for number, (html, _) in enumerate(pages)], COLUMNS)
-    assert [row.text for row in extract_main_text(rows, model).collect()] == [text.replace("\n", " ") for _, text in pages]
+    expected = [text.replace("\n", " ") for _, text in pages]
+    assert [row.text for row in extract_main_text(rows, model).collect()] == expected
 
 
 def test_odd_pages_have_a_defined_text(spark, model):

@@ -59,7 +59,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     ],
 )
 def test_the_filtering_stages_take_odd_rows(spark, name, kept):
-    docs = with_clashing_columns(corpus(spark, [(*row, "xx" if row[0] == 5 else None, None) for row in odd_documents()]))
+    rows = [(doc_id, text, "xx" if doc_id == 5 else None, None) for doc_id, text in odd_documents()]
+    docs = with_clashing_columns(corpus(spark, rows))
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
     assert result.dtypes == docs.dtypes
     assert rows_of(result.select("doc_id", "removed_lines", "score")) == [(doc_id, "extra", "extra") for doc_id in kept]
@@ -67,6 +68,7 @@ def test_the_filtering_stages_take_odd_rows(spark, name, kept):
 
 @pytest.mark.parametrize("rows", [[], odd_documents()], ids=["empty", "odd"])
 def test_the_pipeline_runs_on_a_folder(spark, tmp_path, rows):
-    with_clashing_columns(corpus(spark, [(*row, "xx", None) for row in rows])).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = with_clashing_columns(corpus(spark, [(*row, "xx", None) for row in rows]))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {row.doc_id for row in packed} == {doc_id for doc_id, text in rows if (text or "").strip()}

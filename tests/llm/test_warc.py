@@ -35,8 +35,9 @@ def zipped(members: dict[str, bytes], comment: bytes = b"", deflated: tuple[str,
 def foreign_members() -> tuple[bytes, bytes]:
     """An uncompressed WARC file of three resources, and its index in another writer's style."""
     warc, index = b"", b'!meta 0 {"format": "cdxj"}\n'
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nNote: a\r\n b\r\nCONTENT-LENGTH: 6\r\n\r\n"
     for number in range(3):
-        record = b"WARC/1.0\r\nwarc-type: resource\r\nNote: a\r\n b\r\nCONTENT-LENGTH: 6\r\n\r\nbody %d\r\n\r\n" % number
+        record = head + b"body %d\r\n\r\n" % number
         entry = {"url": f"u{number}", "filename": "a.warc", "offset": str(len(warc)), "length": str(len(record))}
         warc, index = warc + record, index + f"key 2024 {json.dumps(entry)}\n".encode()
     return warc, index

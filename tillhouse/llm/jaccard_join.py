@@ -28,6 +28,7 @@ from tillhouse.sources.scratch import materialize
 _SHINGLES_PER_MEMBER = 2048
 
 _MEMBER = ["region", "side", "node", "copies", "load"]
+_PART = "parent long, parent_pairs double, node long, copies long, load double, part long, side int, certain boolean"
 
 
 def _region_sizes(members: DataFrame, block_size: int, *carried: str) -> DataFrame:
@@ -60,8 +61,7 @@ def _split(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
             drawn.withColumn("is_drawn", F.lit(True)).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))),
         ]
     )
-    columns = "parent long, parent_pairs double, node long, copies long, load double, part long, side int, certain boolean"
-    parts = map_groups(dealt.join(sets, "node"), ["region", "block"], split_blocks, columns, order=["node"])
+    parts = map_groups(dealt.join(sets, "node"), ["region", "block"], split_blocks, _PART, order=["node"])
     return parts.withColumn("region", F.xxhash64("parent", "part"))
 
 
@@ -151,5 +151,5 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     """
     firsts = _grouped(docs, threshold, width, block_size).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    distinct = boxed(docs, key=key).dropDuplicates(["key"])
-    return distinct.join(firsts.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_semi").select("row.*")
+    kept = firsts.select(F.struct("doc_id", "text_hash").alias("key"))
+    return boxed(docs, key=key).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import map_column, text_slices
@@ -118,11 +118,11 @@ def _document_probabilities(model: LanguageModel, texts: list[bytes]) -> np.ndar
     return sums / sums.sum(axis=1, keepdims=True)
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _training_sample(docs: DataFrame, max_documents: int, seed: int) -> list:
+def _training_sample(docs: DataFrame, max_documents: int, seed: int) -> list[Row]:
     """At most ``max_documents`` rows of ``lang`` and an ``excerpt``, with an equal allowance for each language."""
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & _has_letter())
     counts = materialize(labelled.groupBy("lang").count())
