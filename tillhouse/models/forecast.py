@@ -1,100 +1,114 @@
 """Daily revenue forecasts per region: its recent level, times a weekday and a time-of-year factor.
 
-The two factors are pooled over the chain, since a small region's own pattern is mostly noise. After
-the first aggregate all work is on one row per region and day of a fixed span.
+The two factors are learned from all history and pooled over the chain, since a small region's own
+pattern is mostly noise. All three are medians, so a freak day sets no pattern. Weeks and years weigh
+by their orders, so neither do the few sales that a wrong clock dates years back. After the first
+aggregate all work is on one row per region and day.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import PEAK_QUARTER
 from tillhouse.functions.dates import Period
-from tillhouse.functions.money import or_zero
-from tillhouse.operators.groups import stack
-from tillhouse.reports.revenue import revenue_by_region
+from tillhouse.functions.money import or_zero, total_or_zero
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
 
-# Whole weeks, so that a span holds every weekday equally often.
-_LEVEL_DAYS = 13 * 7
-_YEAR_DAYS = 52 * 7
-
+_LEVEL_WEEKS = 13
 _SMOOTHING_DAYS = 5
 _BASELINE_DAYS = 30
 
-# No day counts for more than this many times its region's 95th percentile, so one freak day sets no pattern.
-_CEILING = 2
-
 
-def _history(daily: DataFrame, period: Period) -> DataFrame:
-    """The days before the period, with ``capped`` revenue and whether the region ``is_established``.
-
-    It is if it was already trading when its level of a year ago would have been measured.
-    """
-    region, revenue = Window.partitionBy("region"), F.col("revenue").cast("double")
-    ceiling = _CEILING * F.percentile(F.abs(revenue), 0.95).over(region)
-    is_established = F.min("sale_date").over(region) <= period.first - timedelta(_YEAR_DAYS + _LEVEL_DAYS)
-    return daily.where(F.col("sale_date") < period.first).withColumns(
-        {"capped": F.least(revenue, ceiling), "is_established": is_established}
+def _region_days(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    return (
+        sales.groupBy("store_id", "sale_date")
+        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"))
+        .join(stores.select("store_id", "region").dropna(), "store_id")
+        .groupBy("region", "sale_date")
+        .agg(F.sum("orders").alias("orders"), total_or_zero("revenue").alias("revenue"))
     )
 
 
-def _chain_days(history: DataFrame, period: Period) -> DataFrame:
-    """Every day of the period and the two years before, with what ``all`` and the ``established`` regions took."""
-    span = period.reaching_back(2 * _YEAR_DAYS)
-    every_day = history.sparkSession.range(1, numPartitions=1).select(span.each_day().alias("sale_date"))
-    return (
-        stack([history.where(span.holds()), every_day])
-        .groupBy("sale_date")
-        .agg(
-            F.sum("capped").alias("all"),
-            F.sum(F.when(F.col("is_established"), F.col("capped"))).alias("established"),
-        )
-    )
+def _taken(on_days: Column) -> Column:
+    return total_or_zero(F.when(on_days, F.col("revenue"))).cast("double")
 
 
-def _with_weekday_factor(days: DataFrame, period: Period) -> DataFrame:
-    """Add ``weekday``: that weekday's mean revenue against the mean of all days since trade began."""
-    has_begun = F.count("all").over(Window.orderBy("sale_date")) > 0
-    taken = F.when(has_begun & (F.col("sale_date") < period.first), F.coalesce("all", F.lit(0.0)))
-    on_weekday = F.avg("taken").over(Window.partitionBy(F.weekday("sale_date")))
-    factor = F.try_divide(on_weekday, F.avg("taken").over(Window.partitionBy()))
-    return days.withColumn("taken", taken).withColumn("weekday", F.coalesce(factor, F.lit(1.0)))
+def _weekday_factors(history: DataFrame) -> list[float]:
+    """From Monday on: the median share of its week that a weekday takes, scaled to a mean of 1."""
+    weeks = history.groupBy(F.ceil(F.col("days_ago") / 7)).agg(
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").alias("revenue"),
+        F.array(*[_taken(F.weekday("sale_date") == weekday) for weekday in range(7)]).alias("taken"),
+    )
+    medians = [F.percentile(F.col("taken")[weekday] / F.col("revenue"), 0.5, F.col("orders")) for weekday in range(7)]
+    shares = [max(share or 0.0, 0.0) for share in weeks.where(F.col("revenue") > 0).agg(*medians).first()]
+    return [7 * share / sum(shares) if any(shares) else 1.0 for share in shares]
 
 
-def _with_season_factor(days: DataFrame, period: Period) -> DataFrame:
-    """Add ``season``: the days around this one a year ago against the level of a year ago, or else 1.
+def _earlier_years(history: DataFrame, period: Period) -> DataFrame:
+    """For each ``day`` around the period and each year back: that date's ``orders`` and what was ``taken``.
 
-    It is 0 on a holiday: a date on which, a year earlier, trade stopped in an otherwise open week.
+    A year counts the regions that were already trading when its level would have been measured.
     """
-    by_date = Window.orderBy("sale_date")
-    adjusted = F.try_divide("established", "weekday")
-    around_a_year_ago = by_date.rowsBetween(-_YEAR_DAYS - _SMOOTHING_DAYS, -_YEAR_DAYS + _SMOOTHING_DAYS)
-    level_days = Period.before(period.first - timedelta(_YEAR_DAYS), _LEVEL_DAYS)
-    level_a_year_ago = F.avg(F.when(level_days.holds(), adjusted)).over(Window.partitionBy())
-    factor = F.coalesce(F.try_divide(F.avg(adjusted).over(around_a_year_ago), level_a_year_ago), F.lit(1.0))
-
-    week_is_open = F.count("established").over(by_date.rowsBetween(-3, 3)) >= 5
-    is_holiday = F.col("established").isNull() & (F.col("weekday") > 0) & week_is_open
-    same_date = Window.partitionBy(F.month("sale_date"), F.dayofmonth("sale_date")).orderBy("sale_date")
-    return days.withColumns({"season": factor, "is_holiday": is_holiday}).withColumn(
-        "season", F.when(F.lag("is_holiday").over(same_date), 0.0).otherwise(F.col("season"))
+    span = Period.starting(period.first, period.length + _SMOOTHING_DAYS).reaching_back(7 * _LEVEL_WEEKS)
+    months_back = -12 * F.col("years_ago")
+    dates = (
+        history.agg(F.ceil(F.max("days_ago") / 365).cast("int").alias("years"))
+        .select(F.explode(F.sequence(F.lit(1), "years")).alias("years_ago"))
+        .withColumn("day", span.each_day())
+        .withColumn("sale_date", F.add_months("day", months_back))
+        .where(F.col("sale_date") < period.first)
+    )
+    opened = history.withColumn("opened", F.min("sale_date").over(Window.partitionBy("region")))
+    is_established = F.col("opened") <= F.add_months(F.lit(span.first), months_back)
+    return (
+        dates.join(opened, "sale_date", "left")
+        .groupBy("years_ago", "day", "sale_date")
+        .agg(F.sum(F.when(is_established, F.col("orders"))).alias("orders"), _taken(is_established).alias("taken"))
     )
 
 
-def _levels(history: DataFrame, period: Period) -> DataFrame:
-    """Each region's mean daily revenue of late, and the plain 30-day mean that a forecast should beat."""
+def _season_factors(history: DataFrame, period: Period, weekday: Column) -> DataFrame:
+    """Per ``sale_date``, its ``season``: the median ratio of the days around it in earlier years to their level.
+
+    It is 0 on a holiday: a date on which trade mostly stopped in an otherwise open week.
+    """
+    year, sets_level = Window.partitionBy("years_ago"), F.col("day") < period.first
+    adjusted = F.try_divide("taken", weekday)
+    week_is_open = F.count("orders").over(year.orderBy("day").rowsBetween(-3, 3)) >= 5
+    ratios = _earlier_years(history, period).select(
+        "day",
+        F.try_divide(adjusted, F.median(F.when(sets_level, adjusted)).over(year)).alias("ratio"),
+        F.sum(F.when(sets_level, F.col("orders"))).over(year).alias("weight"),
+        (F.col("orders").isNull() & week_is_open).alias("was_shut"),
+    )
+    vote = F.when(F.col("day") == F.col("sale_date"), F.when(F.col("was_shut"), 1).otherwise(-1) * F.col("weight"))
+    around = F.sequence(F.col("day") - _SMOOTHING_DAYS, F.col("day") + _SMOOTHING_DAYS)
+    return (
+        ratios.dropna()
+        .withColumn("sale_date", F.explode(around))
+        .groupBy("sale_date")
+        .agg(F.when(F.sum(vote) > 0, 0.0).otherwise(F.percentile("ratio", 0.5, F.col("weight"))).alias("season"))
+    )
 
-    def in_last(days: int, amount: str) -> Column:
-        recent = F.sum(F.when(Period.before(period.first, days).holds(), F.col(amount)))
-        return F.coalesce(recent.cast("double"), F.lit(0.0))
 
-    days_open = F.least(F.datediff(F.lit(period.first), F.min("sale_date")), F.lit(_LEVEL_DAYS))
-    return history.groupBy("region").agg(
-        (in_last(_LEVEL_DAYS, "capped") / days_open).alias("level"),
-        (in_last(_BASELINE_DAYS, "revenue") / _BASELINE_DAYS).alias("baseline_revenue"),
+def _levels(history: DataFrame) -> DataFrame:
+    """Each region's daily revenue in its median recent week, and the plain 30-day mean that a forecast should beat."""
+    days_ago = F.col("days_ago")
+    weeks = [_taken(days_ago.between(7 * week + 1, 7 * week + 7)) for week in range(_LEVEL_WEEKS)]
+    days_open = F.least(F.col("age") - 7 * F.col("week"), F.lit(7))
+    return (
+        history.groupBy("region")
+        .agg(
+            F.max(days_ago).alias("age"),
+            F.array(*weeks).alias("weeks"),
+            (_taken(days_ago <= _BASELINE_DAYS) / _BASELINE_DAYS).alias("baseline_revenue"),
+        )
+        .select("*", F.posexplode("weeks").alias("week", "taken"))
+        .where(days_open > 0)
+        .groupBy("region", "baseline_revenue")
+        .agg(F.median(F.col("taken") / days_open).alias("level"))
     )
 
 
@@ -102,17 +116,16 @@ def revenue_forecast(sales: DataFrame, stores: DataFrame, period: Period) -> Dat
     """Forecast every named region with earlier sales for each day of ``period``, from those sales only.
 
     Beside the forecast stand the mean of the 30 days before the period, and the revenue actually
-    recorded for the day, 0 if none.
+    recorded for the day. A day without any amount counts as 0, and a date without an earlier year as ordinary.
     """
-    in_regions = stores.where(F.col("region").isNotNull())
-    daily = materialize(revenue_by_region(sales.where(F.col("sale_date") <= period.last), in_regions, "sale_date"))
-    history = _history(daily, period)
-    factors = _with_season_factor(_with_weekday_factor(_chain_days(history, period), period), period)
-    forecast = F.col("level") * F.col("weekday") * F.col("season")
+    daily = materialize(_region_days(sales.where(F.col("sale_date") <= period.last), stores))
+    history = daily.withColumn("days_ago", F.datediff(F.lit(period.first), "sale_date")).where(F.col("days_ago") > 0)
+    weekday = F.lit(_weekday_factors(history))[F.weekday("sale_date")]
+    forecast = F.greatest("level", F.lit(0.0)) * weekday * F.coalesce("season", F.lit(1.0))
     return (
-        _levels(history, period)
+        _levels(history)
         .withColumn("sale_date", period.each_day())
-        .join(factors, "sale_date")
+        .join(_season_factors(history, period, weekday), "sale_date", "left")
         .join(daily, ["region", "sale_date"], "left")
         .select(
             "region",
