@@ -1,7 +1,9 @@
 """Whether each customer will buy in a coming period, and how much they will spend.
 
 Both models rehearse on the past: they describe customers as they were one period before the cut-off
-and learn what these did next. No sale from the cut-off on is ever read for a prediction.
+and learn what these did next. The rehearsal never takes more than the later half of all visits. If
+that makes it shorter than the period, its clock runs faster by as much, so a short history teaches
+the same models to the same horizon. No sale from the cut-off on is ever read for a prediction.
 """
 
 from datetime import timedelta
@@ -28,7 +30,7 @@ _PENALTY = 1e-4
 
 def _profiles(visits: DataFrame) -> DataFrame:
     """Each customer's habits before each ``cutoff``, and ``later_spend``, null if they did not come back."""
-    days_ago = F.datediff("cutoff", "sale_date")
+    days_ago = F.ceil(F.datediff("cutoff", "sale_date") * F.col("clock_speed")).cast("int")
     is_past, in_last_year = days_ago > 0, days_ago.between(1, _YEAR_DAYS)
     profiles = visits.groupBy("customer_id", "cutoff").agg(
         F.min(F.when(is_past, days_ago)).alias("recency_days"),
@@ -44,16 +46,24 @@ def _profiles(visits: DataFrame) -> DataFrame:
     return profiles.where(F.col("visits") > 0)
 
 
+def _rehearsal_days(visits: DataFrame, period: Period) -> int:
+    """The period's length, or the age of the median visit if that is less."""
+    median_age = visits.agg(F.median(F.datediff(F.lit(period.first), "sale_date"))).first()[0]
+    return min(period.length, int(median_age or 1))
+
+
 def _rehearsal_and_present(sales: DataFrame, period: Period) -> list[DataFrame]:
-    """Customer profiles as of one period before ``period``, and as of its first day."""
-    cutoffs = [period.first - timedelta(period.length), period.first]
-    visits = (
+    """Customer profiles as of the rehearsal's first day, and as of the period's."""
+    visits = materialize(
         sales.where(F.col("customer_id").isNotNull() & (F.col("sale_date") < period.first))
         .groupBy("customer_id", "sale_date")
         .agg(F.count("*").alias("orders"), total_or_zero("total_amount").alias("spend"))
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
     )
-    profiles = materialize(_profiles(visits))
+    days = _rehearsal_days(visits, period)
+    cutoffs = [period.first - timedelta(days), period.first]
+    clock_speed = F.when(F.col("cutoff") < period.first, period.length / days).otherwise(1.0)
+    twice = visits.withColumn("cutoff", F.explode(F.lit(cutoffs))).withColumn("clock_speed", clock_speed)
+    profiles = materialize(_profiles(twice))
     return [profiles.where(F.col("cutoff") == cutoff) for cutoff in cutoffs]
 
 
@@ -64,7 +74,10 @@ def _linear(model, features: list[Column]) -> Column:
 
 
 def _learn_churn(rehearsal: DataFrame) -> Column:
-    """The probability of not coming back, by logistic regression on recency and regularity."""
+    """The probability of not coming back, by logistic regression on recency and regularity.
+
+    If all customers of the rehearsal did the same, nothing tells them apart, and all get its smoothed rate.
+    """
     churned = F.col("later_spend").isNull()
     customers, lost = rehearsal.agg(F.count("*"), F.count_if(churned)).first()
     if lost in (0, customers):
@@ -85,7 +98,8 @@ def _learn_spend_if_active(rehearsal: DataFrame) -> Column:
     """What a customer spends if they do come back, linear in their recent daily spend and orders.
 
     Being linear, it carries over to accounts far larger than the rest. Such accounts also vary
-    more, so they are weighted down lest they decide the fit alone.
+    more, so they are weighted down lest they decide the fit alone. If nobody came back in the
+    rehearsal, customers keep their own rate of spending.
     """
     returned = rehearsal.where(F.col("later_spend").isNotNull())
     observed_days = F.least("tenure_days", F.lit(_YEAR_DAYS)) + _QUARTER_DAYS
