@@ -4,21 +4,24 @@ from dataclasses import dataclass
 from datetime import timedelta
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import TRADING_PERIOD
 from tillhouse.functions.dates import Period
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.layout import sales_in
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
 
 _YEAR_DAYS = 365
 
-# The coming weeks are read from the same weekdays a year ago, and growth from the last quarter.
-_A_YEAR_OF_WEEKS = timedelta(weeks=52)
+# The coming weeks are read from the same weekdays a year ago.
+_YEAR_OF_WEEKS = 52 * 7
 _OUTLOOK_DAYS = 28
-_GROWTH_DAYS = 91
+
+# In the recent rate of sale, a day weighs half as much as one this many days later.
+_HALF_LIFE_DAYS = 21
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,8 @@ class StockPolicy:
     ``service_level`` is the chance of not running out while an order is on its way. ``order_cost``
     is the handling cost of one order line, and ``holding_rate`` the yearly cost of stock as a share
     of its value. An order covers at most ``max_cover_days``, rounded up to whole units. A store that
-    has sold nothing for ``closed_after_days`` is taken to be closed.
+    has sold nothing for ``closed_after_days`` is taken to be closed. A store's range is what it sold in
+    the last ``range_days``, and what it is expected to sell under ``min_yearly_units`` of is not restocked.
     """
 
     lead_days: int = 7
@@ -37,6 +41,8 @@ class StockPolicy:
     holding_rate: float = 0.25
     max_cover_days: int = 90
     closed_after_days: int = 56
+    range_days: int = _YEAR_DAYS
+    min_yearly_units: float = 1.0
 
 
 def _demand(sales: DataFrame, period: Period) -> DataFrame:
@@ -75,83 +81,105 @@ def smoothed_product_demand(sales: DataFrame, period: Period, smoothing: float =
     )
 
 
-def _chain_outlook(sales: DataFrame, period: Period) -> float | None:
-    """The chain's expected daily units in the weeks after ``period``; None without fifteen months of history."""
-    tomorrow = period.last + timedelta(1)
-    last_quarter = Period.before(tomorrow, _GROWTH_DAYS)
-    quarter_then = Period.before(tomorrow - _A_YEAR_OF_WEEKS, _GROWTH_DAYS)
-    weeks_then = Period.starting(tomorrow - _A_YEAR_OF_WEEKS, _OUTLOOK_DAYS)
-    spans = [Period.starting(quarter_then.first, 7), last_quarter, quarter_then, weeks_then]
-    units = _demand(sales, period).agg(*[F.sum(F.when(span.holds(), F.col("quantity"))) for span in spans]).first()
-    if not all(units):
-        return None
-    _, now, then, ahead = units
-    return ahead / _OUTLOOK_DAYS * now / then
+def _weight_beyond(days: Column) -> Column:
+    """The share of all weight that lies on days at least this old."""
+    return F.pow(0.5, F.greatest(days, F.lit(0)) / _HALF_LIFE_DAYS)
+
 
+def _recent_rate(days_ago: int = 0) -> Column:
+    """The exponentially weighted units a day, as of some days ago. Days without a sale lower it."""
+    age = F.col("age") - days_ago
+    return F.sum(F.col("quantity") * (_weight_beyond(age) - _weight_beyond(age + 1)))
 
-def forecast_product_demand(sales: DataFrame, period: Period) -> DataFrame:
-    """Each product's expected ``daily_demand`` in the four weeks after ``period``.
 
-    Smoothing knows no seasons and would carry December's demand into January. Where the history
-    allows, the products' demands are therefore scaled to add up to the chain's seasonal outlook.
+def _store_histories(demand: DataFrame, policy: StockPolicy) -> DataFrame:
+    """Per store: the ``days_known`` since its first sale, the ``days_closed`` since its last, and three rates."""
+    silence, weeks_then = F.min("age"), F.col("age").between(_YEAR_OF_WEEKS - _OUTLOOK_DAYS, _YEAR_OF_WEEKS - 1)
+    return demand.groupBy("store_id").agg(
+        (F.max("age") + 1).alias("days_known"),
+        F.when(silence >= policy.closed_after_days, silence).otherwise(0).alias("days_closed"),
+        _recent_rate().alias("now"),
+        _recent_rate(_YEAR_OF_WEEKS).alias("a_year_ago"),
+        (F.sum(F.when(weeks_then, F.col("quantity")).otherwise(0)) / _OUTLOOK_DAYS).alias("weeks_after"),
+    )
+
+
+def _season_factor(histories: DataFrame) -> float:
+    """How the open stores' next weeks compared with their recent rate a year ago.
+
+    As far as a store's history does not reach back over that rate, the store votes for no change.
     """
-    smoothed = materialize(smoothed_product_demand(sales, period).select("product_id", "daily_demand"))
-    outlook = _chain_outlook(sales, period)
-    if outlook is None:
-        return smoothed
-    scale = outlook / smoothed.agg(F.sum("daily_demand")).first()[0]
-    return smoothed.withColumn("daily_demand", F.col("daily_demand") * scale)
+    unknown = _weight_beyond(F.col("days_known") - _YEAR_OF_WEEKS)
+    unchanged = unknown * F.col("now")
+    after, before = F.sum((1 - unknown) * F.col("weeks_after") + unchanged), F.sum(F.col("a_year_ago") + unchanged)
+    factor = F.coalesce(F.try_divide(after, before), F.lit(1.0))
+    return histories.where(F.col("days_closed") == 0).agg(factor).first()[0]
 
 
-def _store_shares(sales: DataFrame, period: Period) -> DataFrame:
-    """Each store's ``share`` of a product's units, and the ``lumpiness`` of its sales there.
+def forecast_store_demand(sales: DataFrame, period: Period, policy: StockPolicy = StockPolicy()) -> DataFrame:
+    """The ``daily_demand`` in the four weeks after ``period``, for each open store and product of its range.
 
-    If purchases arrive at random, the variance of demand is its mean times that lumpiness.
+    A single store sells most products too rarely to forecast. Its units per day open are therefore
+    multiplied by two factors from the whole chain: the product's ``trend_factor``, its recent rate
+    against those long-run rates, and the ``season_factor``. If purchases arrive at random, the
+    variance of demand is its mean times the ``lumpiness``.
     """
-    quantity = F.col("quantity").cast("double")
-    return (
-        _demand(sales, period)
+    demand = _demand(sales, period).withColumn("age", F.datediff(F.lit(period.last), "sale_date"))
+    histories, quantity = materialize(_store_histories(demand, policy)), F.col("quantity").cast("double")
+    sold = (
+        sales_in(demand, Period.before(period.last + timedelta(1), policy.range_days))
         .groupBy("store_id", "product_id")
-        .agg(F.sum(quantity).alias("units"), (F.sum(quantity * quantity) / F.sum(quantity)).alias("lumpiness"))
-        .withColumn("share", F.col("units") / F.sum("units").over(Window.partitionBy("product_id")))
+        .agg(
+            F.sum(quantity).alias("units"),
+            _recent_rate().alias("recent"),
+            (F.sum(quantity * quantity) / F.sum(quantity)).alias("lumpiness"),
+        )
+    )
+    known, closed = F.least("days_known", F.lit(policy.range_days)), F.col("days_closed")
+    rate, product = F.col("units") / (known - closed), Window.partitionBy("product_id")
+    steady = F.sum(rate * (_weight_beyond(closed) - _weight_beyond(known))).over(product)
+    return (
+        lookup(sold, histories, "store_id", "inner")
+        .withColumn("trend_factor", F.coalesce(F.try_divide(F.sum("recent").over(product), steady), F.lit(0.0)))
+        .withColumn("season_factor", F.lit(_season_factor(histories)))
+        .where(closed == 0)
+        .withColumn("daily_demand", rate * F.col("trend_factor") * F.col("season_factor"))
+        .select("store_id", "product_id", "daily_demand", "trend_factor", "season_factor", "lumpiness")
     )
 
 
 def inventory_reorder_plan(
     sales: DataFrame, products: DataFrame, stores: DataFrame, period: Period, policy: StockPolicy = StockPolicy()
 ) -> DataFrame:
-    """When and how much to order, for every known product that an open store sold in the last year.
+    """When and how much to order, for every known store and product of :func:`forecast_store_demand`.
 
-    A single store sells most products too rarely to forecast, so the product's demand after
-    ``period`` is shared out by the stores' units of that year. ``reorder_point`` covers the demand
-    during the lead time plus ``safety_stock``. ``order_quantity`` is the economic order quantity
-    within the policy's longest cover, which also applies where the cost is unknown or zero.
+    ``reorder_point`` covers the demand during the lead time plus ``safety_stock``. ``order_quantity``
+    is the economic order quantity, unless that is ``limited_by_cover``, as it also is where the cost is
+    unknown or zero. All three are 0 for a product that has all but stopped selling.
     """
-    tomorrow = period.last + timedelta(1)
-    trading = sales_in(sales, Period.before(tomorrow, policy.closed_after_days)).select("store_id").distinct()
-    open_stores = stores.select("store_id", "region").join(trading, "store_id", "left_semi")
-
-    demand = F.col("daily_demand")
-    lead_demand = demand * policy.lead_days
+    is_restocked = F.col("daily_demand") * _YEAR_DAYS >= policy.min_yearly_units
+    demand = F.when(is_restocked, F.col("daily_demand")).otherwise(0.0)
+    lead_demand, longest_cover = demand * policy.lead_days, demand * policy.max_cover_days
     safety_stock = NormalDist().inv_cdf(policy.service_level) * F.sqrt(lead_demand * F.col("lumpiness"))
     holding_cost = F.when(F.col("unit_cost") > 0, F.col("unit_cost") * policy.holding_rate)
     economic_quantity = F.sqrt(2 * policy.order_cost * _YEAR_DAYS * demand / holding_cost)
-    order_quantity = F.ceil(F.least(economic_quantity, demand * policy.max_cover_days))
+    order_quantity = F.ceil(F.least(economic_quantity, longest_cover))
     return (
-        _store_shares(sales, Period.before(tomorrow, _YEAR_DAYS))
-        .join(forecast_product_demand(sales, period), "product_id")
+        forecast_store_demand(sales, period, policy)
         .join(products.select("product_id", "unit_cost"), "product_id")
-        .join(open_stores, "store_id")
-        .withColumn("daily_demand", demand * F.col("share"))
+        .join(stores.select("store_id", "region"), "store_id")
         .select(
             "store_id",
             "product_id",
             "region",
             "daily_demand",
+            "trend_factor",
+            "season_factor",
             safety_stock.alias("safety_stock"),
             F.ceil(lead_demand + safety_stock).alias("reorder_point"),
             order_quantity.alias("order_quantity"),
-            (order_quantity / demand).alias("days_of_cover"),
+            F.coalesce(economic_quantity > longest_cover, is_restocked).alias("limited_by_cover"),
+            F.try_divide(order_quantity, demand).alias("days_of_cover"),
             (order_quantity * F.col("unit_cost")).try_cast("decimal(22,2)").alias("order_value"),
         )
     )
