@@ -66,6 +66,19 @@ def test_value_prediction_beats_past_spend_and_adds_up(source):
     assert rows.predicted_spend.sum() == pytest.approx(rows.actual_spend.sum(), rel=0.2)
 
 
+def test_customer_models_learn_from_a_single_quarter(spark, large_dir):
+    sales = SourceTables(spark, large_dir).sales.where(F.col("sale_date") >= date(2024, 4, 1))
+    churn = customer_outlook.churn_prediction(sales, THIRD_QUARTER).toPandas()
+    areas = [area_under_curve(score, churn.churned) for score in (churn.churn_probability, churn.recency_days)]
+    assert areas[0] > areas[1]
+    assert ((churn.churn_probability - churn.churned) ** 2).mean() < churn.churned.var(ddof=0)
+
+    value = customer_outlook.customer_value_prediction(sales, THIRD_QUARTER).toPandas().astype(float)
+    correlations = value.rank().corr().actual_spend
+    assert correlations.predicted_spend > correlations.past_spend
+    assert value.predicted_spend.sum() == pytest.approx(value.actual_spend.sum(), rel=0.4)
+
+
 def test_customer_predictions_ignore_later_sales(source):
     with_future, without = (
         customer_outlook.predict_spend(sales, THIRD_QUARTER).orderBy("customer_id").toPandas().predicted_spend
@@ -120,20 +133,47 @@ def test_the_forecast_beats_a_flat_baseline_without_seeing_the_future(source):
     assert list(rows.forecast_revenue) == pytest.approx(list(blind.forecast_revenue))
 
 
-@pytest.mark.parametrize("freak_days", [[], [sale(2, on="2024-03-01", price=50_000)]])
+@pytest.mark.parametrize("freak_days", [[], ["2024-03-01"], ["2023-08-15", "2023-12-05", "2024-09-10"]])
 def test_the_forecast_recovers_weekends_a_season_and_a_holiday(source_of, shop, freak_days):
     def takings(day: date) -> int:
         return 0 if (day.month, day.day) == (12, 25) else 100 * (1 + (day.weekday() == 5)) * (1 + (day.month >= 11))
 
     days = [date(2023, 1, 1) + timedelta(offset) for offset in range(639)]
     usual = [sale(1, on=str(day), price=takings(day)) for day in days if takings(day)]
-    sales = source_of(sales_transactions=usual + freak_days).sales
+    sales = source_of(sales_transactions=usual + [sale(2, on=on, price=50_000) for on in freak_days]).sales
     rows = forecast.revenue_forecast(sales, shop.stores, PEAK_QUARTER).collect()
     predicted = {row.sale_date: row.forecast_revenue for row in rows}
     for day in (date(2024, 10, 9), date(2024, 10, 12), date(2024, 12, 4), date(2024, 12, 7), date(2024, 12, 25)):
         assert predicted[day] == pytest.approx(takings(day), rel=0.05)
 
 
+def every_day(first: str, last: str) -> list[date]:
+    start = date.fromisoformat(first)
+    return [start + timedelta(offset) for offset in range((date.fromisoformat(last) - start).days + 1)]
+
+
+def forecast_by_day(sales, stores) -> dict[str, float]:
+    rows = forecast.revenue_forecast(sales, stores, PEAK_QUARTER).collect()
+    return {str(row.sale_date): round(row.forecast_revenue, 6) for row in rows}
+
+
+def test_a_day_without_amounts_is_learned_as_zero(source_of, shop):
+    rows = [sale(1, on=str(day), price=100) for day in every_day("2023-01-01", "2024-09-30")]
+    amount = F.when(F.weekday("sale_date") != 6, F.col("total_amount"))
+    sales = source_of(sales_transactions=rows).sales.withColumn("total_amount", amount)
+    predicted = forecast_by_day(sales, shop.stores)
+    assert (predicted["2024-10-05"], predicted["2024-10-06"]) == (100, 0)
+
+
+def test_a_short_high_peak_is_learned_in_full_from_all_years(source_of, shop):
+    def takings(day: date) -> int:
+        return 1000 if day.year < 2023 and day.month == 12 and day.day <= 14 else 100
+
+    rows = [sale(1, on=str(day), price=takings(day)) for day in every_day("2020-01-01", "2024-09-30")]
+    predicted = forecast_by_day(source_of(sales_transactions=rows).sales, shop.stores)
+    assert (predicted["2024-11-07"], predicted["2024-12-07"]) == (100, 1000)
+
+
 def purchases(folder: str):
     """Each customer's products before mid-year, the later purchases, and each product's range."""
     history, later, ranges = defaultdict(set), set(), {}
@@ -183,25 +223,40 @@ def test_searching_the_shelves_equals_scoring_every_product(request, spark, monk
         assert [scores[product] for product in listed[customer]] == sorted(scores.values(), reverse=True)[:10]
 
 
-def test_uplift_finds_planted_effects_despite_the_season(source_of, shop):
-    draw = random.Random(2)
-
-    def sales_of(on, usual, promotion=None, extra=0, discount=0):
-        return [
-            sale(1, on=on, quantity=usual + draw.choice([-1, 0, 1]) + extra, promotion=promotion, discount=discount)
-            for _ in range(400)
-        ]
-
-    rows = sales_of("2023-03-01", 2) + sales_of("2023-03-02", 2, promotion=1, extra=1, discount=1)
-    rows += sales_of("2023-12-06", 6) + sales_of("2023-12-07", 6, promotion=2, discount=2)
-    rows += [*sales_of("2023-12-07", 6, promotion=3), sale(1, on="2020-01-01", promotion=4, discount=1)]
+def test_a_brand_is_not_taken_for_a_category_of_the_same_name(source_of):
+    ranges = {1: ("X", None), 2: (None, "X"), 3: ("Y", "Y")}
+    bought = [(1, 1), (2, 2), (3, 3), (4, 3)]
+    source = source_of(
+        product_master=[(product, "name", *product_range, None, None) for product, product_range in ranges.items()],
+        sales_transactions=[sale(1, customer, product) for customer, product in bought],
+    )
+    best = recommendations.recommend_products(source.sales, source.products, n=1).where("customer_id = 1")
+    assert best.first().product_id == 3
+
+
+def test_uplift_finds_more_and_larger_purchases_despite_the_season(source_of, shop):
+    def fortnight(month, promotion, purchases=1, quantity=1, discount=0):
+        """Two stores sell alike and twice as much in the second week, in which the first runs the promotion."""
+        rows = []
+        for day in range(1, 8):
+            before, during = f"2023-{month:02}-{day:02}", f"2023-{month:02}-{day + 7:02}"
+            rows += [sale(1, store=1, on=before), sale(1, store=2, on=before), *[sale(1, store=2, on=during)] * 2] * 20
+            rows += [sale(1, on=during, quantity=quantity, promotion=promotion, discount=discount)] * 40 * purchases
+        return rows
+
+    rows = fortnight(1, 1, purchases=3, discount=1) + fortnight(3, 2, quantity=3, discount=1)
+    rows += [*fortnight(5, 3, discount=3), *fortnight(7, 4), sale(1, on="2020-01-01", promotion=5, discount=1)]
+    rows.append(sale(1, on="2021-06-01", promotion=1))
     result = pricing.promotion_uplift(source_of(sales_transactions=rows).sales, shop.products, shop.stores)
-    worked, wasted, idle, alone = result.orderBy("promotion_id").collect()
-    for row, effect in ((worked, 400 * (4 - 1)), (wasted, 400 * -2), (idle, 0)):
-        assert row.standard_error == pytest.approx(4 * math.sqrt(2 / 3 * 800), rel=0.1)
-        assert abs(row.incremental_profit - effect) < 3 * row.standard_error
-    assert [row.verdict for row in (worked, wasted, idle, alone)] == ["gain", "loss", "unclear", "unclear"]
-    assert (alone.compared_orders, alone.incremental_profit) == (0, -1)
+    assert rows_of(result.select("promotion_id", "orders", "compared_orders", "incremental_profit", "verdict")) == [
+        (1, 841, 840, 840 * 3 - 280 * 4, "gain"),
+        (2, 280, 280, 280 * 11 - 280 * 4, "gain"),
+        (3, 280, 280, 280 * -3, "loss"),
+        (4, 280, 280, 0, "unclear"),
+        (5, 1, 0, None, None),
+    ]
+    idle = result.where("promotion_id = 4").first()
+    assert idle.standard_error == pytest.approx(4 * math.sqrt(2 * (280 + 2**2 * 140)))
 
 
 def test_the_reorder_plan_follows_the_textbook_formulas(source_of, shop):
@@ -220,6 +275,32 @@ def test_the_reorder_plan_follows_the_textbook_formulas(source_of, shop):
         assert row.order_value == 6 * row.order_quantity
 
 
+def test_the_plan_drops_a_dead_product_and_knows_a_new_store(source_of, shop):
+    def daily(first, last, **place):
+        return [sale(1, on=str(day), quantity=10, **place) for day in every_day(first, last)]
+
+    rows = daily("2023-01-01", "2024-12-31") + daily("2023-01-01", "2024-01-31", product=2)
+    sales = source_of(sales_transactions=rows + daily("2024-12-01", "2024-12-31", store=2)).sales
+    period, policy = Period(date(2023, 1, 1), date(2024, 12, 31)), demand.StockPolicy(max_cover_days=10)
+    plan = demand.inventory_reorder_plan(sales, shop.products, shop.stores, period, policy)
+    live, dead, new = plan.orderBy("store_id", "product_id").collect()
+    assert (dead.reorder_point, dead.order_quantity, dead.limited_by_cover) == (0, 0, False)
+    for row in (live, new):
+        assert (row.daily_demand, row.season_factor) == pytest.approx((10, 1), rel=1e-3)
+        assert row.reorder_point > 70 and row.limited_by_cover
+
+
+def test_the_season_counts_as_far_as_history_reaches(source_of):
+    def factor(since):
+        days = every_day(since, "2024-12-30")
+        rows = [sale(1, on=str(day), quantity=1 + (date(2024, 1, 2) <= day < date(2024, 2, 1))) for day in days]
+        sales = source_of(sales_transactions=rows).sales
+        return demand.forecast_store_demand(sales, Period(days[0], days[-1])).first().season_factor
+
+    factors = [factor(since) for since in ("2024-01-10", "2023-12-12", "2023-01-01")]
+    assert factors == pytest.approx([1, 1.5, 2], rel=1e-3)
+
+
 def test_a_plan_made_before_the_peak_foresees_it_and_keeps_its_service_level(source):
     history = Period(date(2023, 1, 1), date(2024, 10, 31))
     plan = demand.inventory_reorder_plan(source.sales, source.products, source.stores, history).collect()

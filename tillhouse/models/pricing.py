@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from tillhouse.etl.measures import profit_enrich
 from tillhouse.functions.money import total
 from tillhouse.operators.lookup import lookup
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
 
 # Below this spread of log prices a category has, in effect, only one price.
 _MIN_PRICE_SPREAD = 1e-6
 
-# The fewest unpromoted sales that make a comparison group.
-MIN_CONTROLS = 5
+# A promotion that is used again after a longer pause than this has started a new run.
+_LONGEST_PAUSE_DAYS = 28
+
+_RUN = ["promotion_id", "run"]
 
 # A normal estimate lies within this many standard errors of the truth 95 times in 100.
 _CONFIDENCE = 1.96
@@ -45,74 +48,117 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _weekly_cells(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Sums over the purchases with a date and a profit, per promotion, week, category and region."""
+def _daily_cells(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sums over the known stores' purchases with a date and a profit, per store, category, day and promotion."""
     purchases = sales.where((F.col("quantity") > 0) & F.col("sale_date").isNotNull())
-    costed = profit_enrich(purchases, products, also=["category"]).where(F.col("profit").isNotNull())
-    units = F.col("quantity").cast("double")
-    unit_margin = F.col("profit").cast("double") / units
+    discount = F.coalesce("discount_amount", F.lit(0))
+    net_profit = F.col("profit") - discount
     return (
-        lookup(costed, stores.select("store_id", "region"), "store_id")
-        .groupBy("promotion_id", F.trunc("sale_date", "week").alias("week"), "category", "region")
+        profit_enrich(purchases, products, also=["category"])
+        .where(F.col("profit").isNotNull())
+        .groupBy("store_id", "category", "sale_date", "promotion_id")
         .agg(
             F.count("*").alias("orders"),
-            F.sum("quantity").alias("units"),
-            F.sum(units * units).alias("units_squared"),
-            F.sum(unit_margin).alias("margins"),
-            F.sum(unit_margin * unit_margin).alias("margins_squared"),
-            total("profit").alias("profit"),
-            total(F.coalesce("discount_amount", F.lit(0))).alias("discount"),
+            total(discount).alias("discount"),
+            total(net_profit).alias("net_profit"),
+            F.sum(net_profit.cast("double") ** 2).alias("squares"),
+        )
+        .join(stores, "store_id", "left_semi")
+    )
+
+
+def _runs(cells: DataFrame) -> DataFrame:
+    """Each unbroken run of each promotion, with its days and the sums of its own sales."""
+    sums = [F.sum("orders").alias("orders"), *[total(name).alias(name) for name in ("discount", "net_profit")]]
+    in_date_order = Window.partitionBy("promotion_id").orderBy("sale_date")
+    return (
+        cells.where(F.col("promotion_id").isNotNull())
+        .groupBy("promotion_id", "sale_date")
+        .agg(*sums)
+        .withColumn("pause", F.datediff("sale_date", F.lag("sale_date").over(in_date_order)))
+        .withColumn("run", F.count_if(F.col("pause") > _LONGEST_PAUSE_DAYS).over(in_date_order))
+        .groupBy(*_RUN)
+        .agg(F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"), *sums)
+    )
+
+
+def _before_and_during(runs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per run, store and category: the net profit ``during`` the run, and on the same weekdays just ``before``."""
+    whole_weeks = (7 * F.ceil((F.datediff("last_day", "first_day") + 1) / 7)).cast("int")
+    days = runs.withColumn("day", F.explode(F.sequence("first_day", "last_day"))).select(
+        *_RUN, F.posexplode(F.array(F.date_sub("day", whole_weeks), "day")).alias("span", "sale_date")
+    )
+    sums = [
+        F.sum(F.when(F.col("span") == span, F.col(measure)).otherwise(0)).cast("double").alias(name + suffix)
+        for span, name in enumerate(("before", "during"))
+        for measure, suffix in (("net_profit", ""), ("squares", "_squares"))
+    ]
+    used, orders = F.col("used_promotion"), F.col("orders")
+    return (
+        lookup(cells.withColumnRenamed("promotion_id", "used_promotion"), materialize(days), "sale_date", "inner")
+        .groupBy(*_RUN, "store_id", "category")
+        .agg(
+            *sums,
+            F.sum(F.when(used == F.col("promotion_id"), orders * F.col("span"))).alias("own_orders"),
+            F.sum(F.when(used.isNotNull(), orders * F.col("span"))).alias("promoted_orders"),
         )
     )
 
 
-def _among_controls(measure: str) -> Column:
-    """The measure's sum over the closest group of unpromoted sales that is large enough."""
+def _effects(compared: DataFrame) -> DataFrame:
+    """Per run, the ``effect`` on net profit and its ``variance``, if purchases arrive at random."""
+
+    def took_part(attribute: str) -> Column:
+        return F.count_if(F.col("own_orders") > 0).over(Window.partitionBy(*_RUN, attribute)) > 0
+
+    def promoted(measure: str) -> Column:
+        return F.sum(F.when(F.col("is_promoted"), F.col(measure)))
 
-    def summed(column: str, *alike: str) -> Column:
-        return F.sum(F.when(F.col("promotion_id").isNull(), F.col(column))).over(Window.partitionBy(*alike))
+    def controls(measure: str) -> Column:
+        return F.sum(F.when(~F.col("is_promoted") & F.col("promoted_orders").isNull(), F.col(measure)))
 
-    groups = [("week", "category", "region"), ("week", "category"), ("week",)]
-    return F.coalesce(
-        *[F.when(summed("orders", *alike) >= MIN_CONTROLS, summed(measure, *alike)) for alike in groups]
+    scale = F.when((controls("before") > 0) & (controls("during") > 0), promoted("before") / controls("before"))
+    growth = F.try_divide(controls("during"), controls("before"))
+    share = promoted("own_orders") / promoted("promoted_orders")
+    own_noise, control_noise = (of("during_squares") + growth**2 * of("before_squares") for of in (promoted, controls))
+    return (
+        compared.repartition(*_RUN)
+        .withColumn("is_promoted", took_part("store_id") & took_part("category"))
+        .groupBy(*_RUN)
+        .agg(
+            (share * (promoted("during") - scale * controls("during"))).alias("effect"),
+            (share**2 * (own_noise + scale**2 * control_noise)).alias("variance"),
+        )
     )
 
 
 def promotion_uplift(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Estimate the extra profit of each promotion by comparing its sales with like, unpromoted ones.
+    """Estimate the extra profit of each promotion as a difference in differences.
 
-    Without the promotion, a sale is taken to have had no discount and the mean quantity of the
-    unpromoted sales of its week, category and region (or a wider group, if those are too few).
-    That cancels season and assortment. ``incremental_profit`` is the margin on the extra units less
-    the discount given, and ``verdict`` is ``gain``, ``loss`` or ``unclear`` at 95% confidence.
+    A promotion covers the categories and the stores in which it was used. Without it, their whole
+    profit net of discounts is taken to have grown, from just before, like that of the other stores and
+    categories that had no promotion. What they made beyond that is the ``incremental_profit``, so extra
+    purchases, larger ones and displaced ones all count. Promotions that overlap share it by their orders.
 
-    Visits that only the promotion brought about are not credited to it, so the estimate is cautious.
-    A sale with no comparison group is taken to have gained no units.
+    ``verdict`` is ``gain``, ``loss`` or ``unclear`` at 95% confidence. A run without profitable controls
+    cannot be judged: it is missing from ``compared_orders``, and with no other run the estimate is null.
+    Coverage is read from use, which flatters a promotion that most stores sold only once or twice.
     """
-    controls = F.col("control_orders")
-    usual_units = F.col("control_units") / controls
-    spread = (F.col("control_units_squared") - usual_units * F.col("control_units")) / (controls - 1)
-    variance = F.greatest(spread, F.lit(0.0)) * (F.col("margins_squared") + F.col("margins") ** 2 / controls)
-
+    cells = materialize(_daily_cells(sales, products, stores))
+    runs = materialize(_runs(cells))
     gain, noise = F.col("incremental_profit"), _CONFIDENCE * F.col("standard_error")
     return (
-        _weekly_cells(sales, products, stores)
-        .repartition("week")
-        .withColumns({f"control_{name}": _among_controls(name) for name in ("orders", "units", "units_squared")})
-        .where(F.col("promotion_id").isNotNull())
+        runs.join(_effects(_before_and_during(runs, cells)), _RUN, "left")
         .groupBy("promotion_id")
         .agg(
             F.sum("orders").alias("orders"),
-            F.sum(F.when(controls.isNotNull(), F.col("orders")).otherwise(0)).alias("compared_orders"),
-            F.sum("units").alias("units"),
-            F.sum(F.coalesce(F.col("orders") * usual_units, "units")).alias("baseline_units"),
+            F.sum(F.when(F.col("effect").isNotNull(), F.col("orders")).otherwise(0)).alias("compared_orders"),
             total("discount").alias("discount"),
-            total(F.col("profit") - F.col("discount")).alias("net_profit"),
-            F.sum(F.coalesce(F.col("margins") * usual_units, "profit")).alias("baseline_profit"),
-            F.sqrt(F.sum(variance)).alias("standard_error"),
+            total("net_profit").alias("net_profit"),
+            F.sum("effect").alias("incremental_profit"),
+            F.sqrt(F.sum("variance")).alias("standard_error"),
         )
-        .withColumn("incremental_profit", F.col("net_profit") - F.col("baseline_profit"))
-        .withColumn("verdict", F.when(gain > noise, "gain").when(gain < -noise, "loss").otherwise("unclear"))
+        .withColumn("verdict", F.when(gain > noise, "gain").when(gain < -noise, "loss").when(noise >= 0, "unclear"))
     )
 
 

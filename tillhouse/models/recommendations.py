@@ -47,7 +47,8 @@ def recommend_products(sales: DataFrame, products: DataFrame, n: int = 10) -> Da
 
     ``position`` runs from 1, and ties go to the lower product id.
     """
-    ranges = products.select("product_id", F.xxhash64("category", "brand").alias("range"))
+    # A hash skips nulls, so without the flag a lone brand would equal a lone category of the same name.
+    ranges = products.select("product_id", F.xxhash64(F.isnull("category"), "category", "brand").alias("range"))
     owned = materialize(lookup(_purchases(sales), ranges, "product_id", "inner"))
     popularity = owned.groupBy("product_id", "range").agg(F.count("*").alias("buyers"))
     slots = with_position(_on_shelves(popularity), [F.asc("shelf"), F.desc("buyers"), F.asc("product_id")])
