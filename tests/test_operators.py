@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import in_order, plan_of, rows_of
 from tillhouse.operators.asof import value_as_of
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.cooccurrence import frequent_pairs, frequent_subsets, gather_sets
+from tillhouse.operators.cooccurrence import cut_down, frequent_items, frequent_pairs, frequent_subsets, gather_sets
 from tillhouse.operators.groups import latest_per_key, top_per_group
 from tillhouse.operators.lookup import lookup, with_match_flag
 from tillhouse.operators.ordering import tile_of, with_position, with_running_total, with_tiles
@@ -153,9 +153,16 @@ def test_pair_counts_are_exact_whatever_counts_as_large(spark, block_size, min_s
     counts = Counter(pair for items in sets for pair in combinations(sorted(items), 2))
     found = gathered(spark, sets, block_size)
     assert found.count == len(sets)
-    assert rows_of(frequent_pairs(found, min_sets)) == sorted(
-        (*pair, count) for pair, count in counts.items() if count >= min_sets
-    )
+    expected = sorted((*pair, count) for pair, count in counts.items() if count >= min_sets)
+    assert rows_of(frequent_pairs(found, min_sets)) == expected
+    assert rows_of(frequent_pairs(cut_down(found, frequent_items(found, min_sets)), min_sets)) == expected
+
+
+def test_rare_items_go_and_equal_sets_merge_before_pairing(spark):
+    found = gathered(spark, [[1, 2, 10], [1, 2, 11], [1, 12], [1, 2, *range(20, 60)]], 8)
+    remaining = cut_down(found, frequent_items(found, 3))
+    assert rows_of(remaining.small) == [([1, 2], 2)]
+    assert rows_of(remaining.large.select("item")) == [(1,), (2,)]
 
 
 def test_huge_sets_count_without_being_expanded(spark):

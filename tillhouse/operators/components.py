@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Passes
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -44,11 +44,12 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
     The lowest node of each component has no row of its own.
     """
-    links = materialize(
+    passes = Passes()
+    links = passes.store(
         edges.where(F.col(one_end) != F.col(other_end))
         .select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
         .distinct()
     )
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = passes.store(_small_star(passes.store(_large_star(links))))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

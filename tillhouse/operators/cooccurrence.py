@@ -3,6 +3,7 @@
 The pairs of a set grow with the square of its size, so a large set is neither brought into one row
 nor simply expanded:
 
+* Items too rare to be in any result are removed first, and sets that are then equal are expanded once.
 * A pair that shares ``m`` sets still shares one after each of its items has put aside its ``m - 1``
   largest sets. Pairs are drawn only from what remains, and the sets put aside are probed for the
   pairs so found. One huge set is thus never expanded at all. This is prefix filtering, as in
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.groups import stack, top_per_group
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Passes, materialize
 
 BLOCK_SIZE = 128
 
@@ -28,7 +29,7 @@ _PAIR = ["item_a", "item_b"]
 
 @dataclass(frozen=True)
 class ItemSets:
-    """``count`` sets. Those up to ``block_size`` are ``small``: one row each, of sorted ``items``.
+    """``count`` sets. Those up to ``block_size`` are ``small``: rows of sorted ``items`` and their ``copies``.
 
     The others are ``large``: one row per ``set_id`` and ``item``, with the set's ``weight`` in input
     rows. That is None if there are no others.
@@ -57,22 +58,44 @@ def gather_sets(rows: DataFrame, keys: Sequence[str], item: str, block_size: int
         large = materialize(lookup(members, census, "set_id", "inner").select("set_id", "item", "weight").distinct())
         members = lookup(members, census, "set_id", "left_anti")
     small = members.groupBy(*keys).agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return ItemSets(count or 0, block_size, materialize(small.select("items")), large)
+    return ItemSets(count or 0, block_size, materialize(small.select("items", F.lit(1).alias("copies"))), large)
 
 
 def frequent_items(sets: ItemSets, min_sets: int) -> DataFrame:
     """Each ``item`` that is in at least ``min_sets`` sets, with that number of ``sets``."""
-    items = sets.small.select(F.explode("items").alias("item"))
+    items = sets.small.select(F.explode("items").alias("item"), "copies")
     if sets.large is not None:
-        items = items.union(sets.large.select("item"))
-    return items.groupBy("item").agg(F.count("*").alias("sets")).where(F.col("sets") >= min_sets)
+        items = items.union(sets.large.select("item", F.lit(1)))
+    return _count(items, ["item"]).where(F.col("sets") >= min_sets)
 
 
-def _pairs_within(blocks: DataFrame) -> DataFrame:
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    return blocks.select("items", F.posexplode("items").alias("place", "item_a")).select(
-        "item_a", F.explode(later_items).alias("item_b")
+def cut_down(sets: ItemSets, wanted: DataFrame) -> ItemSets:
+    """The sets with only each ``item`` of ``wanted``. Small sets that are left without a pair go."""
+    numbered = materialize(sets.small.where(F.size("items") > 1).withColumn("number", F.monotonically_increasing_id()))
+    small = (
+        lookup(numbered.select("number", "copies", F.explode("items").alias("item")), wanted, "item", "left_semi")
+        .groupBy("number", "copies")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") > 1)
+        .groupBy("items")
+        .agg(F.sum("copies").alias("copies"))
     )
+    large = None if sets.large is None else materialize(lookup(sets.large, wanted, "item", "left_semi"))
+    return replace(sets, small=materialize(small), large=large)
+
+
+def _count(occurrences: DataFrame, keys: Sequence[str] = _PAIR) -> DataFrame:
+    return occurrences.groupBy(*keys).agg(F.sum("copies").alias("sets"))
+
+
+def _with_next_item(rows: DataFrame, name: str) -> DataFrame:
+    """Each row once per item of its ``items``, with that item under ``name`` and only the later ones left."""
+    picked = rows.select("*", F.posexplode("items").alias("place", name))
+    return picked.withColumn("items", F.slice("items", F.col("place") + 2, F.size("items"))).drop("place")
+
+
+def _pairs_within(blocks: DataFrame) -> DataFrame:
+    return _with_next_item(blocks, "item_a").select("item_a", F.explode("items").alias("item_b"), "copies")
 
 
 def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
@@ -82,6 +105,7 @@ def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
         .groupBy("set_id", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
+    once = {"copies": F.lit(1)}
     # A left join, because Spark underestimates the exploded side and must not broadcast it.
     across = (
         blocks.where(F.col("block") > 0)
@@ -92,17 +116,22 @@ def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
         .select("item", F.explode("others").alias("other"))
         .select(F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b"))
     )
-    return _pairs_within(blocks).unionByName(across)
-
-
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("sets"))
+    return _pairs_within(blocks.withColumns(once)).unionByName(across.withColumns(once))
 
 
 def _probe(pairs: DataFrame, aside: DataFrame, owner: str, members: DataFrame, partner: str) -> DataFrame:
-    """Count per pair the sets that its ``owner`` put aside and in which ``members`` has its ``partner``."""
+    """Each pair once per set that its ``owner`` put aside and in which ``members`` has its ``partner``."""
     probes = lookup(pairs, aside.withColumnRenamed("item", owner), owner, "inner")
-    return _count(probes.join(members.withColumnRenamed("item", partner), ["set_id", partner], "left_semi"))
+    hits = probes.join(members.withColumnRenamed("item", partner), ["set_id", partner], "left_semi")
+    return hits.select(*_PAIR, F.lit(1).alias("copies"))
+
+
+def _within_reach(pairs: DataFrame, large: DataFrame, min_sets: int) -> DataFrame:
+    """The pairs that would be frequent if they shared every large set of the item that is in fewer."""
+    memberships = materialize(large.groupBy("item").count())
+    for item in _PAIR:
+        pairs = lookup(pairs, memberships.toDF(item, f"large_{item}"), item).fillna({f"large_{item}": 0})
+    return pairs.where(F.col("sets") + F.least("large_item_a", "large_item_b") >= min_sets).select(*_PAIR, "sets")
 
 
 def frequent_pairs(sets: ItemSets, min_sets: int) -> DataFrame:
@@ -113,59 +142,47 @@ def frequent_pairs(sets: ItemSets, min_sets: int) -> DataFrame:
     largest = top_per_group(sets.large, ["item"], [F.desc("weight"), F.asc("set_id")], min_sets - 1)
     aside = materialize(largest.select("set_id", "item"))
     remaining = sets.large.join(aside, ["set_id", "item"], "left_anti")
-    found = materialize(_count(_pairs_within(sets.small).union(_pairs_by_blocks(remaining, sets.block_size))))
+    drawn = _count(_pairs_within(sets.small).union(_pairs_by_blocks(remaining, sets.block_size)))
+    found = materialize(_within_reach(drawn, sets.large, min_sets))
     put_aside_by_a = _probe(found, aside, "item_a", sets.large, "item_b")
     put_aside_by_b_only = _probe(found, aside, "item_b", remaining, "item_a")
-    return (
-        stack([found, put_aside_by_a, put_aside_by_b_only])
-        .groupBy(*_PAIR)
-        .agg(F.sum("sets").alias("sets"))
-        .where(F.col("sets") >= min_sets)
-    )
+    counted = _count(stack([found.withColumnRenamed("sets", "copies"), put_aside_by_a, put_aside_by_b_only]))
+    return counted.where(F.col("sets") >= min_sets)
 
 
-def _cut_down(sets: ItemSets, items: list) -> ItemSets:
-    """The sets with the given items only."""
-    small = sets.small.select(F.filter("items", lambda item: item.isin(items)).alias("items"))
-    large = None if sets.large is None else sets.large.where(F.col("item").isin(items))
-    return replace(sets, small=materialize(small.where(F.size("items") > 1)), large=large)
+def _grown(occurrences: DataFrame, pairs: DataFrame, large: DataFrame | None) -> DataFrame:
+    """Extend each ``subset`` by every later item of its set.
 
-
-def _grown(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Extend each ``subset`` by those of its set's ``items`` that form a frequent pair with its last one."""
-    return (
-        lookup(occurrences.withColumn("item_a", F.element_at("subset", -1)), pairs, "item_a", "inner")
-        .where(F.array_contains("items", F.col("item_b")))
-        .select("items", "copies", F.array_append("subset", F.col("item_b")).alias("subset"))
-    )
+    An occurrence in a small set carries those ``items``. One in a large set has its ``set_id`` instead,
+    and looks there for the items that form a frequent pair with its last one.
+    """
+    extended = _with_next_item(occurrences, "item")
+    if large is not None:
+        in_large = occurrences.where(F.col("set_id").isNotNull()).withColumn("item_a", F.element_at("subset", -1))
+        partners = lookup(in_large, pairs.select("item_a", F.col("item_b").alias("item")), "item_a", "inner")
+        extended = stack([extended, partners.join(large, ["set_id", "item"], "left_semi")])
+    return extended.withColumn("subset", F.array_append("subset", F.col("item"))).select(*occurrences.columns)
 
 
 def frequent_subsets(sets: ItemSets, min_sets: int) -> DataFrame:
     """Each sorted ``subset``, of any size, that lies in at least ``min_sets`` sets, with that number.
 
-    Subsets grow by one item per pass, and only frequent ones grow on. The frequent items are
-    collected, and a large set is brought into one row once it is cut down to them. They number at
-    most all items of all sets divided by ``min_sets``, so that should be a share of ``sets.count``.
-
+    Subsets grow by one item per pass, and only frequent ones grow on.
     Spark's FP-growth is no alternative: one set with thousands of frequent items overflows its stack.
     """
     singles = materialize(frequent_items(sets, min_sets))
-    sets = _cut_down(sets, [row.item for row in singles.collect()])
+    sets = cut_down(sets, singles)
     pairs = materialize(frequent_pairs(sets, min_sets))
     levels = [
         singles.select(F.array("item").alias("subset"), "sets"),
         pairs.select(F.array(*_PAIR).alias("subset"), "sets"),
     ]
 
-    whole = sets.small
+    seeds = _with_next_item(sets.small, "item")
     if sets.large is not None:
-        whole = whole.union(sets.large.groupBy("set_id").agg(F.collect_list("item")).drop("set_id"))
-    distinct_sets = whole.groupBy("items").agg(F.count("*").alias("copies"))
-    seeds = distinct_sets.withColumn("item", F.explode("items")).withColumn("subset", F.array("item"))
-    occurrences = _grown(seeds, pairs)
+        seeds = stack([seeds, sets.large.select("set_id", "item", F.lit(1).alias("copies"))])
+    candidates, passes = _grown(seeds.withColumn("subset", F.array("item")).drop("item"), pairs, sets.large), Passes()
     while not levels[-1].isEmpty():
-        candidates = _grown(materialize(occurrences), pairs)
-        counts = candidates.groupBy("subset").agg(F.sum("copies").alias("sets"))
-        levels.append(materialize(counts.where(F.col("sets") >= min_sets)))
-        occurrences = lookup(candidates, levels[-1], "subset", "left_semi")
+        candidates = _grown(passes.store(lookup(candidates, levels[-1], "subset", "left_semi")), pairs, sets.large)
+        levels.append(materialize(_count(candidates, ["subset"]).where(F.col("sets") >= min_sets)))
     return stack(levels)

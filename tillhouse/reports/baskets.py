@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import (
     ItemSets,
+    cut_down,
     frequent_items,
     frequent_pairs,
     frequent_subsets,
@@ -36,7 +37,8 @@ def basket_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     """
     baskets = _baskets(sales)
     products = materialize(frequent_items(baskets, min_baskets))
-    pairs = materialize(frequent_pairs(baskets, min_baskets)).toDF("product_a", "product_b", "baskets")
+    pairs = frequent_pairs(cut_down(baskets, products), min_baskets)
+    pairs = materialize(pairs.toDF("product_a", "product_b", "baskets"))
     for side in "ab":
         pairs = lookup(pairs, products.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}", "inner")
     confidence = F.col("baskets") / F.col("baskets_a")
@@ -54,13 +56,7 @@ def basket_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
 def frequent_itemsets(
     sales: DataFrame, min_baskets: int = 5, min_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
-    """Every set of products, of any size, in at least ``min_baskets`` baskets and ``min_share`` of all.
-
-    The share bounds the number of frequent products, whatever the size of the catalogue: there can
-    be no more than the mean basket size divided by it.
-    """
-    if min_share <= 0:
-        raise ValueError("min_share must be positive")
+    """Every set of products, of any size, in at least ``min_baskets`` baskets and ``min_share`` of all."""
     baskets = _baskets(sales)
     threshold = max(min_baskets, math.ceil(baskets.count * min_share))
     return frequent_subsets(baskets, threshold).select(

@@ -50,3 +50,19 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _store(rows, folder.path)
     finally:
         folder.remove()
+
+
+class Passes:
+    """Stores the state of a loop after each pass, and removes the state that it was computed from."""
+
+    def __init__(self) -> None:
+        self._previous: NewFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = NewFolder(rows.sparkSession, shared_folder(rows.sparkSession), "pass")
+        folder.remove_at_exit()
+        stored = _store(rows, folder.path)
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+        return stored
