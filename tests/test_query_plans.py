@@ -6,6 +6,8 @@ import pytest
 
 from tests.comparison import plan_of
 from tillhouse.jobs import ready_made_jobs
+from tillhouse.reports.cohorts import cohort_value_by_person
+from tillhouse.reports.dashboard import dashboard_extract
 
 JOBS = ready_made_jobs()
 ANALYSES = [name for name, job in JOBS.items() if job.__module__.startswith("tillhouse.reports")]
@@ -47,3 +49,23 @@ def test_row_by_row_jobs_do_not_shuffle_beside_small_dimensions(spark, small_dir
 def test_no_dimension_is_broadcast_beyond_the_limit(spark, small_dir, name):
     broadcasts = re.findall("BroadcastHashJoin.*", plan_of(JOBS[name](spark, small_dir)))
     assert all("_hot_key" in join for join in broadcasts)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_sales_without_a_price_are_shuffled_to_get_one(spark, small_dir):
+    unshuffled, _, shuffled = plan_of(JOBS["line_total"](spark, small_dir)).partition("Exchange")
+    assert "IsNotNull(unit_price)" in unshuffled
+    assert all("IsNull(unit_price)" in scan for scan in re.findall(r"FileScan parquet \[transaction_id.*", shuffled))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("report", [dashboard_extract, cohort_value_by_person])
+def test_reports_go_on_from_one_summary_of_the_sales(shop, report):
+    dimensions = (shop.stores, shop.products) if report is dashboard_extract else (shop.customers,)
+    assert not set(shop.sales.inputFiles()) & set(report(shop.sales, *dimensions).inputFiles())
+
+
+def test_best_sellers_scan_the_sales_once(spark, small_dir):
+    result = JOBS["approx_best_sellers"](spark, small_dir)
+    result.collect()
+    assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1

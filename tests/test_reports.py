@@ -1,16 +1,18 @@
 """The standard reports on the nine-sale shop, against figures worked out by hand, row order included."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import as_text, rows_of
+from tests.shop import day, sale
 from tillhouse.etl.measures import profit_enrich
 from tillhouse.functions.dates import Period
-from tillhouse.quality.reconciliation import revenue_reconciliation
-from tillhouse.reports import cohorts, customers, products, profitability, revenue, rfm, stores, targets
+from tillhouse.quality.reconciliation import late_arrivals, revenue_reconciliation
+from tillhouse.reports import cohorts, customers, daily, products, profitability, revenue, rfm, stores, targets
 from tillhouse.sources.tables import SourceTables
 
 
@@ -146,3 +148,91 @@ def test_the_reconciliation_explains_the_reports_totals(spark, small_dir):
     assert rows_of(states.agg(F.sum("revenue"))) == rows_of(revenue.total_revenue(source.sales))
     known_stores = states.where("store_state = 'known'")
     assert rows_of(known_stores.agg(F.sum("revenue"))) == rows_of(regional.agg(F.sum("monthly_revenue")))
+
+
+def test_cohort_value_counts_members_who_never_bought(shop):
+    assert sorted(as_text(cohorts.cohort_value(shop.sales, shop.customers))) == [
+        "2022-12-01 1 1 45.00 45.00",
+        "2023-01-01 3 2 180.01 60.00",
+        "2023-04-01 1 1 100.00 100.00",
+    ]
+
+
+def test_a_person_with_two_accounts_is_one_member_of_the_first_cohort(shop, source_of):
+    # Made-up accounts.
+    signups = {1: "2023-03-09", 2: "2023-01-20"}
+    accounts = [(number, None, None, "ana@example.org", None, day(on)) for number, on in signups.items()]
+    result = cohorts.cohort_value_by_person(shop.sales, source_of(customer_master=accounts).customers)
+    assert as_text(result) == ["2023-01-01 1 1 180.01 180.01"]
+
+
+def test_the_retention_curve_has_idle_months_and_accumulates_value(shop):
+    curves = cohorts.cohort_retention_matrix(shop.sales, shop.customers, date(2023, 4, 30))
+    assert sorted(as_text(curves.where("cohort >= '2023-01-01'"))) == [
+        "2023-01-01 0 3 2 66.67 80.00 26.67",
+        "2023-01-01 1 3 1 33.33 30.00 36.67",
+        "2023-01-01 2 3 0 0.00 0.00 36.67",
+        "2023-01-01 3 3 1 33.33 10.01 40.00",
+        "2023-04-01 0 1 0 0.00 0.00 0.00",
+    ]
+
+
+@pytest.fixture
+def ladder(source_of):
+    """Customer ``n`` buys ``n`` times on the ``n``-th of January, and the first outdoes them all in March."""
+    rows = [sale(1, customer, on=f"2023-01-0{customer}") for customer in range(1, 6) for _ in range(customer)]
+    return source_of(sales_transactions=rows + [sale(2, 1, on="2023-03-01")] * 9).sales
+
+
+def test_buyers_move_down_a_quintile_when_one_overtakes_them(ladder, shop):
+    moves = rfm.rfm_segment_migration(ladder, shop.customers, date(2023, 2, 1), date(2023, 4, 1))
+    assert sorted(as_text(moves)) == [
+        *["Champion Champion 1 0.00", "Champion Loyal 1 0.00", "Loyal Others 1 0.00"],
+        *["Others Champion 1 90.00", "Others Others 1 0.00"],
+    ]
+
+
+def test_segments_share_the_revenue(ladder, shop):
+    assert sorted(as_text(rfm.rfm_segment_summary(ladder, shop.customers, date(2023, 3, 1)))) == [
+        "Champion 2 15 150.00 27.50 62.50",
+        "Loyal 1 4 40.00 56.00 16.67",
+        "Others 2 5 50.00 57.50 20.83",
+    ]
+
+
+def test_growth_splits_into_volume_price_new_and_lost_products(shop, source_of):
+    then = [sale(1, product=1, quantity=4, price=10), sale(2, product=3, price=30)]
+    now = [sale(3, product=1, on="2024-05-01", quantity=6, price=11), sale(4, product=2, on="2024-05-01", price=7)]
+    drivers = profitability.revenue_growth_drivers(source_of(sales_transactions=then + now).sales, shop.products, 2024)
+    assert sorted(as_text(drivers)) == [
+        "Office 40.00 73.00 20.00 6.00 7.00 0.00",
+        "Toys 30.00 0.00 0.00 0.00 0.00 -30.00",
+    ]
+
+
+def test_a_day_is_flagged_beyond_twice_or_half_its_weekdays_median(shop, source_of):
+    mondays = [date(2023, 1, 2) + timedelta(weeks=week) for week in range(11)]
+    takings = [100] * 7 + [200, 201, 50]
+    rows = [sale(1, on=str(monday), price=taken) for monday, taken in zip(mondays, takings, strict=False)]
+    sales = source_of(sales_transactions=rows).sales
+    assert sorted(as_text(daily.revenue_anomalies(sales, shop.stores, Period(mondays[0], mondays[10])))) == [
+        "North 2023-02-27 201.00 100.00 high",
+        "North 2023-03-13 0.00 100.00 low",
+    ]
+
+
+def test_same_store_growth_leaves_out_a_new_store(shop, source_of):
+    rows = [sale(1, store=2, price=30), *[sale(2, store=store, on="2024-01-20", price=40) for store in (2, 3)]]
+    result = stores.same_store_growth(source_of(sales_transactions=rows).sales, shop.stores)
+    assert as_text(result) == ["South 2024-01-01 1 40.00 30.00 33.33"]
+
+
+def test_returns_are_not_netted_off(shop, source_of):
+    sales = source_of(sales_transactions=[sale(1, quantity=6), sale(2, product=2, quantity=-1, price=20)]).sales
+    assert as_text(products.return_rates(sales, shop.products)) == ["Office - 6 1 20.00 16.67"]
+
+
+def test_late_sales_count_after_the_close_only_beyond_their_month(source_of):
+    arrivals = ["2023-01-04", "2023-01-05T23:59", "2023-01-31", "2023-02-01", None]
+    sales = source_of(sales_transactions=[sale(1, arrived=arrived) for arrived in arrivals]).sales
+    assert as_text(late_arrivals(sales)) == ["1 4 2 1 27 10.00"]

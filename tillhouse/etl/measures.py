@@ -17,16 +17,13 @@ def line_total(sales: DataFrame, products: DataFrame | None = None) -> DataFrame
     """Recompute ``total_amount`` as quantity times price, whatever it was.
 
     Given ``products``, a missing price is first taken from the product's list price, and a column
-    ``price_filled`` tells where that happened.
+    ``price_filled`` tells where that happened. Only the sales without a price are joined.
     """
     if products is not None:
-        list_prices = products.select("product_id", F.col("unit_price").alias("list_price"))
-        sales = (
-            lookup(sales, list_prices, "product_id")
-            .withColumn("price_filled", F.col("unit_price").isNull() & F.col("list_price").isNotNull())
-            .withColumn("unit_price", F.coalesce("unit_price", "list_price"))
-            .select(*sales.columns, "price_filled")
-        )
+        has_price, list_prices = F.col("unit_price").isNotNull(), products.select("product_id", "unit_price")
+        filled = lookup(sales.where(~has_price).drop("unit_price"), list_prices, "product_id")
+        priced = sales.where(has_price).withColumn("price_filled", F.lit(False))
+        sales = priced.unionByName(filled.withColumn("price_filled", has_price))
     return sales.withColumn("total_amount", line_amount())
 
 

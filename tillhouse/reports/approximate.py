@@ -24,9 +24,6 @@ SKETCH_BITS = 14
 # Percentiles are off by at most one part in this many, in rank.
 RANK_ACCURACY = 2000
 
-# A frequent-items sketch that tracks this many products miscounts by under 0.05% of all orders.
-TRACKED_PRODUCTS = 6000
-
 
 def _buyer_sketch() -> Column:
     return F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
@@ -92,29 +89,17 @@ def approx_order_value_percentiles(sales: DataFrame, percents: Sequence[int] = (
     )
 
 
-def approx_best_sellers(sales: DataFrame, n: int = 10, tracked: int = TRACKED_PRODUCTS) -> DataFrame:
-    """Each month's ``n`` most often ordered products by a frequent-items sketch, ties by lower id.
+def approx_best_sellers(sales: DataFrame, n: int = 10) -> DataFrame:
+    """Each month's ``n`` most often ordered products, ties by lower id.
 
-    A sketch lists only products that stand out from its own error. A month in which fewer than
-    ``n`` do is counted exactly instead, so every list is complete.
+    These counts are exact, since no sketch can name the leaders of a month in which none stands out.
+    Tasks count per product before the shuffle, and pass on only their best ``n`` after it.
     """
-    orders = sales.select(sale_month(), "product_id").dropna()
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(tracked), F.lit(tracked))
-    months = materialize(
-        orders.groupBy("sale_month").agg(F.count("*").alias("month_orders"), leaders.alias("leaders"))
-    )
-    is_complete = (F.size("leaders") >= n) | (F.col("month_orders") <= tracked)
-    counts = months.where(is_complete).select(
-        "sale_month", F.inline("leaders").alias("product_id", "estimated_orders")
-    )
-    undecided = months.where(~is_complete).select("sale_month")
-    if not undecided.isEmpty():
-        exact = orders.join(undecided, "sale_month", "left_semi").groupBy("sale_month", "product_id").count()
-        counts = counts.union(exact)
+    counts = sales.select(sale_month(), "product_id").dropna().groupBy("sale_month", "product_id").count()
     return (
-        top_per_group(counts, ["sale_month"], [F.desc("estimated_orders"), F.asc("product_id")], n)
-        .join(months, "sale_month")
-        .select("sale_month", "position", "product_id", "month_orders", "estimated_orders")
+        top_per_group(counts, ["sale_month"], [F.desc("count"), F.asc("product_id")], n)
+        .join(counts.groupBy("sale_month").agg(F.sum("count").alias("month_orders")), "sale_month")
+        .select("sale_month", "position", "product_id", "month_orders", F.col("count").alias("estimated_orders"))
     )
 
 

@@ -14,6 +14,7 @@ from tillhouse.defaults import TRADING_PERIOD
 from tillhouse.etl.identity import as_people
 from tillhouse.functions.dates import month_of, months_since, sale_month
 from tillhouse.functions.money import or_zero, percentage, ratio, total, total_or_zero
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
 
 
@@ -101,6 +102,12 @@ def cohort_value(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def cohort_value_by_person(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`cohort_value` of people instead of accounts. Sales are summed per account before they meet a person."""
+    spend = sales.groupBy("customer_id").agg(total_or_zero("total_amount").alias("total_amount"))
+    return cohort_value(*as_people(materialize(spend), customers))
+
+
 def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers of each cohort in its first three months."""
     source = SourceTables(spark, data_dir)
@@ -122,4 +129,4 @@ def run_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cohort_value_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort value with all of a person's accounts counted once, in the cohort of their first signup."""
     source = SourceTables(spark, data_dir)
-    return cohort_value(*as_people(source.sales, source.customers))
+    return cohort_value_by_person(source.sales, source.customers)

@@ -8,6 +8,7 @@ from tillhouse.functions.dates import sale_month
 from tillhouse.functions.money import LINE_AMOUNT, ratio, total
 from tillhouse.operators.groups import stack
 from tillhouse.operators.lookup import lookup
+from tillhouse.sources.scratch import materialize
 
 # Each filter, with the flag that is set on the rows that total over it.
 FILTERS = {"sale_month": "all_months", "region": "all_regions", "category": "all_categories"}
@@ -30,34 +31,30 @@ def dashboard_extract(sales: DataFrame, stores: DataFrame, products: DataFrame)
     """Orders, exact buyers, units, revenue, profit and order value for every setting of the filters.
 
     All sales count; a missing or unknown month, region or category is null with its flag unset.
-    Sums are added up from the finest cells. Buyers cannot be, so each customer's distinct cells,
-    of which even the busiest has no more than the dashboard, are brought together once.
+    The sales are read once, into sums per customer and finest cell, from which the sums are added up.
+    Buyers cannot be, so each customer's cells, of which even the busiest has no more than the
+    dashboard, are brought together once.
     """
     costed = profit_enrich(sales, products, also=["category"]).withColumn("sale_month", sale_month())
-    lines = lookup(costed, stores.select("store_id", "region"), "store_id")
-    sums = lines.groupBy(*FILTERS).agg(
-        F.count("*").alias("orders"),
-        F.sum("quantity").alias("units"),
-        total("total_amount").alias("revenue"),
-        F.count("total_amount").alias("amounts"),
-        total("profit").alias("profit"),
-    )
-    visits = lines.where(F.col("customer_id").isNotNull()).select("customer_id", *FILTERS).distinct()
-    buyers = (
-        _in_every_total(visits.repartition("customer_id"))
-        .distinct()
-        .groupBy(*_CELL)
-        .agg(F.count("*").alias("buyers"))
-    )
-    return (
-        stack([_in_every_total(sums), buyers])
-        .groupBy(*_CELL)
+    visits = materialize(
+        lookup(costed, stores.select("store_id", "region"), "store_id")
+        .groupBy("customer_id", *FILTERS)
         .agg(
-            F.sum("orders").alias("orders"),
-            F.coalesce(F.sum("buyers"), F.lit(0)).alias("buyers"),
-            F.sum("units").alias("units"),
-            total("revenue").alias("revenue"),
+            F.count("*").alias("orders"),
+            F.sum("quantity").alias("units"),
+            F.count("total_amount").alias("amounts"),
+            total("total_amount").alias("revenue"),
             total("profit").alias("profit"),
-            ratio(F.sum("revenue"), F.sum("amounts")).cast(LINE_AMOUNT).alias("avg_order_value"),
         )
     )
+    sums = [F.sum(count).alias(count) for count in ("orders", "units", "amounts")]
+    sums += [total(amount).alias(amount) for amount in ("revenue", "profit")]
+    identified = visits.where(F.col("customer_id").isNotNull()).select("customer_id", *FILTERS)
+    buyers = _in_every_total(identified.repartition("customer_id")).distinct().groupBy(*_CELL).count()
+    return (
+        stack([_in_every_total(visits.groupBy(*FILTERS).agg(*sums)), buyers])
+        .groupBy(*_CELL)
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("buyers"), *sums)
+        .withColumn("avg_order_value", ratio("revenue", "amounts").cast(LINE_AMOUNT))
+        .select(*_CELL, "orders", "buyers", "units", "revenue", "profit", "avg_order_value")
+    )

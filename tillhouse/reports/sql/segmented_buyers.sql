@@ -12,11 +12,11 @@ scored AS (
     FROM measured
 ),
 segmented AS (
-    SELECT * EXCLUDE (code),
-           CASE WHEN code GLOB '[45][45][45]' THEN 'Champion'
-                WHEN code GLOB '[345][345][345]' THEN 'Loyal'
-                WHEN code GLOB '[45][12][12]' THEN 'New'
-                WHEN code GLOB '[12][345][345]' THEN 'At Risk'
+    SELECT *,
+           CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champion'
+                WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Loyal'
+                WHEN r_score >= 4 AND f_score <= 2 AND m_score <= 2 THEN 'New'
+                WHEN r_score <= 2 AND f_score >= 3 AND m_score >= 3 THEN 'At Risk'
                 ELSE 'Others' END AS segment
-    FROM (SELECT *, concat(r_score, f_score, m_score) AS code FROM scored)
+    FROM scored
 )
