@@ -7,7 +7,9 @@ from tests.shop import sale
 from tillhouse.cli import main
 from tillhouse.plans.loading import export_star
 from tillhouse.plans.star_schema import import_sources, source_rows
+from tillhouse.schema import LOADED_TABLES, SALES_FEED
 from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.warehouse import Warehouse
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -47,6 +49,36 @@ def test_a_warehouse_is_loaded_grown_and_published(warehouse, shop, source_of, t
     assert warehouse.read("dim_date").count() == 376
 
 
+def test_csv_sales_and_targets_reach_the_reports_and_the_stream(spark, warehouse, shop, tmp_path):
+    database, output, targets = warehouse.database, Warehouse.scratch(spark), tmp_path / "targets.csv"
+    (tmp_path / "sales.csv").write_text(f"{SALES_FEED.header}\n20,1,1,1,2024-06-03,4,10,40\n")
+    targets.write_text("region,target_month,monthly_target\nNorth,2024-06-01,50\nNorth,2023-01-01,100\n")
+    shop.sales.write.parquet(str(tmp_path / "landing"))
+    for command in (
+        ["import", database, shop.data_dir],
+        ["append-csv", database, "june", str(tmp_path), "--strict"],
+        ["compact", database, "--min-deliveries", "1"],
+        ["load-targets", database, str(targets)],
+        ["publish-reports", database, output.database, "--target-month", "2024-06-15"],
+        ["stream", database, "targets", str(tmp_path / "landing"), str(tmp_path / "checkpoint")],
+    ):
+        assert main(command) == 0
+    assert "2024-06-01 40.00" in as_text(output.read("monthly_revenue"))
+    assert as_text(output.read("target_vs_actual")) == ["North 50 40.00 -10.00 80.00"]
+    assert "North 2023-01-01 100 120.00 0.00 2023-01-31" in as_text(warehouse.read("target_progress"))
+
+    targets.write_text("region,target_month,monthly_target\nNorth,2024-06-01,50\nNorth,2024-06-30,60\n")
+    assert main(["load-targets", database, str(targets)]) == 1
+
+
+def test_the_star_is_exported_with_its_declared_lengths(spark, warehouse, shop):
+    import_sources(shop, warehouse)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    assert main(["export-star", warehouse.database, url]) == 0
+    assert [spark.read.jdbc(url, table.name).count() for table in LOADED_TABLES] == [5, 4, 6, 9]
+    assert '(LENGTH("region") <= 50)' in as_text(spark.read.jdbc(url, "(SELECT checkdefinition FROM sys.syschecks) t"))
+
+
 def test_an_audit_names_the_broken_constraints(warehouse, shop, capsys):
     import_sources(shop, warehouse)
     assert main(["audit", warehouse.database]) == 0

@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import as_text, rows_of
 from tests.interruption import stopped_at
+from tillhouse.plans import appending, loading
 from tillhouse.plans.loading import (
     QUARANTINE,
     LoadRefused,
@@ -15,7 +16,7 @@ from tillhouse.plans.loading import (
 )
 from tillhouse.plans.star_schema import create_star_schema, describe_star_schema, import_sources, store_table
 from tillhouse.quality.constraints import check_foreign_keys, check_not_null, check_primary_key
-from tillhouse.schema import DIM_STORE, FEEDS, LOADED_TABLES, STAR_SCHEMA
+from tillhouse.schema import DIM_STORE, FEEDS, LOADED_TABLES, SALES_FEED, STAR_SCHEMA, STORES_FEED
 from tillhouse.sources.delivery import DeliveryError, read_delivery
 from tillhouse.sources.tables import SourceTables
 
@@ -82,6 +83,26 @@ def test_a_load_stopped_between_tables_is_completed_by_a_restart(warehouse, shop
     assert "unit_cost" in fact.schema["profit"].metadata["comment"]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_load_reads_its_text_only_once(warehouse, tmp_path, monkeypatch):
+    def blank_the_files_first(parsed):
+        monkeypatch.undo()
+        for file in tmp_path.iterdir():
+            file.write_text(" " * file.stat().st_size)
+        loading.refuse_wrong_headers(parsed)
+
+    monkeypatch.setattr(loading, "refuse_wrong_headers", blank_the_files_first)
+    assert as_text(load_warehouse(warehouse, deliver(tmp_path, sales=["3,1,1"])))[-1] == "sales_fact 2 1 103.00 82.00"
+
+
+@pytest.mark.parametrize("start", ["store_id,name", f"\n{STORES_FEED.header}"])
+def test_a_load_with_a_wrong_header_changes_nothing(warehouse, tmp_path, start):
+    (tmp_path / "stores_2.csv").write_text(f"{start}\n2,Beta,,,\n")
+    with pytest.raises(DeliveryError, match="stores_2.csv"):
+        load_warehouse(warehouse, deliver(tmp_path))
+    assert not warehouse.exists("dim_store")
+
+
 def test_a_delivery_that_lacks_a_table_does_not_empty_it(warehouse, tmp_path):
     (tmp_path / "stores.csv").write_text("store_id,store_name,city,region,manager_name\n")
     with pytest.raises(DeliveryError, match="dim_customer"):
@@ -137,3 +158,31 @@ def test_a_quarantined_load_breaks_no_constraint_and_loses_no_record(spark, ware
     customers, stores, products, sales = stored.values()
     assert check_foreign_keys(sales, customers, products, stores).isEmpty()
     assert sum(rows.count() for rows in [*stored.values(), warehouse.read(QUARANTINE)]) == outcomes.count()
+
+
+@pytest.fixture
+def further_sales(warehouse, shop, tmp_path):
+    import_sources(shop, warehouse)
+    records = [f"{start},2024-06-01,2,10,0" for start in ("20,1,1,1", "20,2,1,1", "8,1,1,1", "21,1,99,1", "22,1,1")]
+    (tmp_path / "sales.csv").write_text("\n".join([SALES_FEED.header, *records]))
+    return str(tmp_path)
+
+
+def test_an_append_is_checked_against_the_stored_tables(warehouse, further_sales):
+    with pytest.raises(LoadRefused, match="4 bad"):
+        appending.append_csv_delivery(warehouse, "june", further_sales, strict=True)
+    with stopped_at(warehouse, "replace_partitions", call=3):
+        appending.append_csv_delivery(warehouse, "june", further_sales)
+    report = appending.append_csv_delivery(warehouse, "june", further_sales)
+    assert sorted(as_text(report)) == ["duplicate_key 2", "loaded 1", "malformed 1", "unknown_reference 1"]
+    assert appending.append_csv_delivery(warehouse, "june", further_sales) is None
+    added = warehouse.read("sales_fact").where("delivery = 'june'")
+    assert as_text(added, "transaction_id", "customer_id", "total_amount", "profit") == ["20 1 20.00 8.00"]
+    assert warehouse.read("delivery_quarantine").count() == 4
+
+
+def test_new_keys_continue_from_the_highest_stored(warehouse, further_sales):
+    for delivery in ("first", "second"):
+        appending.append_csv_delivery(warehouse, delivery, further_sales, renumber=True)
+    added = warehouse.read("sales_fact").where("delivery != 'full'").orderBy("transaction_id")
+    assert as_text(added, "transaction_id", "delivery") == ["9 first", "10 first", "11 second", "12 second"]

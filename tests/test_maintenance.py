@@ -7,8 +7,9 @@ import pytest
 from tests.comparison import as_text, rows_of
 from tests.interruption import stopped_at
 from tests.shop import day, money, sale
-from tillhouse.plans import changes, incremental, publishing
-from tillhouse.plans.star_schema import create_star_schema, import_sources
+from tillhouse.plans import changes, compaction, incremental, publishing
+from tillhouse.plans.star_schema import create_star_schema, import_sources, store_table
+from tillhouse.schema import SALES_FACT
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -54,6 +55,50 @@ def test_a_full_load_is_a_new_starting_point(loaded, shop, source_of):
     assert loaded.read("sales_fact").count() == 18
 
 
+@pytest.mark.parametrize(("step", "rows"), [("_add_partitions", 10), ("_rename", 10), ("_promote", 19)])
+def test_a_full_load_stopped_while_switching_loses_no_rows(loaded, shop, step, rows):
+    with stopped_at(loaded, step):
+        store_table(loaded, SALES_FACT, shop.sales.union(shop.sales))
+    restarted = Warehouse(loaded.spark, loaded.database)
+    incremental.append_delivery(restarted, "monday", shop.sales.limit(1), shop.products)
+    assert restarted.read("sales_fact").count() == rows
+
+
+@pytest.mark.parametrize("step", ["_add_partitions", "_promote"])
+def test_compaction_keeps_the_rows_and_each_delivery_once(spark, shop, tmp_path, step):
+    def contents():
+        return rows_of(warehouse.read("sales_fact").drop("delivery"))
+
+    warehouse = Warehouse(spark, f"compacting{step}", str(tmp_path / "with space"))
+    import_sources(shop, warehouse)
+    for name in ("monday", "tuesday"):
+        incremental.append_delivery(warehouse, name, shop.sales, shop.products)
+    incremental.write_delivery(warehouse, "unfinished", shop.sales, shop.products)
+    before, described = contents(), warehouse.properties("sales_fact")
+    with stopped_at(warehouse, step):
+        compaction.compact_fact(warehouse)
+    assert contents() == before
+
+    compaction.compact_fact(warehouse)
+    assert not incremental.append_delivery(warehouse, "monday", shop.sales, shop.products)
+    assert incremental.append_delivery(warehouse, "unfinished", shop.sales, shop.products)
+    assert (contents(), warehouse.properties("sales_fact")) == (before, described)
+    assert {name for _, name in warehouse.partitions("sales_fact")} == {"full", "compacted", "unfinished"}
+
+
+def test_catalog_work_does_not_grow_with_earlier_deliveries(spark, loaded, shop, monkeypatch):
+    def catalog_work(name):
+        answers, run = [], spark.sql
+        with monkeypatch.context() as patch:
+            patch.setattr(spark, "sql", lambda statement: answers.append(run(statement)) or answers[-1])
+            incremental.append_delivery(loaded, name, shop.sales, shop.products)
+            publishing._pin(loaded, ["sales_fact"])
+        return [len(answer.collect()) for answer in answers]
+
+    _, second, _, fourth = map(catalog_work, "abcd")
+    assert second == fourth
+
+
 def test_a_recreated_fact_takes_earlier_deliveries_again(warehouse, shop):
     incremental.append_delivery(warehouse, "monday", shop.sales, shop.products)
     create_star_schema(warehouse, replace=True)
@@ -61,7 +106,7 @@ def test_a_recreated_fact_takes_earlier_deliveries_again(warehouse, shop):
     assert warehouse.read("sales_fact").count() == 9
 
 
-@pytest.mark.parametrize("name", ["full", "corrections", "", "a/b"])
+@pytest.mark.parametrize("name", ["full", "corrections", "compacted", "", "a/b"])
 def test_a_delivery_cannot_take_a_reserved_or_unsafe_name(warehouse, shop, name):
     with pytest.raises(ValueError, match="cannot name"):
         incremental.append_delivery(warehouse, name, shop.sales, shop.products)
@@ -100,6 +145,19 @@ def test_corrections_move_void_and_add_sales(loaded, shop, source_of):
     assert {month for month, _ in loaded.partitions("sales_fact")} == {"2023-01-01", "2023-02-01", "2023-05-01"}
 
 
+def test_only_new_corrections_cause_writes(loaded, source_of):
+    def merge(*rows):
+        changes.merge_sales_corrections(loaded, source_of(sales_corrections=rows).corrections)
+        return files_of(loaded, "sales_fact") | files_of(loaded, changes.LATEST_CORRECTIONS)
+
+    applied = [correction(1, 1, 5, on="2023-05-01"), correction(2, 2, 5, on="2023-06-01")]
+    assert merge(*applied) == merge() == merge(*applied, correction(3, 1, 4))
+    may = files_of(loaded, "sales_fact", "2023-05")
+    merge(correction(4, 3, 5, on="2023-06-02"))
+    assert files_of(loaded, "sales_fact", "2023-05") == may
+    assert sorted(as_text(loaded.read("sales_fact").where("sale_month = '2023-06-01'"), "transaction_id")) == ["2", "3"]
+
+
 def test_a_late_old_update_neither_undoes_a_change_nor_revives_a_customer(loaded, source_of):
     def update(number, customer, january_day, name=None):
         return number, customer, datetime(2025, 1, january_day), name is None, name, None, None, None, None

@@ -21,7 +21,7 @@ from tillhouse.sources.csv_files import csv_sink, read_csv
 from tillhouse.sources.delivery import DeliveryError, read_delivery, unpack_delivery
 from tillhouse.sources.jdbc import Database, jdbc_sink
 from tillhouse.sources.layout import LOOKUP_KEYS, clustered_fact_write, sales_in
-from tillhouse.sources.scratch import materialize, materialized, shared_folder
+from tillhouse.sources.scratch import Passes, materialize, materialized, shared_folder
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -88,7 +88,7 @@ def test_lines_are_numbered_in_order_across_files_and_tasks(spark, tmp_path):
 
 
 def test_unpacking_writes_lines_verbatim(spark, source_of, tmp_path):
-    lines = [text for text in TEXTS if text and not {"\r", "\n"} & set(text)]
+    lines = [text for text in (*TEXTS, "\x1ehex:41") if text]
     archive = [(number, "stores", "stores_1.csv", line) for number, line in enumerate(lines, start=2)]
     unpack_delivery(source_of(csv_lines=archive).csv_lines, str(tmp_path), [STORES_FEED])
     header = (1, "stores", "stores_1.csv", STORES_FEED.header)
@@ -140,6 +140,29 @@ def test_rows_doubled_by_a_retried_task_are_noticed(spark, database, monkeypatch
     assert rows_of(jdbc_sink(spark.range(2), database, "published", "id")) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("refusal", ["check constraint", "truncation"])
+def test_a_failed_export_leaves_the_database_table_as_it_was(spark, database, monkeypatch, refusal):
+    if refusal == "truncation":
+        monkeypatch.setattr("tillhouse.sources.jdbc._TEXT_AS_CLOB", ())
+
+    def publish(name):
+        rows = spark.createDataFrame([(1, name)], "id int, name string")
+        return jdbc_sink(rows, database, "published", "id", max_lengths={"name": 5})
+
+    stored = publish("short")
+    with pytest.raises(Exception, match="truncation"):
+        publish("far too long")
+    assert rows_of(stored) == [(1, "short")]
+
+
+def test_a_large_file_without_text_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "numbers.csv").write_text("\n".join(["id", *map(str, range(5000))]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = read_csv(session, str(tmp_path), "id int").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in rows) == list(range(5000)) and len({row.task for row in rows}) > 5
+
+
 def test_replacing_a_table_replaces_its_schema(warehouse, shop, texts):
     warehouse.replace("things", shop.stores)
     assert rows_of(warehouse.replace("things", texts)) == rows_of(texts)
@@ -191,6 +214,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert not file.parent.exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert passes.store(first.union(first)).count() == 6
+    assert not file.parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

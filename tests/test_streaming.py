@@ -6,10 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.comparison import as_text
+from tests.comparison import as_text, plan_of, rows_of
 from tests.interruption import stopped_at
 from tests.shop import sale
+from tillhouse.plans import compaction
 from tillhouse.schema import PROMO_SALES_FEED, SALES_FEED
+from tillhouse.session import configured
+from tillhouse.sources.delivery import unpack_delivery
 from tillhouse.streaming import customers, ingest, revenue
 from tillhouse.streaming.runner import watch_sales
 
@@ -66,6 +69,39 @@ def test_copies_are_recognised_across_restarts(sales, feed, warehouse):
     assert sorted(as_text(stored, "transaction_id", "quantity")) == ["1 1", "1 2", "2 1"]
 
 
+def test_the_search_for_copies_is_pushed_into_the_scan(spark, sales, feed, warehouse):
+    feed(ingest.stream_dedup_sales(sales, warehouse), sale(7), sale(9, on="2023-01-06"), sale(20, on="2023-02-01"))
+    stored = warehouse.read(ingest.DISTINCT_SALES)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(ingest._possible_copies(stored, stored.where("transaction_id < 10")))
+    assert "LessThanOrEqual(sale_date,2023-01-06)" in plan and "GreaterThanOrEqual(transaction_id,7)" in plan
+    assert "= 2023-01-01" in plan.partition("PartitionFilters")[2]
+
+
+def test_merged_batches_keep_every_row_once(sales, feed, shop, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "BATCHES_PER_MERGE", 2)
+    job = ingest.stream_fact_ingest(sales, shop.products, warehouse)
+    for number in range(5):
+        feed(job, sale(number))
+    assert rows_of(warehouse.read("sales_fact").select("transaction_id")) == [(number,) for number in range(5)]
+    assert sorted(delivery[-2:] for _, delivery in warehouse.partitions("sales_fact")) == ["-0", "-4"]
+    compaction.compact_fact(warehouse, min_deliveries=1)
+    assert as_text(warehouse.read("sales_fact").where("delivery != 'compacted'"), "transaction_id") == ["4"]
+
+
+def test_the_quarantine_holds_real_names_and_lines(source_of, shop, landing, warehouse, tmp_path):
+    # One record has a line break, and one file has its header in second place, on purpose.
+    name, sound, broken = f"sales of May/{'é' * 300}.csv", "1,1,1,1,2023-01-05,3,10,30", "2,1\r\n1"
+    archive = source_of(csv_lines=[(1, "sales", name, sound), (2, "sales", name, broken)]).csv_lines
+    unpack_delivery(archive, str(landing), [SALES_FEED])
+    (landing / "sales_late.csv").write_text(f"{sound}\n{SALES_FEED.header}\n")
+    catch_up_with_a_stop(ingest.stream_csv_ingest(str(landing), warehouse, shop.products), tmp_path / "checkpoint")
+    quarantined = warehouse.read(ingest.QUARANTINED_SALES).select("file_name", "line_text", "reason")
+    assert rows_of(quarantined) == [(name, broken, "malformed"), ("sales_late.csv", sound, "wrong_header")]
+    assert rows_of(warehouse.read(ingest.FILE_LOG).select("file_name")) == [(name,), ("sales_late.csv",)]
+    assert as_text(warehouse.read("sales_fact"), "transaction_id", "profit") == ["1 12.00"]
+
+
 def test_each_landed_file_is_loaded_once(landing, warehouse, tmp_path):
     # The second record is corrupted, and the last file's columns are swapped, on purpose.
     job = ingest.stream_csv_ingest(str(landing), warehouse)
@@ -107,13 +143,14 @@ def test_a_target_stays_reached_after_returns(sales, feed, shop, source_of, ware
 def test_a_returned_leader_gives_way_to_a_product_outside_the_list(sales, feed, shop, warehouse):
     job = revenue.stream_top_products(sales, shop.products, warehouse, n=1)
     feed(job, sale(1, product=1, quantity=3), sale(2, product=2, quantity=2), sale(3, on="2023-02-01"))
+    feed(job, sale(5, product=5))
     feed(job, sale(4, product=1, quantity=-2))
     ranking = as_text(warehouse.read(revenue.TOP_PRODUCTS), "sale_month", "product_id", "revenue")
-    assert sorted(ranking) == ["2023-01-01 2 20.00", "2023-02-01 1 10.00"]
+    assert sorted(ranking) == ["2023-01-01 2 20.00", "2023-01-01 5 10.00", "2023-02-01 1 10.00"]
 
 
 def test_profiles_are_updated_and_others_kept(sales, feed, warehouse):
-    job = customers.stream_customer_metrics(sales, warehouse, buckets=1)
+    job = customers.stream_customer_metrics(sales, warehouse)
     feed(job, sale(1, customer=1), sale(2, customer=2))
     feed(job, sale(3, customer=1, on="2022-12-31"), sale(4, customer=3, on=None))
     assert sorted(as_text(customers.customer_metrics(warehouse, date(2023, 1, 6)))) == [
@@ -132,3 +169,20 @@ def test_a_late_sale_unites_two_spells(sales, feed, warehouse):
     assert spells() == ["2023-01-01 2023-04-01 2 20.00 True", "2023-07-01 2023-07-01 1 10.00 False"]
     feed(job, sale(4, on="2023-04-02"))
     assert spells() == ["2023-01-01 2023-07-01 4 40.00 False"]
+
+
+@pytest.mark.parametrize("table", ["customer_profiles", "customer_spells", "monthly_product_revenue"])
+def test_a_batch_writes_only_what_it_changed_until_a_merge(sales, feed, shop, warehouse, monkeypatch, table):
+    monkeypatch.setattr(compaction, "BATCHES_PER_MERGE", 2)
+    job = {
+        "customer_profiles": customers.stream_customer_metrics(sales, warehouse),
+        "customer_spells": customers.stream_customer_spells(sales, warehouse),
+        "monthly_product_revenue": revenue.stream_top_products(sales, shop.products, warehouse),
+    }[table]
+    feed(job, *[sale(number, customer=number, product=number) for number in range(50)])
+    earlier_files = set(warehouse.read(table).inputFiles())
+    feed(job, sale(50))
+    assert earlier_files < set(warehouse.read(table).inputFiles())
+    assert rows_of(warehouse.read(table).groupBy("batch_id").count()) == [(0, 50), (1, 1)]
+    feed(job, sale(51))
+    assert rows_of(warehouse.read(table).groupBy("batch_id").count()) == [(0, 49), (1, 1), (2, 1)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.etl.calendar import calendar_of_sales
 from tillhouse.jobs import ready_made_jobs
-from tillhouse.plans import changes, incremental, loading, publishing, star_schema
+from tillhouse.plans import appending, changes, compaction, incremental, loading, publishing, star_schema
 from tillhouse.quality.constraints import audit_star
 from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, LOADED_TABLES, SALES_FACT
 from tillhouse.session import build_session
@@ -23,7 +23,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import customers, ingest, revenue
 from tillhouse.streaming.runner import StreamJob, watch_sales
 
-STREAMS = ("fact", "csv", "dedup", "daily-revenue", "targets", "top-products", "profiles", "spells")
+STREAMS = ("fact", "csv", "csv-fact", "dedup", "daily-revenue", "targets", "top-products", "profiles", "spells")
 
 _ROWS_SHOWN = 50
 
@@ -66,6 +66,24 @@ def _append(warehouse: Warehouse, given: Namespace) -> None:
     print("loaded" if is_new else "already loaded")
 
 
+def _append_csv(warehouse: Warehouse, given: Namespace) -> DataFrame | None:
+    """Check a named folder of sales CSV files and add it to the fact, once."""
+    report = appending.append_csv_delivery(warehouse, given.delivery, given.csv_dir, given.strict, given.renumber)
+    if report is None:
+        print("already loaded")
+    return report
+
+
+def _load_targets(warehouse: Warehouse, given: Namespace) -> None:
+    """Replace the regions' monthly targets from CSV files."""
+    appending.load_targets(warehouse, given.path)
+
+
+def _compact(warehouse: Warehouse, given: Namespace) -> None:
+    """Merge each month's finished deliveries of the fact into one partition."""
+    compaction.compact_fact(warehouse, given.min_deliveries)
+
+
 def _merge_corrections(warehouse: Warehouse, given: Namespace) -> None:
     """Apply a Parquet feed of corrected and voided sales."""
     feed = read_source(warehouse.spark, "sales_corrections", given.path)
@@ -94,7 +112,8 @@ def _summarise(warehouse: Warehouse, given: Namespace) -> None:
 
 def _publish_reports(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Publish the fourteen standard reports as tables of another database."""
-    return publishing.report_suite(warehouse, Warehouse(warehouse.spark, given.output_database), given.as_of)
+    output = Warehouse(warehouse.spark, given.output_database)
+    return publishing.report_suite(warehouse, output, given.as_of, given.target_month)
 
 
 def _publish_dashboard(warehouse: Warehouse, _given: Namespace) -> None:
@@ -108,15 +127,24 @@ def _export_csv(warehouse: Warehouse, given: Namespace) -> None:
     csv_sink(warehouse.read(given.table), given.folder)
 
 
+def _database(given: Namespace) -> Database:
+    return Database(given.url, json.loads(given.properties.read_text()) if given.properties else {})
+
+
 def _export_jdbc(warehouse: Warehouse, given: Namespace) -> None:
     """Replace the table of the same name in a relational database."""
-    properties = json.loads(given.properties.read_text()) if given.properties else {}
-    jdbc_sink(warehouse.read(given.table), Database(given.url, properties), given.table, given.split_by)
+    jdbc_sink(warehouse.read(given.table), _database(given), given.table, given.split_by)
+
+
+def _export_star(warehouse: Warehouse, given: Namespace) -> None:
+    """Replace the dimensions and the fact in a relational database, with their declared lengths."""
+    publishing.publish_star_to_database(warehouse, _database(given))
 
 
 def _stream_job(warehouse: Warehouse, given: Namespace) -> StreamJob:
-    if given.stream == "csv":
-        return ingest.stream_csv_ingest(given.landing, warehouse)
+    if given.stream in ("csv", "csv-fact"):
+        products = warehouse.read(DIM_PRODUCT.name) if given.stream == "csv-fact" else None
+        return ingest.stream_csv_ingest(given.landing, warehouse, products)
     sales = watch_sales(warehouse.spark, given.landing)
     match given.stream:
         case "fact":
@@ -169,24 +197,32 @@ def _parser() -> ArgumentParser:
     on_warehouse("fill-calendar", _fill_calendar)
     on_warehouse("audit", _audit)
     on_warehouse("append", _append, "delivery", "path")
+    append = on_warehouse("append-csv", _append_csv, "delivery", "csv_dir")
+    append.add_argument("--strict", action="store_true", help="refuse the delivery instead of quarantining records")
+    append.add_argument("--renumber", action="store_true", help="give the sales new keys after the highest stored")
+    on_warehouse("load-targets", _load_targets, "path")
+    on_warehouse("compact", _compact).add_argument("--min-deliveries", type=int, default=2)
     on_warehouse("merge-corrections", _merge_corrections, "path")
     on_warehouse("upsert-customers", _upsert_customers, "path")
     on_warehouse("restate-profit", _restate_profit, "path").add_argument("--as-of", **as_of)
     on_warehouse("summarise", _summarise).add_argument("--since", type=datetime.fromisoformat)
-    on_warehouse("publish-reports", _publish_reports, "output_database").add_argument("--as-of", **as_of)
+    reports = on_warehouse("publish-reports", _publish_reports, "output_database")
+    reports.add_argument("--as-of", **as_of)
+    reports.add_argument("--target-month", type=date.fromisoformat, help="a day of the month whose targets to use")
     on_warehouse("publish-dashboard", _publish_dashboard)
     on_warehouse("export-csv", _export_csv, "table", "folder")
 
     export = on_warehouse("export-jdbc", _export_jdbc, "table", "url")
     export.add_argument("split_by", help="a whole-number column by which to read the table back in parallel")
-    export.add_argument("--properties", type=Path, help="a JSON file of connection properties, such as credentials")
+    for command in (export, on_warehouse("export-star", _export_star, "url")):
+        command.add_argument("--properties", type=Path, help="a JSON file of connection properties and credentials")
 
     stream = on_warehouse("stream", _stream)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("landing")
     stream.add_argument("checkpoint")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    stream.add_argument("--targets-table", default="region_targets")
+    stream.add_argument("--targets-table", default=star_schema.REGION_TARGETS)
 
     run = commands.add_parser("run", help="Run a ready-made job on a folder of source tables.")
     run.set_defaults(action=_run_job)

@@ -1,5 +1,6 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -28,6 +29,11 @@ class Period:
         """The ``days`` days that end on the eve of ``day``."""
         return cls(day - timedelta(days), day - timedelta(1))
 
+    @classmethod
+    def month_of(cls, day: date) -> "Period":
+        """The calendar month that holds ``day``."""
+        return cls.starting(day.replace(day=1), monthrange(day.year, day.month)[1])
+
     @property
     def length(self) -> int:
         return (self.last - self.first).days + 1

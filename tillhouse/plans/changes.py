@@ -2,6 +2,7 @@
 
 A feed may repeat changes, deliver them out of order or come in pieces. The newest change per key is
 therefore kept in a table of its own, deletions included, and an older one never takes effect.
+Jobs store what they are about to apply before they start, so the next run finishes a stopped one.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import LOADED_AT, TRADING_PERIOD
 from tillhouse.etl.measures import profit_enrich
+from tillhouse.functions.dates import sale_month
 from tillhouse.functions.money import line_profit, total
 from tillhouse.operators.groups import latest_per_key
 from tillhouse.operators.lookup import lookup
@@ -21,6 +23,7 @@ from tillhouse.plans.star_schema import (
     FACT_PARTITIONS,
     LATEST_CORRECTIONS,
     LATEST_CUSTOMER_UPDATES,
+    PENDING_CORRECTIONS,
     declared_rows,
     fact_rows,
     store_table,
@@ -31,19 +34,41 @@ from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.tranches import in_tranches
 from tillhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
 
+_CORRECTION_ORDER = ["corrected_at", "correction_id"]
+
 
 def _record_latest(
     warehouse: Warehouse, table: str, feed: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Fold the feed into the stored newest change per key, and return all of those.
-
-    Jobs record first and then apply all that is recorded, so the next run finishes a stopped one.
-    """
+    """Fold the feed into the stored newest change per key, and return all of those."""
     if warehouse.exists(table):
         feed = feed.unionByName(warehouse.read(table))
     return warehouse.replace(table, latest_per_key(feed, keys, order))
 
 
+def _unapplied(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
+    """The newest correction per transaction, of these and a stopped run's, where it is newer than the applied one."""
+    key, version = SALES_FACT.key, F.struct(*_CORRECTION_ORDER)
+    if warehouse.exists(PENDING_CORRECTIONS):
+        corrections = corrections.unionByName(warehouse.read(PENDING_CORRECTIONS))
+    newest = latest_per_key(corrections, [key], _CORRECTION_ORDER)
+    if not warehouse.exists(LATEST_CORRECTIONS):
+        return newest
+    compared = newest.join(warehouse.read(LATEST_CORRECTIONS).select(key, version.alias("applied")), key, "left")
+    return compared.where(F.col("applied").isNull() | (version > F.col("applied"))).select(*newest.columns)
+
+
+def _apply_corrections(warehouse: Warehouse, winners: DataFrame, products: DataFrame | None) -> None:
+    key, fact = SALES_FACT.key, warehouse.read(SALES_FACT.name)
+    corrected = winners.where(~F.col("is_void")).withColumnRenamed("corrected_at", LOAD_TIME.name)
+    gaining = partitions_of(corrected.select(sale_month(), F.lit(CORRECTIONS).alias("delivery")), FACT_PARTITIONS)
+    touched = gaining | partitions_of(lookup(fact, winners.select(key), key, "left_semi"), FACT_PARTITIONS)
+    kept = lookup(in_partitions(fact, FACT_PARTITIONS, touched), winners.select(key), key, "left_anti")
+    added = fact_rows(corrected if products is None else profit_enrich(corrected, products), CORRECTIONS)
+    merged = kept.hint("rebalance", *FACT_PARTITIONS).unionByName(added)
+    warehouse.replace_partitions(SALES_FACT.name, merged, FACT_PARTITIONS, touched)
+
+
 def merge_sales_corrections(
     warehouse: Warehouse, corrections: DataFrame, products: DataFrame | None = None
 ) -> None:
@@ -52,20 +77,14 @@ def merge_sales_corrections(
     All rows of the transaction go. Unless the correction is a void, one row with its values takes
     their place, in the month of its own date and in the delivery ``corrections``. That row has no
     discount or promotion, since a correction states none, and has a profit if ``products`` is given.
-    Only partitions that hold an outdated row or gain one are rewritten; finding them reads nothing
-    but the fact's ids.
+    Corrections that earlier runs applied or outdated cause no work. Only partitions that hold an
+    outdated row or gain one are rewritten; finding them reads nothing but the fact's ids.
     """
-    key = SALES_FACT.key
-    latest = _record_latest(warehouse, LATEST_CORRECTIONS, corrections, [key], ["corrected_at", "correction_id"])
-    corrected = latest.where(~F.col("is_void")).withColumnRenamed("corrected_at", LOAD_TIME.name)
-    if products is not None:
-        corrected = profit_enrich(corrected, products)
-
-    fact, ids = warehouse.read(SALES_FACT.name), latest.select(key)
-    outdated = partitions_of(lookup(fact, ids, key, "left_semi"), FACT_PARTITIONS)
-    kept = lookup(fact.where(in_partitions(FACT_PARTITIONS, outdated)), ids, key, "left_anti")
-    merged = kept.hint("rebalance", *FACT_PARTITIONS).unionByName(fact_rows(corrected, CORRECTIONS))
-    warehouse.replace_partitions(SALES_FACT.name, merged, FACT_PARTITIONS, outdated)
+    pending = warehouse.replace(PENDING_CORRECTIONS, _unapplied(warehouse, corrections))
+    if not pending.isEmpty():
+        _apply_corrections(warehouse, pending, products)
+        _record_latest(warehouse, LATEST_CORRECTIONS, pending, [SALES_FACT.key], _CORRECTION_ORDER)
+    warehouse.drop(PENDING_CORRECTIONS)
 
 
 def upsert_customers(warehouse: Warehouse, updates: DataFrame, loaded_at: datetime | None = None) -> None:
@@ -106,7 +125,7 @@ def _costs_on(warehouse: Warehouse, cost_updates: DataFrame, as_of: date) -> Dat
 def _rewrite_profit(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
     """Rewrite the fact's partitions in which a sale's profit disagrees with its product's ``new_cost``.
 
-    Returns each product's ``sale_rows`` and ``old_profit``, which the search for those partitions yields.
+    Returns each product's ``sale_rows``, ``old_profit`` and ``new_profit``, which the search for them yields.
     """
     key, fact = DIM_PRODUCT.key, warehouse.read(SALES_FACT.name)
     due = F.when(F.col("new_cost").isNull(), F.col("profit")).otherwise(line_profit("new_cost"))
@@ -116,14 +135,16 @@ def _rewrite_profit(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("sale_rows"),
             total(line_profit("old_cost")).alias("old_profit"),
+            total(due).alias("new_profit"),
             F.bool_and(F.col("profit").eqNullSafe(due)).alias("agrees"),
         )
     )
     per_product, per_partition = affected.where(F.col(key).isNotNull()), affected.where(F.col(key).isNull())
-    outdated = in_partitions(FACT_PARTITIONS, partitions_of(per_partition.where(~F.col("agrees")), FACT_PARTITIONS))
-    restated = lookup(fact.where(outdated), costs, key).withColumn("profit", due).select(*fact.columns)
+    disagreeing = partitions_of(per_partition.where(~F.col("agrees")), FACT_PARTITIONS)
+    outdated = in_partitions(fact, FACT_PARTITIONS, disagreeing)
+    restated = lookup(outdated, costs, key).withColumn("profit", due).select(*fact.columns)
     warehouse.replace_partitions(SALES_FACT.name, restated.hint("rebalance", *FACT_PARTITIONS), FACT_PARTITIONS)
-    return per_product.select(key, "sale_rows", "old_profit")
+    return per_product.select(key, "sale_rows", "old_profit", "new_profit")
 
 
 def restate_profit(warehouse: Warehouse, cost_updates: DataFrame, as_of: date) -> DataFrame:
@@ -135,10 +156,8 @@ def restate_profit(warehouse: Warehouse, cost_updates: DataFrame, as_of: date) -
     skips the partitions that are done.
     """
     key, costs = DIM_PRODUCT.key, _costs_on(warehouse, cost_updates, as_of)
-    before = _rewrite_profit(warehouse, costs)
-    after = warehouse.read(SALES_FACT.name).groupBy(key).agg(total("profit").alias("new_profit"))
     changed = costs.where(~F.col("old_cost").eqNullSafe(F.col("new_cost")))
-    report = materialize(changed.join(before, key, "left").join(after, key, "left").fillna({"sale_rows": 0}))
+    report = changed.join(_rewrite_profit(warehouse, costs), key, "left").fillna({"sale_rows": 0})
 
     products = warehouse.read(DIM_PRODUCT.name).join(costs, key, "left")
     store_table(warehouse, DIM_PRODUCT, products.withColumn("unit_cost", F.coalesce("new_cost", "unit_cost")))

@@ -10,7 +10,7 @@ from tillhouse.defaults import LAST_CLOSE
 from tillhouse.etl.measures import profit_enrich
 from tillhouse.functions.dates import sale_month, wall_clock
 from tillhouse.functions.money import total
-from tillhouse.plans.star_schema import CORRECTIONS, DELIVERY_LOG, FACT_PARTITIONS, FULL_LOAD, fact_rows
+from tillhouse.plans.star_schema import COMPACTED, CORRECTIONS, DELIVERY_LOG, FACT_PARTITIONS, FULL_LOAD, fact_rows
 from tillhouse.schema import SALES_FACT
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
@@ -20,27 +20,35 @@ MONTHLY_SUMMARY = "monthly_store_summary"
 _SUMMARY_PARTITIONS = ["sale_month"]
 
 
+def _check_name(delivery: str) -> None:
+    if delivery in (FULL_LOAD, CORRECTIONS, COMPACTED) or not re.fullmatch(r"[A-Za-z0-9][\w.-]*", delivery):
+        raise ValueError(f"{delivery!r} cannot name a delivery")
+
+
+def is_delivered(warehouse: Warehouse, delivery: str) -> bool:
+    """Whether the delivery is finished, which it is once the table ``delivery_log`` has it."""
+    _check_name(delivery)
+    return (delivery,) in warehouse.partitions(DELIVERY_LOG, delivery=delivery)
+
+
 def write_delivery(warehouse: Warehouse, delivery: str, sales: DataFrame, products: DataFrame) -> None:
     """Store the sales, with their profit, as the fact's partitions for this delivery.
 
     Each row goes to the month of its date, however late it is. Other deliveries' files are not
     touched, and writing the same delivery again replaces it.
     """
-    if delivery in (FULL_LOAD, CORRECTIONS) or not re.fullmatch(r"[A-Za-z0-9][\w.-]*", delivery):
-        raise ValueError(f"{delivery!r} cannot name a delivery")
+    _check_name(delivery)
     rows = fact_rows(profit_enrich(sales, products), delivery)
-    stored = warehouse.partitions(SALES_FACT.name) if warehouse.exists(SALES_FACT.name) else ()
-    earlier_attempt = [(month, name) for month, name in stored if name == delivery]
+    earlier_attempt = warehouse.partitions(SALES_FACT.name, delivery=delivery)
     warehouse.replace_partitions(SALES_FACT.name, rows, FACT_PARTITIONS, earlier_attempt)
 
 
 def append_delivery(warehouse: Warehouse, delivery: str, sales: DataFrame, products: DataFrame) -> bool:
     """Add a named delivery of sales to the fact exactly once. Returns False if it was there already.
 
-    A delivery counts as finished once it is in the table ``delivery_log``. After a stop before that
-    entry, offering the delivery again writes over the unfinished attempt.
+    After a stop before its entry in the log, offering the delivery again writes over the unfinished attempt.
     """
-    if warehouse.exists(DELIVERY_LOG) and (delivery,) in warehouse.partitions(DELIVERY_LOG):
+    if is_delivered(warehouse, delivery):
         return False
     write_delivery(warehouse, delivery, sales, products)
     written = warehouse.read(SALES_FACT.name).where(F.col("delivery") == delivery)
@@ -101,8 +109,8 @@ def refresh_monthly_summary(warehouse: Warehouse, sales: DataFrame, since: datet
     """
     sales = _by_month(sales)
     is_new = F.col("created_at").isNull() | (F.col("created_at") >= wall_clock(since))
-    touched = in_partitions(_SUMMARY_PARTITIONS, partitions_of(sales.where(is_new), _SUMMARY_PARTITIONS))
-    warehouse.replace_partitions(MONTHLY_SUMMARY, _summarise(sales.where(touched), is_new), _SUMMARY_PARTITIONS)
+    touched = in_partitions(sales, _SUMMARY_PARTITIONS, partitions_of(sales.where(is_new), _SUMMARY_PARTITIONS))
+    warehouse.replace_partitions(MONTHLY_SUMMARY, _summarise(touched, is_new), _SUMMARY_PARTITIONS)
 
 
 def run_refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 import hashlib
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF
+from tillhouse.functions.dates import Period
 from tillhouse.functions.money import total
 from tillhouse.operators.groups import stack
-from tillhouse.plans.star_schema import import_sources
+from tillhouse.plans.star_schema import FACT_PARTITIONS, REGION_TARGETS, import_sources
 from tillhouse.reports.cohorts import cohort_retention
 from tillhouse.reports.customers import frequent_buyers
 from tillhouse.reports.dashboard import dashboard_extract
@@ -30,9 +31,10 @@ from tillhouse.reports.revenue import (
 )
 from tillhouse.reports.rfm import rfm_segments
 from tillhouse.reports.stores import avg_order_value_by_store, daily_store_sales
-from tillhouse.reports.targets import target_vs_actual
-from tillhouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, LOADED_TABLES, SALES_FACT, Table
+from tillhouse.reports.targets import STANDARD_TARGET_PERIOD, target_vs_actual
+from tillhouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, LOADED_TABLES, SALES_FACT
 from tillhouse.session import map_concurrently
+from tillhouse.sources.files import literal_path
 from tillhouse.sources.jdbc import Database, jdbc_sink
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
@@ -62,22 +64,25 @@ STANDARD_REPORTS = {
 _STATE_PROPERTY = "tillhouse.source_state"
 
 
-def _pin(warehouse: Warehouse) -> tuple[dict[Table, DataFrame], str]:
-    """The four tables as they are now, unaffected by later loads, and a fingerprint of that state."""
-    folders = {table: warehouse.live_folders(table.name) for table in LOADED_TABLES}
+def _pin(warehouse: Warehouse, names: Sequence[str]) -> tuple[dict[str, DataFrame], str]:
+    """The tables as they are now, unaffected by later loads, and a fingerprint of that state."""
+    folders = {name: warehouse.live_folders(name) for name in names}
 
-    def pinned(table: Table) -> DataFrame:
-        schema = warehouse.read(table.name).select(*table.columns).schema
-        return warehouse.spark.read.schema(schema).parquet(*folders[table])
+    def pinned(name: str) -> DataFrame:
+        schema = warehouse.read(name).drop(*FACT_PARTITIONS).schema
+        return warehouse.spark.read.schema(schema).parquet(*map(literal_path, folders[name]))
 
-    fingerprint = hashlib.sha256(repr(list(folders.values())).encode()).hexdigest()
-    return {table: pinned(table) for table in LOADED_TABLES}, fingerprint
+    return {name: pinned(name) for name in names}, hashlib.sha256(repr(folders).encode()).hexdigest()
 
 
-def _report_builders(tables: Mapping[Table, DataFrame], as_of: date) -> dict[str, Callable[[], DataFrame]]:
+def _report_builders(
+    tables: Mapping[str, DataFrame], as_of: date, target_month: date | None
+) -> dict[str, Callable[[], DataFrame]]:
     """Eight of the reports only add up amounts, so they share two summaries instead of scanning the fact."""
-    sales, customers = tables[SALES_FACT], tables[DIM_CUSTOMER]
-    products, stores = tables[DIM_PRODUCT], tables[DIM_STORE]
+    sales, customers = tables[SALES_FACT.name], tables[DIM_CUSTOMER.name]
+    products, stores = tables[DIM_PRODUCT.name], tables[DIM_STORE.name]
+    planned = Period.month_of(target_month) if target_month else STANDARD_TARGET_PERIOD
+    targets = tables[REGION_TARGETS].where(planned.holds("target_month")) if target_month else None
     revenue = total("total_amount").alias("total_amount")
     by_day = materialize(sales.groupBy("store_id", "sale_date").agg(revenue))
     by_product = materialize(sales.groupBy("product_id").agg(revenue, F.sum("quantity").alias("quantity")))
@@ -95,25 +100,27 @@ def _report_builders(tables: Mapping[Table, DataFrame], as_of: date) -> dict[str
         "frequent_buyers": lambda: frequent_buyers(sales, customers),
         "cohort_retention": lambda: cohort_retention(sales, customers),
         "rfm_segments": lambda: rfm_segments(sales, customers, as_of),
-        "target_vs_actual": lambda: target_vs_actual(by_day, stores),
+        "target_vs_actual": lambda: target_vs_actual(by_day, stores, targets, planned),
     }
 
 
-def report_suite(warehouse: Warehouse, output: Warehouse, as_of: date) -> DataFrame:
+def report_suite(warehouse: Warehouse, output: Warehouse, as_of: date, target_month: date | None = None) -> DataFrame:
     """Publish the fourteen standard reports over one state of ``warehouse`` as tables of ``output``.
 
     Each table remembers the state and date that it was made from, so a restart computes only the
     reports that are missing or outdated. Returns each published table's row count and control total.
+    With ``target_month``, sales are held against that month's stored targets instead of the standard plan.
     """
-    tables, fingerprint = _pin(warehouse)
-    state = f"{as_of} {fingerprint}"
+    names = [table.name for table in LOADED_TABLES]
+    tables, fingerprint = _pin(warehouse, [*names, REGION_TARGETS] if target_month else names)
+    state = f"{as_of} {target_month} {fingerprint}"
     due = [
         name
         for name in STANDARD_REPORTS
         if not output.exists(name) or output.properties(name).get(_STATE_PROPERTY) != state
     ]
     if due:
-        builders = _report_builders(tables, as_of)
+        builders = _report_builders(tables, as_of, target_month)
 
         def publish(name: str) -> None:
             output.publish(output.stage(name, builders[name](), properties={_STATE_PROPERTY: state}))
@@ -135,6 +142,14 @@ def publish_dashboard(output: Warehouse, sales: DataFrame, stores: DataFrame, pr
     return output.replace(DASHBOARD_EXTRACT, dashboard_extract(sales, stores, products))
 
 
+def publish_star_to_database(warehouse: Warehouse, database: Database) -> None:
+    """Replace the dimensions and then the fact in a relational database, in their declared columns and lengths."""
+    tables, _ = _pin(warehouse, [table.name for table in LOADED_TABLES])
+    for table in LOADED_TABLES:
+        lengths = {field.name: field.max_length for field in table.fields if field.max_length}
+        jdbc_sink(tables[table.name], database, table.name, table.key, lengths)
+
+
 def run_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the sources into a new warehouse and publish the standard reports from it."""
     warehouse = Warehouse.scratch(spark)

@@ -32,16 +32,21 @@ from tillhouse.sources.warehouse import StagedTable, Warehouse
 
 FACT_PARTITIONS = ("sale_month", "delivery")
 
-# The deliveries that hold the last full load and the rows written by corrections.
+# The deliveries that hold the last full load, the rows written by corrections, and compacted deliveries.
 FULL_LOAD = "full"
 CORRECTIONS = "corrections"
+COMPACTED = "compacted"
 
 # What has been added to and changed in the warehouse since its last full load.
 DELIVERY_LOG = "delivery_log"
+DELIVERY_QUARANTINE = "delivery_quarantine"
 LATEST_CORRECTIONS = "latest_sales_corrections"
+PENDING_CORRECTIONS = "pending_sales_corrections"
 LATEST_CUSTOMER_UPDATES = "latest_customer_updates"
 COST_HISTORY = "cost_history"
 
+REGION_TARGETS = "region_targets"
+
 _REQUIRED_PROPERTY = "tillhouse.required"
 
 
@@ -106,7 +111,8 @@ def stage_dimensions(
 
 
 def _drop_logs(warehouse: Warehouse) -> None:
-    for log in (DELIVERY_LOG, LATEST_CORRECTIONS, LATEST_CUSTOMER_UPDATES, COST_HISTORY):
+    corrections = (LATEST_CORRECTIONS, PENDING_CORRECTIONS)
+    for log in (DELIVERY_LOG, DELIVERY_QUARANTINE, *corrections, LATEST_CUSTOMER_UPDATES, COST_HISTORY):
         warehouse.drop(log)
 
 

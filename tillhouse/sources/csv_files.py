@@ -6,7 +6,7 @@ These are for exports and other trusted files. Deliveries that may be dirty are
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 _DIALECT = {
     "header": True,
@@ -28,10 +28,13 @@ def csv_sink(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read headed CSV files, inferring the types if there is no schema. Only an empty field is null.
 
-    A header that does not match the schema, or a value that does not fit it, fails the read. Since
-    a record may span lines, each file is read by one task: keep large tables in many files.
+    A header that does not match the schema, or a value that does not fit it, fails the read. A record
+    with text may span lines, so such a file is read by one task: keep large tables of text in many
+    files. Files of only numbers and dates, such as the sales, are split among tasks.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    has_text = declared is None or any(isinstance(field.dataType, StringType) for field in declared)
+    options = {**_DIALECT, "multiLine": has_text, "enforceSchema": False, "mode": "FAILFAST"}
     rows = spark.read.options(**options).csv(path, schema=schema, inferSchema=schema is None)
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     return rows.withColumns({name: F.nullif(F.col(f"`{name}`"), F.lit("")) for name in texts})

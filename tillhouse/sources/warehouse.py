@@ -13,12 +13,14 @@ from dataclasses import dataclass, field
 from itertools import dropwhile
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillhouse.functions.logic import any_of, is_among
 from tillhouse.sources.files import NewFolder, find
-from tillhouse.sources.scratch import materialized, scratch_folder
+from tillhouse.sources.scratch import scratch_folder
 
 # A partition's values as text, in the order of the table's partition columns.
 Partition = tuple[str | None, ...]
@@ -27,6 +29,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DEFINITION_PROPERTY = "tillhouse.definition"
 _VERSION_PREFIX = "version"
 
+# A table's successor has the first suffix while it is set up, and the second once it is complete.
+_DRAFT, _NEXT = "__draft", "__next"
+
 # The live folder and the one before it, which a reader may still be scanning.
 _VERSIONS_KEPT = 2
 
@@ -65,11 +70,24 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition
     return {tuple(row) for row in values.select([F.col(c).cast("string") for c in partition_by]).collect()}
 
 
-def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition]) -> Column:
-    """A filter for the rows of these partitions, which lets a scan skip all the others."""
-    levels = [F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)) for column in partition_by]
-    wanted = ["/".join(value or _NULL_PARTITION for value in partition) for partition in partitions]
-    return F.concat_ws("/", *levels).isin(wanted)
+def in_partitions(rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[Partition]) -> DataFrame:
+    """The rows of these partitions, by plain comparisons that a metastore can prune with."""
+    (first, *others), wanted, filters = partition_by, defaultdict(list), []
+    for value, *other_values in partitions:
+        wanted[tuple(other_values)].append(value)
+    for other_values, values in wanted.items():
+        filters.append(is_among(rows.schema[first], values))
+        for column, value in zip(others, other_values, strict=True):
+            filters[-1] &= is_among(rows.schema[column], [value])
+    return rows.where(any_of(filters))
+
+
+def _by_partition(folders: Iterable[str], partition_by: Sequence[str]) -> dict[Partition, str]:
+    return {_partition_at(_subfolder(folder, partition_by)): folder for folder in folders}
+
+
+def _subfolder(folder: str, partition_by: Sequence[str]) -> str:
+    return "/".join(folder.split("/")[-len(partition_by) :])
 
 
 @dataclass(frozen=True)
@@ -87,11 +105,10 @@ class StagedTable:
         rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
         return rows.select([_quoted(name) for name in self.schema.names])
 
-    def subfolders(self) -> dict[Partition, str]:
-        """Where each written partition lies below the folder."""
-        depth = len(self.partition_by)
-        paths = find(self.folder.spark, self.folder.path, "/".join(["*=*"] * depth)) if depth else []
-        return {_partition_at(tail): tail for tail in ("/".join(path.split("/")[-depth:]) for path in paths)}
+    def partition_folders(self) -> dict[Partition, str]:
+        """Where each written partition lies."""
+        pattern = "/".join("*=*" for _ in self.partition_by)
+        return _by_partition(find(self.folder.spark, self.folder.path, pattern) if pattern else [], self.partition_by)
 
     def definition(self) -> str:
         """The part of a ``CREATE TABLE`` statement that describes the table's shape."""
@@ -102,8 +119,8 @@ class StagedTable:
             clauses.append(f"COMMENT {_literal(self.comment)}")
         return " ".join(clauses)
 
-    def location_clause(self, subfolder: str = "") -> str:
-        return "LOCATION " + _literal(f"{self.folder.path}/{subfolder}")
+    def shape(self) -> str:
+        return hashlib.sha256(self.definition().encode()).hexdigest()
 
 
 class Warehouse:
@@ -128,28 +145,35 @@ class Warehouse:
         return f"{_quoted(self.database)}.{_quoted(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
+        """Whether the table exists, after finishing a replacement that was stopped between its last two steps."""
+        if self._is_listed(table):
+            return True
+        if self._is_listed(table + _NEXT):
+            self._promote(table)
+        return self._is_listed(table)
 
     def read(self, table: str) -> DataFrame:
         """The table as the catalog has it now, whichever application changed it last."""
-        self.spark.catalog.refreshTable(self.name(table))
+        if self.exists(table):
+            self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def properties(self, table: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
 
-    def partitions(self, table: str) -> set[Partition]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return {_partition_at(row.partition) for row in listed}
+    def partitions(self, table: str, **values: str) -> set[Partition]:
+        """The table's partitions, or only those in which the given columns have the given values."""
+        if not self.exists(table):
+            return set()
+        narrowed = _partition_clause(list(values), tuple(values.values())) if values else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {narrowed}").collect()
+        # Some metastores read the values as patterns, in which an underscore matches anything.
+        found = (_partition_at(row.partition) for row in listed)
+        return {partition for partition in found if set(values.values()) <= set(partition)}
 
     def live_folders(self, table: str) -> list[str]:
-        """The folders that hold the table's rows now, one per partition. Their files never change."""
-        columns = self.spark.catalog.listColumns(self.name(table))
-        partition_by = [column.name for column in columns if column.isPartition]
-        if not partition_by:
-            return [self._location_of(table)]
-        clauses = [_partition_clause(partition_by, partition) for partition in self.partitions(table)]
-        return sorted(self._location_of(table, clause) for clause in clauses)
+        """The folders that hold the table's rows now, from one listing. Their files never change."""
+        return sorted({unquote(file.rpartition("/")[0]) for file in self.read(table).inputFiles()})
 
     def superseded_folders(self, table: str) -> list[str]:
         """Folders that were written for the table and that it does not use, for a retention job to clear.
@@ -161,7 +185,8 @@ class Warehouse:
         return [path for path in versions if path.rpartition("/")[2] not in in_use]
 
     def drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self._unlist(table + _NEXT)
+        self._unlist(table)
 
     def stage(
         self,
@@ -181,27 +206,22 @@ class Warehouse:
     def publish(self, staged: StagedTable) -> None:
         """Make the staged rows and schema the whole table, creating it if need be.
 
-        An unpartitioned table that keeps its shape switches in one catalog call. Any other is set up
-        under a second name and renamed, so it is absent for a moment but never incomplete.
+        An unpartitioned table that is new or keeps its shape appears in one catalog call. Any other is
+        set up under a second name and renamed, so it is never seen incomplete.
         """
         table, name = staged.table, self.name(staged.table)
-        shape = hashlib.sha256(staged.definition().encode()).hexdigest()
-        properties = f"TBLPROPERTIES ({_property_list({**staged.properties, _DEFINITION_PROPERTY: shape})})"
-        can_switch = not staged.partition_by and self.exists(table)
-        if can_switch and self.properties(table).get(_DEFINITION_PROPERTY) == shape:
-            self.spark.sql(f"ALTER TABLE {name} SET {staged.location_clause()}")
+        if staged.partition_by:
+            self._succeed(staged, staged.partition_folders())
+            return
+        if not self.exists(table):
+            self._create(table, staged, {})
+        elif self.properties(table).get(_DEFINITION_PROPERTY) == staged.shape():
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(staged.folder.path)}")
             if staged.properties:
-                self.spark.sql(f"ALTER TABLE {name} SET {properties}")
+                self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_property_list(staged.properties)})")
         else:
-            successor = f"{table}__next"
-            self.drop(successor)
-            creation = f"{self.name(successor)} {staged.definition()} {staged.location_clause()}"
-            self.spark.sql(f"CREATE TABLE {creation} {properties}")
-            self._add_partitions(successor, staged, staged.subfolders())
-            self.drop(table)
-            self.spark.sql(f"ALTER TABLE {self.name(successor)} RENAME TO {name}")
-        if not staged.partition_by:
-            self._retire_own_versions(staged, "")
+            self._succeed(staged, {})
+        self._retire_own_versions(staged, "")
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and schema, or create it, and return it as read by name."""
@@ -213,46 +233,85 @@ class Warehouse:
     ) -> None:
         """Replace the partitions that the rows fall in, and drop those of ``scope`` that get no rows.
 
-        Other partitions keep their files. Partitions switch one by one, each of them whole.
+        Other partitions keep their files. Partitions switch one by one, each of them whole. The catalog
+        is asked only about partitions with the values that all of these share, such as their delivery.
         """
         staged = self.stage(table, rows, partition_by)
         if not self.exists(table):
             self.publish(staged)
             return
-        written, existing = staged.subfolders(), self.partitions(table)
-        self._add_partitions(table, staged, {new: written[new] for new in written.keys() - existing})
+        written, scope = staged.partition_folders(), set(scope)
+        values = dict(zip(partition_by, map(set, zip(*scope, *written, strict=True)), strict=False))
+        shared = {column: min(found) for column, found in values.items() if len(found) == 1 and None not in found}
+        existing = self.partitions(table, **shared) if values else set()
+        self._add_partitions(table, partition_by, {new: written[new] for new in written.keys() - existing})
         for partition in written.keys() & existing:
-            switch = f"{_partition_clause(partition_by, partition)} SET {staged.location_clause(written[partition])}"
+            switch = f"{_partition_clause(partition_by, partition)} SET LOCATION {_literal(written[partition])}"
             self.spark.sql(f"ALTER TABLE {self.name(table)} {switch}")
-        for partition in existing.intersection(scope) - written.keys():
+        for partition in (existing & scope) - written.keys():
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {_partition_clause(partition_by, partition)}")
-        for subfolder in written.values():
-            self._retire_own_versions(staged, subfolder)
+        for folder in written.values():
+            self._retire_own_versions(staged, _subfolder(folder, partition_by))
 
-    def upsert(
-        self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]
-    ) -> DataFrame:
-        """Let the rows supersede stored rows with the same keys, and return the partitions so rewritten.
+    def exchange_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], scope: Iterable[Partition]
+    ) -> None:
+        """Like :meth:`replace_partitions`, but all at once, for rows that move between partitions.
 
-        The keys must be non-null and determine the partition.
+        This registers all of the table's partitions anew, so it is for occasional use.
         """
-        with materialized(rows) as merged:
-            touched = in_partitions(partition_by, partitions_of(merged, partition_by))
-            if self.exists(table):
-                kept = self.read(table).where(touched).join(merged, list(keys), "left_anti")
-                merged = kept.unionByName(merged)
-            self.replace_partitions(table, merged.hint("rebalance", *partition_by), partition_by)
-        return self.read(table).where(touched)
+        live = _by_partition(self.live_folders(table), partition_by)
+        own = {name: value for name, value in self.properties(table).items() if name.startswith("tillhouse.")}
+        staged = self.stage(table, rows, partition_by, self.spark.catalog.getTable(self.name(table)).description, own)
+        kept = {partition: live[partition] for partition in live.keys() - set(scope)}
+        self._succeed(staged, kept | staged.partition_folders())
+
+    def _is_listed(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(table))
+
+    def _unlist(self, table: str) -> None:
+        if self._is_listed(table):
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(new_name)}")
+
+    def _create(self, table: str, staged: StagedTable, folders: Mapping[Partition, str]) -> None:
+        properties = _property_list({**staged.properties, _DEFINITION_PROPERTY: staged.shape()})
+        placement = f"LOCATION {_literal(staged.folder.path)} TBLPROPERTIES ({properties})"
+        self.spark.sql(f"CREATE TABLE {self.name(table)} {staged.definition()} {placement}")
+        self._add_partitions(table, staged.partition_by, folders)
+
+    def _succeed(self, staged: StagedTable, folders: Mapping[Partition, str]) -> None:
+        """The old table goes only once its successor is complete and has the name that says so."""
+        table, draft = staged.table, staged.table + _DRAFT
+        self._unlist(draft)
+        self._create(draft, staged, folders)
+        if not self.exists(table):
+            self._rename(draft, table)
+            return
+        self._unlist(table + _NEXT)
+        self._rename(draft, table + _NEXT)
+        self._unlist(table)
+        self._promote(table)
+
+    def _promote(self, table: str) -> None:
+        """Give the complete successor the table's name. A reader may get there first."""
+        try:
+            self._rename(table + _NEXT, table)
+        except AnalysisException:
+            if not self._is_listed(table):
+                raise
 
     def _location_of(self, table: str, partition_clause: str = "") -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} {partition_clause}").collect()
         after_columns = dropwhile(lambda row: not row.col_name.startswith("# Detailed"), details)
         return next(row.data_type for row in after_columns if row.col_name == "Location")
 
-    def _add_partitions(self, table: str, staged: StagedTable, subfolders: Mapping[Partition, str]) -> None:
+    def _add_partitions(self, table: str, partition_by: Sequence[str], folders: Mapping[Partition, str]) -> None:
         additions = [
-            f"{_partition_clause(staged.partition_by, partition)} {staged.location_clause(subfolder)}"
-            for partition, subfolder in subfolders.items()
+            f"{_partition_clause(partition_by, partition)} LOCATION {_literal(folder)}"
+            for partition, folder in folders.items()
         ]
         if additions:
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {' '.join(additions)}")

@@ -1,35 +1,31 @@
 """Live figures per customer.
 
 The state is plain sums, minima and maxima, which every task combines before the shuffle, so the
-busiest account costs no more than any other. The tables are split into buckets of customers, and a
-batch rewrites only the buckets that it touches.
+busiest account costs no more than any other. A batch writes only the customers that it changed.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF
 from tillhouse.functions.money import total, total_or_zero
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamJob, replay
+from tillhouse.streaming.tables import ChangeTable
 
-CUSTOMER_PROFILES = "customer_profiles"
-CUSTOMER_STRETCHES = "customer_stretches"
-CUSTOMER_SPELLS = "customer_spells"
+CUSTOMER_PROFILES = ChangeTable("customer_profiles", ("customer_id",))
+CUSTOMER_STRETCHES = ChangeTable("customer_stretches", ("customer_id", "stretch"))
+CUSTOMER_SPELLS = ChangeTable("customer_spells", ("customer_id",))
 
-# Both shape the stored tables, so they must stay the same for the life of a stream.
-BUCKETS = 8
+# This shapes the stored stretches, so it must stay the same for the life of a stream.
 MAX_GAP_DAYS = 90
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-
-
-def stream_customer_metrics(sales: DataFrame, warehouse: Warehouse, buckets: int = BUCKETS) -> StreamJob:
+def stream_customer_metrics(sales: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each customer's orders, first and last sale and spend current in ``customer_profiles``."""
     profiles = (
         sales.where(F.col("customer_id").isNotNull())
@@ -42,9 +38,8 @@ def stream_customer_metrics(sales: DataFrame, warehouse: Warehouse, buckets: int
         )
     )
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        changed = batch.withColumn("bucket", _bucket(buckets))
-        warehouse.upsert(CUSTOMER_PROFILES, changed, ["customer_id"], ["bucket"])
+    def store(changed: DataFrame, batch_id: int) -> None:
+        CUSTOMER_PROFILES.upsert(warehouse, changed, batch_id)
 
     return StreamJob(profiles, "update", store)
 
@@ -52,36 +47,36 @@ def stream_customer_metrics(sales: DataFrame, warehouse: Warehouse, buckets: int
 def customer_metrics(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The stored profiles with their recency, which changes daily and so is worked out on reading."""
     recency = F.datediff(F.lit(as_of), "last_sale").alias("recency_days")
-    profiles = warehouse.read(CUSTOMER_PROFILES)
+    profiles = CUSTOMER_PROFILES.read(warehouse)
     return profiles.select("customer_id", "frequency", "first_sale", "last_sale", recency, "monetary")
 
 
 def _join_stretches(stretches: DataFrame, max_gap_days: int) -> DataFrame:
-    """Unite each customer's consecutive stretches into spells, wherever the gap is short enough."""
-    in_date_order = Window.partitionBy("bucket", "customer_id").orderBy("first_sale")
+    """Unite each customer's consecutive stretches into their list of ``spells``, wherever the gap is short enough."""
+    in_date_order = Window.partitionBy("customer_id").orderBy("first_sale")
     gap = F.datediff("first_sale", F.lag("last_sale").over(in_date_order))
     return (
         stretches.withColumn("follows_lapse", gap > max_gap_days)
         .withColumn("spell", F.count_if("follows_lapse").over(in_date_order))
-        .groupBy("bucket", "customer_id", "spell")
+        .groupBy("customer_id", "spell")
         .agg(
             F.min("first_sale").alias("first_sale"),
             F.max("last_sale").alias("last_sale"),
             F.sum("orders").alias("orders"),
             total_or_zero("revenue").alias("revenue"),
         )
-        .drop("spell")
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("first_sale", "last_sale", "orders", "revenue")).alias("spells"))
     )
 
 
-def stream_customer_spells(
-    sales: DataFrame, warehouse: Warehouse, max_gap_days: int = MAX_GAP_DAYS, buckets: int = BUCKETS
-) -> StreamJob:
+def stream_customer_spells(sales: DataFrame, warehouse: Warehouse, max_gap_days: int = MAX_GAP_DAYS) -> StreamJob:
     """Keep ``customer_spells`` current: runs of sales with no gap of more than ``max_gap_days``.
 
     The calendar is cut into stretches too short to hold such a gap, and the state is one row per
     customer and stretch. Spells are joined from those rows, so a sale of any age can unite two
-    spells, which a session window with its watermark would not allow.
+    spells, which a session window with its watermark would not allow. Only the batch's customers have
+    their spells joined again.
     """
     stretches = (
         sales.dropna(subset=["customer_id", "sale_date"])
@@ -94,11 +89,12 @@ def stream_customer_spells(
         )
     )
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        changed = batch.withColumn("bucket", _bucket(buckets))
-        touched = warehouse.upsert(CUSTOMER_STRETCHES, changed, ["customer_id", "stretch"], ["bucket"])
-        spells = _join_stretches(touched, max_gap_days).hint("rebalance", "bucket")
-        warehouse.replace_partitions(CUSTOMER_SPELLS, spells, ["bucket"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch) as changed:
+            CUSTOMER_STRETCHES.upsert(warehouse, changed, batch_id)
+            theirs = warehouse.read(CUSTOMER_STRETCHES.name).join(changed, "customer_id", "left_semi")
+            spells = _join_stretches(CUSTOMER_STRETCHES.current(theirs.repartition("customer_id")), max_gap_days)
+            CUSTOMER_SPELLS.upsert(warehouse, spells, batch_id)
 
     return StreamJob(stretches, "update", store)
 
@@ -106,7 +102,7 @@ def stream_customer_spells(
 def customer_spells(warehouse: Warehouse, as_of: date, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """The stored spells, ``lapsed`` if a sale on ``as_of`` would come too late to continue them."""
     lapsed = F.datediff(F.lit(as_of), "last_sale") > max_gap_days
-    return warehouse.read(CUSTOMER_SPELLS).drop("bucket").withColumn("lapsed", lapsed)
+    return CUSTOMER_SPELLS.read(warehouse).select("customer_id", F.inline("spells")).withColumn("lapsed", lapsed)
 
 
 def run_stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

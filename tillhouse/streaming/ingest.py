@@ -1,25 +1,30 @@
-"""Streams that append arriving sales to tables, each row exactly once.
+"""Streams that append arriving sales to tables, each row exactly once."""
 
-Every batch is stored as partitions of its own, which a retry of the batch replaces.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.etl.measures import line_total
+from tillhouse.etl.measures import line_total, profit_enrich
 from tillhouse.etl.records import table_records
 from tillhouse.functions.dates import sale_month
+from tillhouse.functions.logic import any_of
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.incremental import write_delivery
-from tillhouse.plans.star_schema import FACT_PARTITIONS
+from tillhouse.plans.star_schema import FACT_PARTITIONS, fact_rows
 from tillhouse.schema import SALES_FACT, feeds_of
-from tillhouse.sources.delivery import LINE_COLUMNS, is_header, unpack_delivery, unpacked_name, watch_delivery
+from tillhouse.sources.delivery import (
+    LINE_COLUMNS,
+    header_checks,
+    unpack_delivery,
+    watch_delivery,
+    with_header_marks,
+    with_real_names,
+)
 from tillhouse.sources.scratch import materialized, scratch_folder
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.tranches import in_tranches
-from tillhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
-from tillhouse.streaming.runner import BATCH_BYTES, StreamJob, batch_name, replay
+from tillhouse.sources.warehouse import Warehouse, in_partitions
+from tillhouse.streaming.runner import BATCH_BYTES, StreamJob, replay
+from tillhouse.streaming.tables import batch_name, store_batch
 
 DISTINCT_SALES = "distinct_sales"
 ACCEPTED_SALES = "accepted_sales"
@@ -29,21 +34,46 @@ FILE_LOG = "sales_file_log"
 WRONG_HEADER = "wrong_header"
 
 
+def _store_in_fact(warehouse: Warehouse, sales: DataFrame, products: DataFrame, batch_id: int) -> None:
+    rows = fact_rows(profit_enrich(sales, products), batch_name(warehouse.spark, batch_id))
+    store_batch(warehouse, SALES_FACT.name, rows, batch_id, ["sale_month"])
+
+
 def stream_fact_ingest(sales: DataFrame, products: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Add every arriving sale, with its profit, to the month of its date in ``sales_fact``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_delivery(warehouse, batch_name(batch, batch_id), batch, products)
+        _store_in_fact(warehouse, batch, products, batch_id)
 
     return StreamJob(sales, "append", store)
 
 
+def _by_day_and_id(sales: DataFrame) -> DataFrame:
+    return sales.hint("rebalance", "sale_month").sortWithinPartitions("sale_month", "sale_date", SALES_FACT.key)
+
+
+def _possible_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows within the days and ids that each month of ``arrived`` spans, as filters on the scan."""
+    day, key = F.col("sale_date"), F.col(SALES_FACT.key)
+    spans = (
+        arrived.groupBy(F.col("sale_month").cast("string"))
+        .agg(F.min(day).cast("string"), F.max(day).cast("string"), F.min(key), F.max(key))
+        .collect()
+    )
+
+    def is_within(first: str | None, last: str | None, lowest: int | None, highest: int | None) -> Column:
+        days = day.between(F.lit(first).cast("date"), F.lit(last).cast("date")) if first else day.isNull()
+        return days & (key.between(lowest, highest) | key.isNull())
+
+    same_months = in_partitions(stored, ["sale_month"], [span[:1] for span in spans])
+    return same_months.where(any_of([is_within(*span[1:]) for span in spans]))
+
+
 def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived rows that equal no stored row. Only their months and ids need be looked at."""
-    same_months = stored.where(in_partitions(["sale_month"], partitions_of(arrived, ["sale_month"])))
-    same_ids = lookup(same_months, arrived.select(SALES_FACT.key).distinct(), SALES_FACT.key, "left_semi")
+    """The arrived rows that equal no stored row. Both sides are distinct, so no key of these joins is hot."""
     is_copy = [F.col(f"arrived.{column}").eqNullSafe(F.col(f"seen.{column}")) for column in arrived.columns]
-    return arrived.alias("arrived").join(same_ids.alias("seen"), is_copy, "left_anti")
+    seen = _possible_copies(stored, arrived).alias("seen").join(arrived.alias("arrived"), is_copy, "left_semi")
+    return arrived.alias("arrived").join(seen.alias("seen"), is_copy, "left_anti")
 
 
 def stream_dedup_sales(sales: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -51,25 +81,23 @@ def stream_dedup_sales(sales: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     Rows are the same sale if only ``created_at`` differs. With no limit on the distance between
     copies, ``dropDuplicates`` would hold all sales ever made in its state. Here the table itself is
-    the memory, and a batch is compared with the stored months that it has sales in.
+    the memory. Its files are sorted by day and id, so a batch reads only the parts that its own span.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        delivery = batch_name(batch, batch_id)
+        is_earlier = F.col("delivery") != batch_name(warehouse.spark, batch_id)
         with materialized(batch.drop("created_at").distinct().withColumn("sale_month", sale_month())) as new:
             if warehouse.exists(DISTINCT_SALES):
-                new = _unseen(new, warehouse.read(DISTINCT_SALES).where(F.col("delivery") != delivery))
-            rows = new.hint("rebalance", "sale_month").withColumn("delivery", F.lit(delivery))
-            warehouse.replace_partitions(DISTINCT_SALES, rows, FACT_PARTITIONS)
+                new = _unseen(new, warehouse.read(DISTINCT_SALES).where(is_earlier))
+            store_batch(warehouse, DISTINCT_SALES, _by_day_and_id(new), batch_id, ["sale_month"], _by_day_and_id)
 
     return StreamJob(sales, "append", store)
 
 
-def _checked_sales(lines: DataFrame, headed_paths: DataFrame) -> DataFrame:
-    """Sales records with recomputed totals. All records of a file without its header have a defect."""
-    headed = headed_paths.select("path", F.lit(True).alias("is_headed"))
+def _checked_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Sales records with recomputed totals. All records of a file that does not start with its header have a defect."""
     return (
-        line_total(lookup(table_records(lines, SALES_FACT), headed, "path"))
+        line_total(lookup(table_records(lines, SALES_FACT), headers, "path"))
         .withColumn("defect", F.when(F.col("is_headed"), F.col("defect")).otherwise(WRONG_HEADER))
         .withColumn("line_text", F.when(F.col("defect").isNotNull(), F.col("line_text")))
         .drop("path")
@@ -90,25 +118,32 @@ def _csv_outputs(records: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def stream_csv_ingest(landing: str, warehouse: Warehouse, batch_bytes: int = BATCH_BYTES) -> StreamJob:
+def stream_csv_ingest(
+    landing: str, warehouse: Warehouse, products: DataFrame | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamJob:
     """Load sales files of both layouts as they land in a delivery folder.
 
     Sound records go to ``accepted_sales`` with their totals recomputed; keys are not checked. The
     others go to ``quarantined_sales`` with file, raw line and reason. ``sales_file_log`` is written
-    last and counts each file's records.
+    last and counts each file's records. Given ``products``, sound records also go to ``sales_fact``,
+    with their profit.
     """
     lines = watch_delivery(warehouse.spark, landing, feeds_of(SALES_FACT), batch_bytes)
     no_lines = warehouse.spark.createDataFrame([], lines.schema).limit(0)
-    for table, rows in _csv_outputs(_checked_sales(no_lines, no_lines)).items():
+    for table, rows in _csv_outputs(_checked_sales(no_lines, header_checks(with_header_marks(no_lines)))).items():
         if not warehouse.exists(table):
             warehouse.publish(warehouse.stage(table, rows.schema.add("delivery", "string"), ["delivery"]))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        delivery = F.lit(batch_name(batch, batch_id))
-        headed_paths = batch.where(is_header()).select("path").distinct()
-        with materialized(headed_paths) as headed, materialized(_checked_sales(batch, headed)) as records:
-            for table, rows in _csv_outputs(records).items():
-                warehouse.replace_partitions(table, rows.withColumn("delivery", delivery), ["delivery"])
+        with (
+            materialized(header_checks(with_header_marks(batch))) as headers,
+            materialized(_checked_sales(with_real_names(batch, landing), headers)) as records,
+        ):
+            outputs = _csv_outputs(records)
+            if products is not None:
+                _store_in_fact(warehouse, outputs[ACCEPTED_SALES], products, batch_id)
+            for table, rows in outputs.items():
+                store_batch(warehouse, table, rows, batch_id)
 
     return StreamJob(lines, "append", store)
 
@@ -145,12 +180,5 @@ def run_stream_csv_ingest(spark: SparkSession, data_dir: str, tranches: int = 2)
         unpack_delivery(lines, landing, feeds_of(SALES_FACT))
         job.catch_up(checkpoint)
 
-    archived_names = archive.select("file_name").distinct().withColumn("landed_as", unpacked_name())
     counts = [F.sum(count).alias(count) for count in ("records", "accepted", "quarantined")]
-    return (
-        warehouse.read(FILE_LOG)
-        .withColumnRenamed("file_name", "landed_as")
-        .join(archived_names, "landed_as")
-        .groupBy("feed", "file_name")
-        .agg(*counts, total("revenue").alias("revenue"))
-    )
+    return warehouse.read(FILE_LOG).groupBy("feed", "file_name").agg(*counts, total("revenue").alias("revenue"))

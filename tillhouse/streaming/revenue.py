@@ -7,13 +7,15 @@ from tillhouse.functions.dates import sale_month
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.operators.groups import top_per_group
 from tillhouse.reports.targets import target_progress
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import SourceTables
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
 from tillhouse.streaming.runner import StreamJob, replay
+from tillhouse.streaming.tables import ChangeTable
 
 DAILY_REGION_REVENUE = "daily_region_revenue"
 TARGET_PROGRESS = "target_progress"
-MONTHLY_PRODUCT_REVENUE = "monthly_product_revenue"
+MONTHLY_PRODUCT_REVENUE = ChangeTable("monthly_product_revenue", ("sale_month", "product_id"), by=("sale_month",))
 TOP_PRODUCTS = "monthly_top_products"
 
 
@@ -54,23 +56,44 @@ def stream_target_progress(
     return StreamJob(_daily_region_revenue(with_amount, stores), "complete", store)
 
 
+def _with_list(rows: DataFrame) -> DataFrame:
+    """Name each row's ranking by a struct, under which null categories match."""
+    return rows.withColumn("list", F.struct("sale_month", "category"))
+
+
+def _rank_again(warehouse: Warehouse, lists: DataFrame, categories: DataFrame, n: int) -> None:
+    """Replace the given rankings, and keep the others of their months."""
+    by_month = ["sale_month"]
+    months = partitions_of(lists.select("list.*"), by_month)
+    stored = in_partitions(warehouse.read(MONTHLY_PRODUCT_REVENUE.name), by_month, months)
+    listed = _with_list(stored.join(categories, "product_id")).join(lists, "list", "left_semi").drop("list")
+    order = [F.desc("revenue"), F.asc("product_id")]
+    best = top_per_group(MONTHLY_PRODUCT_REVENUE.current(listed), ["sale_month", "category"], order, n)
+    if warehouse.exists(TOP_PRODUCTS):
+        ranked = _with_list(in_partitions(warehouse.read(TOP_PRODUCTS), by_month, months))
+        best = best.unionByName(ranked.join(lists, "list", "left_anti").drop("list"))
+    warehouse.replace_partitions(TOP_PRODUCTS, best.hint("rebalance", *by_month), by_month)
+
+
 def stream_top_products(sales: DataFrame, products: DataFrame, warehouse: Warehouse, n: int = 3) -> StreamJob:
     """Keep ``monthly_top_products`` current: each month's ``n`` best products per category, ties by lower id.
 
     Returns can push a leader down, so every product's monthly revenue is kept, in
-    ``monthly_product_revenue``. Only the months that a batch touches are ranked again.
+    ``monthly_product_revenue``. A batch writes only the revenues that it changed, and only their
+    months and categories are ranked again.
     """
     earned = (
         sales.dropna(subset=["sale_date", "total_amount", "product_id"])
         .groupBy(sale_month(), "product_id")
         .agg(total("total_amount").alias("revenue"))
     )
+    categories = products.select("product_id", "category")
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        months = warehouse.upsert(MONTHLY_PRODUCT_REVENUE, changed, ["sale_month", "product_id"], ["sale_month"])
-        contenders = months.join(products.select("product_id", "category"), "product_id")
-        best = top_per_group(contenders, ["sale_month", "category"], [F.desc("revenue"), F.asc("product_id")], n)
-        warehouse.replace_partitions(TOP_PRODUCTS, best, ["sale_month"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch) as changed:
+            MONTHLY_PRODUCT_REVENUE.upsert(warehouse, changed, batch_id)
+            with materialized(_with_list(changed.join(categories, "product_id")).select("list").distinct()) as lists:
+                _rank_again(warehouse, lists, categories, n)
 
     return StreamJob(earned, "update", store)
 

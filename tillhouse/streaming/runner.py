@@ -52,12 +52,6 @@ class StreamJob:
         self.start(checkpoint).awaitTermination()
 
 
-def batch_name(batch: DataFrame, batch_id: int) -> str:
-    """A name that a batch keeps when it is retried, and that no other stream's batch has."""
-    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"stream-{stream_id}-{batch_id}"
-
-
 def watch_sales(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the sales in the Parquet files that land in ``folder``, in their declared schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS["sales_transactions"])
