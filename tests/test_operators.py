@@ -15,7 +15,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import cut_down, frequent_items, frequent_pairs, frequent_subsets, gather_sets
 from tillhouse.operators.groups import latest_per_key, top_per_group
 from tillhouse.operators.lookup import lookup, with_match_flag
-from tillhouse.operators.ordering import tile_of, with_position, with_running_total, with_tiles
+from tillhouse.operators.ordering import tile_of, tiles_among, with_position, with_running_total, with_tiles
 
 
 def skewed_rows(spark, hot_key, count=30_000):
@@ -96,6 +96,8 @@ def test_distributed_tiles_equal_ntile(spark):
     windows = {name: Window.orderBy(value.asc_nulls_last(), "id") for name, value in measures.items()}
     expected = rows.withColumns({name: F.ntile(5).over(window) for name, window in windows.items()})
     assert rows_of(with_tiles(rows, "id", measures, 5)) == rows_of(expected)
+    few = "id between 380 and 420"
+    assert rows_of(tiles_among(rows.where(few), rows, "id", measures, 5)) == rows_of(expected.where(few))
 
 
 def test_the_latest_row_is_taken_whole_with_its_nulls(spark):

@@ -116,3 +116,24 @@ def with_tiles(rows: DataFrame, key: str, measures: Mapping[str, Column], tiles:
             ]
         )
     )
+
+
+def tiles_among(few: DataFrame, rows: DataFrame, key: str, measures: Mapping[str, Column], tiles: int) -> DataFrame:
+    """What :func:`with_tiles` gives a ``few`` of the rows, without a sort: one pass counts the rows before each.
+
+    The few travel to every task and are compared with every row, so the caller must have limited them.
+    """
+
+    def place(number: Column) -> Column:
+        parts = [part for value in (number, F.col(key)) for part in (value.isNull(), value)]
+        return F.struct(*[part.alias(f"_{index}") for index, part in enumerate(parts)])
+
+    places = [place(number).alias(name) for name, number in measures.items()]
+    chosen = few.agg(F.collect_list(F.struct(F.struct(*few.columns).alias("_row"), *places))).scalar()
+    before = {name: F.count_if(F.col(name) < F.col("_one")[name]) for name in measures}
+    return (
+        rows.select(*places, F.posexplode(chosen).alias("_number", "_one"))
+        .groupBy("_number", "_one._row")
+        .agg(*[tile_of(before[name], F.count("*"), tiles).alias(name) for name in measures])
+        .select("_row.*", *measures)
+    )

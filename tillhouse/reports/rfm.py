@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF, MID_YEAR
 from tillhouse.functions.money import or_zero, percentage, ratio, total, total_or_zero
-from tillhouse.operators.ordering import with_tiles
+from tillhouse.operators.ordering import tiles_among, with_tiles
 from tillhouse.session import map_concurrently
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
 
 QUINTILES = 5
@@ -16,6 +17,9 @@ NO_PURCHASE = "No purchase"
 
 _NEVER = 2**31 - 1
 
+# Up to this many buyers are cheaper to score by counting who is ahead of them than by sorting all buyers.
+_FEW_BUYERS = 50
+
 
 def rfm_measures(sales: DataFrame, as_of: date) -> DataFrame:
     """``recency_days``, ``frequency`` and ``monetary`` per customer id, the null id included."""
@@ -67,9 +71,17 @@ def rfm_segments(
     Recency is measured to ``as_of``, by default today. Equal buyers are told apart by id. Null and
     unknown ids take their places in the quintiles, but only known customers are listed.
     """
-    buyers = _segmented_buyers(sales, as_of or date.today())
-    named = customers.select("customer_id", "first_name", "last_name").join(buyers, "customer_id")
-    return named if n is None else named.orderBy(F.desc_nulls_first("monetary"), "customer_id").limit(n)
+
+    def listed(buyers: DataFrame) -> DataFrame:
+        named = customers.select("customer_id", "first_name", "last_name").join(buyers, "customer_id")
+        return named if n is None else named.orderBy(*by_spend).limit(n)
+
+    as_of, by_spend = as_of or date.today(), [F.desc_nulls_first("monetary"), "customer_id"]
+    if n is None or n > _FEW_BUYERS:
+        return listed(_segmented_buyers(sales, as_of))
+    buyers = materialize(rfm_measures(sales, as_of))
+    scored = tiles_among(listed(buyers), buyers, "customer_id", merits(), QUINTILES)
+    return scored.withColumn("segment", segment()).orderBy(*by_spend).limit(n)
 
 
 def rfm_segment_summary(sales: DataFrame, customers: DataFrame, as_of: date | None = None) -> DataFrame:
