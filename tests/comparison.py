@@ -5,9 +5,14 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DecimalType, StructField
 
 from tillhouse.sources.tables import SOURCE_SCHEMAS
 
+# DuckDB widens the decimals that it computes. In the library they are decimal(22,2), except for these.
+OTHER_WIDTHS = {"avg_order_value": "decimal(12,2)", "control_total": "decimal(38,2)"}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view per source table."""
@@ -38,11 +43,20 @@ def _same(left, right) -> bool:
     return left == right
 
 
+def _column_types(relation: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    def as_declared(field: StructField) -> str:
+        is_widened = isinstance(field.dataType, DecimalType) and field.dataType.precision > 22
+        return OTHER_WIDTHS.get(field.name, "decimal(22,2)") if is_widened else field.dataType.simpleString()
+
+    stated = from_arrow_schema(relation.limit(0).to_arrow_table().schema, prefer_timestamp_ntz=True)
+    return [(field.name, as_declared(field)) for field in stated]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
-    """Check column names and every value. Only floating-point values may differ, in their last digits."""
+    """Check column names, types and every value. Only floating-point values may differ, in their last digits."""
     with connect(data_dir) as connection:
         relation = connection.sql(sql)
-        assert result.columns == relation.columns
+        assert result.dtypes == _column_types(relation)
         expected = relation.fetchall()
     actual = [tuple(row) for row in result.collect()]
     if not ordered:

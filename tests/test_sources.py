@@ -150,7 +150,7 @@ def test_a_failed_export_leaves_the_database_table_as_it_was(spark, database, mo
         return jdbc_sink(rows, database, "published", "id", max_lengths={"name": 5})
 
     stored = publish("short")
-    with pytest.raises(Exception, match="truncation"):
+    with pytest.raises(Exception, match=refusal):
         publish("far too long")
     assert rows_of(stored) == [(1, "short")]
 
