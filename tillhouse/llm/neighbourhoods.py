@@ -14,6 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -31,21 +32,39 @@ _TEXT_PER_RANGE, _FEWEST_RANGES = 6 << 20, 256
 
 _SEVERAL_OWNERS = 0
 
+# Owners, each with a 32-bit value: the mark of one of its shingles, or else a tally of its shared ones.
+_PARCEL = "range long, is_tally boolean, owners binary, values binary"
 
-def _tally(owners: np.ndarray) -> list[np.ndarray]:
-    return list(np.unique(owners, return_counts=True))
+
+def _parcels(range_of: np.ndarray, is_tally: bool, owners: np.ndarray, values: np.ndarray) -> Columns:
+    """Pack the entries of each range into one row, which spares the shuffle a row per entry."""
+    order = np.argsort(range_of.astype(np.min_scalar_type(range_of.max(initial=0))), kind="stable")
+    range_of, columns = range_of[order], (owners[order], values.astype(np.int32)[order])
+    parts = run_slices(range_of)
+    packed = ([column[part].tobytes() for part in parts] for column in columns)
+    return [range_of[part.start] for part in parts], [is_tally] * len(parts), *packed
+
+
+def _unpacked(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    owners, values = (b"".join(parcels[column].to_pylist()) for column in ("owners", "values"))
+    return np.frombuffer(owners, np.int64), np.frombuffer(values, np.int32)
+
+
+def _tallies(sharing: np.ndarray, ranges: int) -> Columns:
+    owners, counts = np.unique(sharing, return_counts=True)
+    return _parcels(owners % ranges, True, owners, counts)
 
 
 def _shared_counts(texts: DataFrame, width: int) -> DataFrame:
     """Per ``owner``, no less than the number of its shingles that are ``shared`` with another text.
 
-    A batch sends each of its shingles once, so a common one weighs no more than a rare one. What the
-    batch itself shares travels as a tally. Hashes are packed per range and cut to 32 bits within it;
+    A batch sends each of its shingles once, so a common one weighs no more than a rare one, and itself
+    tallies those that it has several owners of. Within its range a hash is cut to a mark of 32 bits;
     a collision can only raise a count.
     """
     ranges = max(_FEWEST_RANGES, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_PER_RANGE)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def send_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_batches(batches, "text", _BATCH_BYTES):
             owners, firsts = np.unique(batch["owner"], return_index=True)
             sets = shingle_sets(batch["text"].take(firsts), width)
@@ -54,34 +73,30 @@ def _shared_counts(texts: DataFrame, width: int) -> DataFrame:
             is_first, is_alone = np.empty((2, len(order)), bool)
             is_first[order] = starts = run_starts(hashes[order])
             is_alone[order] = starts & np.roll(starts, -1)
-            yield [int(batch["owner"][0].as_py()) % ranges], [b""], [b""], *([part] for part in _tally(owners[~is_alone]))
-
-            range_of = (hashes[is_first] >> 32) % ranges
-            by_range = np.argsort(range_of.astype(np.min_scalar_type(ranges)), kind="stable")
-            marks = hashes[is_first].astype(np.int32)[by_range]
-            owners, range_of = np.where(is_alone, owners, _SEVERAL_OWNERS)[is_first][by_range], range_of[by_range]
-            parts = run_slices(range_of)
-            packed = ([column[part].tobytes() for part in parts] for column in (marks, owners))
-            yield [range_of[part.start] for part in parts], *packed, [[]] * len(parts), [[]] * len(parts)
-
-    def count(batch: pa.RecordBatch, groups: list[slice]) -> Iterator[Columns]:
-        yield batch["tallied"].flatten(), batch["tallies"].flatten()
-        sharing = []
-        for group in groups:
-            marks = np.frombuffer(b"".join(batch["marks"][group].to_pylist()), np.int32)
+            yield _tallies(owners[~is_alone], ranges)
+            senders, sent = np.where(is_alone, owners, _SEVERAL_OWNERS)[is_first], hashes[is_first]
+            yield _parcels((sent >> 32) % ranges, False, senders, sent)
+
+    def tally_marks(batch: pa.RecordBatch, groups: list[slice]) -> Iterator[Columns]:
+        sharing = [np.empty(0, np.int64)]
+        for parcels in (batch[group] for group in groups):
+            owners, marks = _unpacked(parcels.filter(pc.invert(parcels["is_tally"])))
             order = np.argsort(marks)
-            owners = np.frombuffer(b"".join(batch["owners"][group].to_pylist()), np.int64)[order]
-            starts = run_starts(marks[order])
+            owners, starts = owners[order], run_starts(marks[order])
             shingle = np.cumsum(starts) - 1
             is_shared = np.bincount(shingle, owners != owners[starts][shingle]) > 0
-            sharing.append(owners[is_shared[shingle]])
-        yield _tally(np.concatenate(sharing))
-
-    parcels = map_batches(
-        texts.select("owner", "text"), send, "range long, marks binary, owners binary, tallied array<long>, tallies array<long>"
-    )
-    counts = map_groups(parcels, ["range"], count, "owner long, shared long")
-    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+            sharing.append(owners[is_shared[shingle] & (owners != _SEVERAL_OWNERS)])
+        yield _tallies(np.concatenate(sharing), ranges)
+        yield batch.filter(batch["is_tally"]).columns
+
+    def add_tallies(batch: pa.RecordBatch, _groups: list[slice]) -> Iterator[Columns]:
+        owners, tallies = _unpacked(batch)
+        distinct, places = np.unique(owners, return_inverse=True)
+        yield distinct, np.bincount(places, tallies).astype(np.int64)
+
+    marks = map_batches(texts.select("owner", "text"), send_marks, _PARCEL)
+    tallies = map_groups(marks, ["range"], tally_marks, _PARCEL)
+    return map_groups(tallies, ["range"], add_tallies, "owner long, shared long")
 
 
 def shingled(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
