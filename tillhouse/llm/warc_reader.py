@@ -153,7 +153,7 @@ def _read_ranges(archive: str, starts: np.ndarray, ends: np.ndarray) -> Iterator
             yield [archive] * len(headers), starts[near], headers, payloads
 
 
-def read_records(index: DataFrame, split_bytes: int = 256 << 10) -> DataFrame:
+def read_records(index: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
     """One row per row of :func:`read_index`, with the record's ``headers`` and the ``payload`` as it was sent.
 
     The common headers are columns too: ``record_type``, ``record_id``, ``refers_to_record``, ``url``
@@ -189,14 +189,13 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     They are null if the response is not among the records. The records are read twice, so store them first.
     """
     is_revisit = F.col("record_type") == "revisit"
-    responses = (
-        records.where(F.col("record_type") == "response")
-        .groupBy(F.col("record_id").alias("wanted"))
-        .agg(F.first(F.struct(F.col("page_id").alias("refers_to"), *columns)).alias("response"))
+    revisits = boxed(records.where(is_revisit), wanted=F.col("refers_to_record"))
+    offered = records.where(F.col("record_type") == "response").select(
+        F.col("record_id").alias("wanted"), F.struct(F.col("page_id").alias("refers_to"), *columns).alias("response")
     )
+    responses = offered.join(revisits.select("wanted").distinct(), "wanted", "left_semi").dropDuplicates(["wanted"])
     resolved = F.col("row")
     for name in (*columns, "refers_to"):
         resolved = resolved.withField(name, F.col("response")[name])
-    revisits = lookup(boxed(records.where(is_revisit), wanted=F.col("refers_to_record")), responses, "wanted")
     others = records.where(~is_revisit.eqNullSafe(True)).withColumn("refers_to", F.lit(None).cast("long"))
-    return others.unionByName(revisits.select(resolved.alias("row")).select("row.*"))
+    return others.unionByName(lookup(revisits, responses, "wanted").select(resolved.alias("row")).select("row.*"))
