@@ -106,7 +106,7 @@ def test_a_recreated_fact_takes_earlier_deliveries_again(warehouse, shop):
     assert warehouse.read("sales_fact").count() == 9
 
 
-@pytest.mark.parametrize("name", ["full", "corrections", "compacted", "", "a/b"])
+@pytest.mark.parametrize("name", ["full", "corrections", "compacted", "stream-a-1", "", "a/b"])
 def test_a_delivery_cannot_take_a_reserved_or_unsafe_name(warehouse, shop, name):
     with pytest.raises(ValueError, match="cannot name"):
         incremental.append_delivery(warehouse, name, shop.sales, shop.products)

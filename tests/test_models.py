@@ -1,7 +1,6 @@
 """The models against held-out sales, planted effects and brute force."""
 
 import math
-import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from fractions import Fraction

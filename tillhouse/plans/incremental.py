@@ -21,7 +21,7 @@ _SUMMARY_PARTITIONS = ["sale_month"]
 
 
 def _check_name(delivery: str) -> None:
-    if delivery in (FULL_LOAD, CORRECTIONS, COMPACTED) or not re.fullmatch(r"[A-Za-z0-9][\w.-]*", delivery):
+    if delivery in (FULL_LOAD, CORRECTIONS, COMPACTED) or not re.fullmatch(r"(?!stream-)[A-Za-z0-9][\w.-]*", delivery):
         raise ValueError(f"{delivery!r} cannot name a delivery")
 
 
