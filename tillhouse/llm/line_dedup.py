@@ -127,7 +127,9 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
         raise ValueError("a window needs min_lines >= 2 and min_words >= 1")
     winnowed = materialize(_winnowed(docs, min_lines, min_words))
     runs = materialize(_extensions(winnowed.join(_matched_positions(winnowed), "digest"), min_lines, min_words))
-    edited = lookup(boxed(docs, digest=digest_of("doc_id", "text")), materialize(_later_lines(runs)), "digest")
+    # The deletions grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    deletions = materialize(_later_lines(runs)).hint("shuffle_hash")
+    edited = boxed(docs, digest=digest_of("doc_id", "text")).join(deletions, "digest", "left")
     row, removed = F.col("row"), F.col("removed")
     text = F.when(removed.isNull(), row["text"]).otherwise(_without_lines(row["text"], removed))
     cleaned = row.withField("text", text).withField("removed_lines", F.coalesce(removed, F.array()))
