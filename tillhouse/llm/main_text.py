@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.dom import Node, parse_page
 from tillhouse.llm.node_features import node_features
 from tillhouse.llm.tasks import Columns, bounds_of, map_batches, run_slices, text_batches
-from tillhouse.llm.training import descend
+from tillhouse.llm.training import bounded_sample, descend
 from tillhouse.session import shuffle_partitions
 
 _BATCH_BYTES = 1 << 20
@@ -112,13 +112,8 @@ def train_content_model(
     over. Tasks parse the pages. ``penalty`` pulls the weights towards 0. Without any labelled page,
     the model finds no content.
     """
-    drawn = (
-        labelled.where(F.col("main_text").isNotNull())
-        .select("html", "main_text", F.xxhash64("html", "main_text").alias("draw"))
-        .orderBy("draw")
-        .limit(max_pages)
-        .repartition(shuffle_partitions(labelled.sparkSession))
-    )
+    usable = labelled.select("html", "main_text").where(F.col("main_text").isNotNull())
+    drawn = bounded_sample(usable, max_pages, *usable.columns).repartition(shuffle_partitions(labelled.sparkSession))
     columns = "draw long, parents array<int>, features array<array<string>>, labels array<int>"
     sample = map_batches(drawn, _describe_labelled, columns).toArrow().sort_by("draw").to_pydict()
     features = [names for page in sample["features"] for names in page]

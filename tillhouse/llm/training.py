@@ -1,8 +1,20 @@
-"""Gradient descent for the small models that are fitted on a bounded sample."""
+"""Bounded samples, and gradient descent for the small models that are fitted on them."""
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """At most ``limit`` rows: those with the smallest ``draw``, a hash of the keys.
+
+    Only about twice as many leave their tasks, however many tasks there are.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 11)
+    may_be_drawn = draw < 2 * limit / max(rows.count(), 1) * (1 << 53)
+    return rows.where(may_be_drawn).withColumn("draw", draw).orderBy("draw").limit(limit)
 
 
 def descend(
