@@ -27,6 +27,12 @@ from tillhouse.sources.scratch import materialize
 # Towards the size of a block, a long document counts as one per so many shingles.
 _SHINGLES_PER_MEMBER = 2048
 
+# Every step is stored, so its shuffle files can go as soon as it ends. Rows are wide, so batches are cut by size.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
 _MEMBER = ["region", "side", "node", "copies", "load"]
 _PART = "parent long, parent_pairs double, node long, copies long, load double, part long, side int, certain boolean"
 
@@ -122,8 +128,7 @@ def _grouped(docs: DataFrame, threshold: float, width: int, block_size: int) ->
     if not 0 < threshold <= 1 or width < 1 or block_size < 1:
         raise ValueError("need 0 < threshold <= 1, and a width and block_size of at least 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    # Every step is stored, so its shuffle files can go as soon as it ends.
-    with configured(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with configured(docs.sparkSession, _SETTINGS):
         rows = shingled(ids_and_texts(docs), width, exact)
         nodes = distinct_nodes(rows, "doc_id", ["n_shingles", "shingles"])
         return with_groups(rows.drop("shingles"), "doc_id", nodes, _findings(nodes, exact, block_size))
