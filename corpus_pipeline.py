@@ -13,7 +13,7 @@ from tillhouse.llm.language_id import keep_identified, train_language_model
 from tillhouse.llm.line_dedup import delete_repeated_lines
 from tillhouse.llm.mixing import mix_sources, repeating_weights
 from tillhouse.llm.queries import SOURCE_WEIGHTS, standard_tokenization
-from tillhouse.llm.tables import boxed, read_table
+from tillhouse.llm.tables import read_table
 from tillhouse.llm.words import WORD
 from tillhouse.sources.scratch import materialize
 
@@ -33,10 +33,12 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ``n_chars`` follows the text where it changes. A text that was null or empty stays so, repeated
     rows are edited alike, and no rows give no rows.
     """
-    cleaned = delete_repeated_lines(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    row, text, is_untouched = F.col("row"), F.col("text"), F.size("removed_lines") == 0
-    edited = row.withField("text", text).withField("n_chars", F.length(text).cast("long"))
-    kept = cleaned.where(is_untouched | text.rlike(WORD))
+    # The other columns travel in a struct, out of reach of the operator's own, and the text only once.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = delete_repeated_lines(docs.select(others, "doc_id", "text"))
+    row, is_untouched = F.col("row").withField("text", F.col("text")), F.size("removed_lines") == 0
+    edited = row.withField("n_chars", F.length("text").cast("long"))
+    kept = cleaned.where(is_untouched | F.col("text").rlike(WORD))
     return kept.select(F.when(is_untouched, row).otherwise(edited).alias("row")).select("row.*")
 
 
