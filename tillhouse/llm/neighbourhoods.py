@@ -25,7 +25,7 @@ from tillhouse.llm.tasks import Columns, list_column, map_batches, map_groups, r
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 
 # The shingles of about this much text are counted together, in one of at least so many ranges of hashes.
 _TEXT_PER_RANGE, _FEWEST_RANGES = 6 << 20, 256

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tillhouse.llm.tasks import bounds_of, text_batches
 from tillhouse.llm.words import split_words
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 _WORDS_PER_CALL = 2000
 _REMEMBERED_WORDS = 1_500_000
 
