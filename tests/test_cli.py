@@ -6,9 +6,10 @@ from tests.comparison import as_text, rows_of
 from tests.shop import sale
 from tillhouse.cli import main
 from tillhouse.plans.loading import export_star
-from tillhouse.plans.star_schema import import_sources, source_rows
-from tillhouse.schema import LOADED_TABLES, SALES_FEED
+from tillhouse.plans.star_schema import import_sources, source_rows, store_table
+from tillhouse.schema import LOADED_TABLES, SALES_FACT, SALES_FEED, Field
 from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.jdbc import Database, column_definitions
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -67,16 +68,32 @@ def test_csv_sales_and_targets_reach_the_reports_and_the_stream(spark, warehouse
     assert as_text(output.read("target_vs_actual")) == ["North 50 40.00 -10.00 80.00"]
     assert "North 2023-01-01 100 120.00 0.00 2023-01-31" in as_text(warehouse.read("target_progress"))
 
-    targets.write_text("region,target_month,monthly_target\nNorth,2024-06-01,50\nNorth,2024-06-30,60\n")
+    targets.write_text("region,target_month,monthly_target\nNorth,2024-06-01,50\nNorth,2024-06-01,60\n")
     assert main(["load-targets", database, str(targets)]) == 1
 
 
-def test_the_star_is_exported_with_its_declared_lengths(spark, warehouse, shop):
-    import_sources(shop, warehouse)
+def test_the_star_is_exported_with_its_constraints_and_a_failure_keeps_it(spark, warehouse, shop):
+    def published():
+        return [spark.read.jdbc(url, table.name).count() for table in LOADED_TABLES]
+
+    def ask(query):
+        return sorted(as_text(spark.read.jdbc(url, f"({query}) t")))
+
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    assert main(["export-star", warehouse.database, url]) == 0
-    assert [spark.read.jdbc(url, table.name).count() for table in LOADED_TABLES] == [5, 4, 6, 9]
-    assert '(LENGTH("region") <= 50)' in as_text(spark.read.jdbc(url, "(SELECT checkdefinition FROM sys.syschecks) t"))
+    import_sources(shop, warehouse)
+    store_table(warehouse, SALES_FACT, shop.sales.where("product_id != 99"))
+    for _ in range(2):
+        assert main(["export-star", warehouse.database, url]) == 0
+        assert published() == [5, 4, 6, 8]
+    for sales, refusal in ((shop.sales, "duplicate key"), (shop.sales.where("product_id = 99"), "Foreign key")):
+        store_table(warehouse, SALES_FACT, sales)
+        with pytest.raises(Exception, match=refusal):
+            main(["export-star", warehouse.database, url])
+        assert published() == [5, 4, 6, 8]
+
+    assert ask("SELECT type FROM sys.sysconstraints") == list("FFFPPPP")
+    assert len(ask("SELECT conglomeratename FROM sys.sysconglomerates WHERE conglomeratename LIKE '%FACT_BY%'")) == 4
+    assert Field("REGION", "VARCHAR", max_length=50) in column_definitions(spark, Database(url), "dim_store")
 
 
 def test_an_audit_names_the_broken_constraints(warehouse, shop, capsys):

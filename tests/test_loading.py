@@ -174,7 +174,8 @@ def test_an_append_is_checked_against_the_stored_tables(warehouse, further_sales
     with stopped_at(warehouse, "replace_partitions", call=3):
         appending.append_csv_delivery(warehouse, "june", further_sales)
     report = appending.append_csv_delivery(warehouse, "june", further_sales)
-    assert sorted(as_text(report)) == ["duplicate_key 2", "loaded 1", "malformed 1", "unknown_reference 1"]
+    statuses = ["already_stored", "duplicate_key", "loaded", "malformed", "unknown_reference"]
+    assert rows_of(report) == [(status, 1) for status in statuses]
     assert appending.append_csv_delivery(warehouse, "june", further_sales) is None
     added = warehouse.read("sales_fact").where("delivery = 'june'")
     assert as_text(added, "transaction_id", "customer_id", "total_amount", "profit") == ["20 1 20.00 8.00"]

@@ -11,7 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.etl.calendar import calendar_of_sales
 from tillhouse.jobs import ready_made_jobs
-from tillhouse.plans import appending, changes, compaction, incremental, loading, publishing, star_schema
+from tillhouse.plans import (
+    appending,
+    changes,
+    compaction,
+    history,
+    incremental,
+    loading,
+    nightly,
+    publishing,
+    rekeying,
+    relational,
+    star_schema,
+    targets,
+)
 from tillhouse.quality.constraints import audit_star
 from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, LOADED_TABLES, SALES_FACT
 from tillhouse.session import build_session
@@ -74,14 +87,39 @@ def _append_csv(warehouse: Warehouse, given: Namespace) -> DataFrame | None:
     return report
 
 
+def _append_files(warehouse: Warehouse, given: Namespace) -> DataFrame | None:
+    """Check the sales CSV files in a folder that were not seen before, and add them to the fact."""
+    report = appending.append_csv_files(warehouse, given.csv_dir, given.strict)
+    if report is None:
+        print("no new files")
+    return report
+
+
+def _add_source(warehouse: Warehouse, given: Namespace) -> None:
+    """Add another source's CSV files under new keys that continue from the stored ones."""
+    rekeying.load_folder_with_new_keys(warehouse, given.csv_dir, given.source)
+
+
 def _load_targets(warehouse: Warehouse, given: Namespace) -> None:
-    """Replace the regions' monthly targets from CSV files."""
-    appending.load_targets(warehouse, given.path)
+    """Add and revise the regions' monthly targets from CSV files."""
+    targets.load_targets(warehouse, given.path)
+
+
+def _compact(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    """Merge each month's finished deliveries of the fact into files of a target size."""
+    return compaction.compact_fact_table(warehouse, given.file_mb * 2**20, given.min_deliveries)
+
+
+def _nightly(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    """Append a folder's new sales, apply its three change feeds, and publish the regional figures."""
+    source = SourceTables(warehouse.spark, given.data_dir)
+    feeds = (source.customer_updates, source.corrections, source.cost_updates)
+    return nightly.nightly_warehouse_update(warehouse, given.delivery, source.sales, *feeds, given.as_of)
 
 
-def _compact(warehouse: Warehouse, given: Namespace) -> None:
-    """Merge each month's finished deliveries of the fact into one partition."""
-    compaction.compact_fact(warehouse, given.min_deliveries)
+def _track_customers(warehouse: Warehouse, given: Namespace) -> None:
+    """Apply a Parquet feed of customer updates to the history of all their versions."""
+    history.update_customer_history(warehouse, read_source(warehouse.spark, "customer_updates", given.path))
 
 
 def _merge_corrections(warehouse: Warehouse, given: Namespace) -> None:
@@ -136,9 +174,9 @@ def _export_jdbc(warehouse: Warehouse, given: Namespace) -> None:
     jdbc_sink(warehouse.read(given.table), _database(given), given.table, given.split_by)
 
 
-def _export_star(warehouse: Warehouse, given: Namespace) -> None:
-    """Replace the dimensions and the fact in a relational database, with their declared lengths."""
-    publishing.publish_star_to_database(warehouse, _database(given))
+def _export_star(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    """Replace the dimensions and the fact in a relational database, with their declared types and keys."""
+    return relational.star_to_database(warehouse, _database(given))
 
 
 def _stream_job(warehouse: Warehouse, given: Namespace) -> StreamJob:
@@ -154,8 +192,8 @@ def _stream_job(warehouse: Warehouse, given: Namespace) -> StreamJob:
         case "daily-revenue":
             return revenue.stream_daily_region_revenue(sales, warehouse.read(DIM_STORE.name), warehouse)
         case "targets":
-            targets = warehouse.read(given.targets_table)
-            return revenue.stream_target_progress(sales, warehouse.read(DIM_STORE.name), targets, warehouse)
+            planned = warehouse.read(given.targets_table)
+            return revenue.stream_target_progress(sales, warehouse.read(DIM_STORE.name), planned, warehouse)
         case "top-products":
             return revenue.stream_top_products(sales, warehouse.read(DIM_PRODUCT.name), warehouse)
         case "profiles":
@@ -201,7 +239,15 @@ def _parser() -> ArgumentParser:
     append.add_argument("--strict", action="store_true", help="refuse the delivery instead of quarantining records")
     append.add_argument("--renumber", action="store_true", help="give the sales new keys after the highest stored")
     on_warehouse("load-targets", _load_targets, "path")
-    on_warehouse("compact", _compact).add_argument("--min-deliveries", type=int, default=2)
+    files = on_warehouse("append-files", _append_files, "csv_dir")
+    files.add_argument("--strict", action="store_true", help="append nothing if any record is rejected")
+    source = on_warehouse("add-source", _add_source, "csv_dir")
+    source.add_argument("--source", default=rekeying.DEFAULT_SOURCE, help="the name under which its ids are mapped")
+    compact = on_warehouse("compact", _compact)
+    compact.add_argument("--min-deliveries", type=int, default=2)
+    compact.add_argument("--file-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
+    on_warehouse("nightly", _nightly, "delivery", "data_dir").add_argument("--as-of", **as_of)
+    on_warehouse("track-customers", _track_customers, "path")
     on_warehouse("merge-corrections", _merge_corrections, "path")
     on_warehouse("upsert-customers", _upsert_customers, "path")
     on_warehouse("restate-profit", _restate_profit, "path").add_argument("--as-of", **as_of)

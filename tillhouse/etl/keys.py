@@ -19,6 +19,11 @@ def arrival_order(sales: DataFrame) -> list[str]:
     return ["created_at", *[column for column in sales.columns if column != "created_at"]]
 
 
+def next_key(rows: DataFrame, key: str) -> int:
+    """One above the rows' greatest key, or 1 if they have no positive one."""
+    return max(rows.agg(F.max(key)).first()[0] or 0, 0) + 1
+
+
 def surrogate_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
     """Put a new 64-bit ``key`` before the rows, counting from ``start`` without gaps.
 

@@ -81,6 +81,21 @@ def with_running_total(rows: DataFrame, order: Sequence[Column], amount: str) ->
     )
 
 
+def with_previous(rows: DataFrame, order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``: a struct of the ``columns`` of the row just before in the order, null for the first row."""
+    ranged, shown = _sorted_ranges(rows, order), F.struct(*columns)
+    ranges = (
+        ranged.groupBy("_range")
+        .agg(F.max_by(shown, "_serial").alias("_last"))
+        .select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_before_range"))
+    )
+    return (
+        ranged.withColumn("_before", F.lag(shown).over(Window.partitionBy("_range").orderBy("_serial")))
+        .join(F.broadcast(ranges), "_range")
+        .select(*rows.columns, F.coalesce("_before", "_before_range").alias("previous"))
+    )
+
+
 def _floor_divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

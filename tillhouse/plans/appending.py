@@ -1,34 +1,68 @@
-"""Adding CSV files to a loaded warehouse: further sales, checked like a full load's, and the regions' targets."""
+"""Adding CSV files of sales to a loaded warehouse, checked against what it already holds."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.etl.keys import surrogate_keys
-from tillhouse.functions.dates import month_of
+from tillhouse.defaults import LOADED_AT
+from tillhouse.etl.keys import next_key, surrogate_keys
+from tillhouse.functions.money import total
+from tillhouse.operators.groups import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.incremental import append_delivery, is_delivered
-from tillhouse.plans.loading import DUPLICATE_KEY, LOADED, LoadRefused, settle_sales, sift_records
-from tillhouse.plans.star_schema import DELIVERY_QUARANTINE, REGION_TARGETS
+from tillhouse.plans.loading import LOADED, LoadRefused, load_with_quarantine, settle_sales, sift_records
+from tillhouse.plans.star_schema import APPENDED_FILES, DELIVERY_QUARANTINE
 from tillhouse.schema import DIM_PRODUCT, SALES_FACT, feeds_of
-from tillhouse.sources.csv_files import read_csv
-from tillhouse.sources.delivery import LINE_COLUMNS, DeliveryError, read_delivery
+from tillhouse.sources.delivery import LINE_COLUMNS, content_digest, read_delivery, records_of
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import SOURCE_SCHEMAS
+from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
 
 _KEY = SALES_FACT.key
+_SALES_FEEDS = feeds_of(SALES_FACT)
 
+# What tells one file from another, and the table that lists the appended ones.
+_FILE = ["feed", "file_name", "digest"]
+_FILE_LOG_SCHEMA = "feed string, file_name string, digest string, run int, delivery string"
 
-def _rejecting_stored_keys(sales: DataFrame, stored: DataFrame) -> DataFrame:
-    """Reject the sales whose id is taken. The range of their ids lets the scan skip most of the fact."""
+
+def _with_stored_flag(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``is_stored`` to the sales whose id is taken. The range of their ids lets the scan skip most of the fact."""
     lowest, highest = sales.agg(F.min(_KEY), F.max(_KEY)).first()
     nearby = stored.where(F.col(_KEY).between(lowest, highest)).select(_KEY)
     taken = lookup(nearby, materialize(sales.select(_KEY).distinct()), _KEY, "left_semi").distinct()
-    flagged = lookup(sales, materialize(taken.withColumn("is_taken", F.lit(True))), _KEY)
-    status = F.col("status")
-    return flagged.withColumn("status", F.when(F.col("is_taken") & (status == LOADED), DUPLICATE_KEY).otherwise(status))
+    return lookup(sales, materialize(taken.withColumn("is_stored", F.lit(True))), _KEY)
+
+
+def quarantine_delivery(warehouse: Warehouse, delivery: str, records: DataFrame) -> None:
+    """Store the file, raw line and reason of the records that were not loaded, in place of an earlier attempt's."""
+    rejected = records.where(F.col("status") != LOADED).select(
+        "line_id", *LINE_COLUMNS, F.col("status").alias("reason"), F.lit(delivery).alias("delivery")
+    )
+    warehouse.replace_partitions(DELIVERY_QUARANTINE, rejected, ["delivery"], [(delivery,)])
+
+
+def _checked_sales(
+    warehouse: Warehouse, lines: DataFrame, stored: DataFrame | None, loaded_at: datetime | None
+) -> DataFrame:
+    """The lines' sales with a ``status``, by the stored dimensions and the ids of the ``stored`` sales, if any."""
+    sifted = sift_records(lines, SALES_FACT, loaded_at)
+    dimensions = {table: warehouse.read(table.name).dropDuplicates([table.key]) for table in SALES_FACT.parents}
+    if stored is None:
+        return settle_sales(sifted, dimensions)
+    return settle_sales(_with_stored_flag(sifted, stored), dimensions, F.col("is_stored"))
+
+
+def _tally(records: DataFrame, strict: bool) -> DataFrame:
+    report = records.groupBy("status").agg(F.count("*").alias("records"))
+    if strict and (bad_records := records.where(F.col("status") != LOADED).count()):
+        raise LoadRefused(bad_records, report)
+    return report
+
+
+def _other_sales(warehouse: Warehouse, delivery: str) -> DataFrame:
+    return warehouse.read(SALES_FACT.name).where(F.col("delivery") != delivery)
 
 
 def append_csv_delivery(
@@ -39,7 +73,7 @@ def append_csv_delivery(
     renumber: bool = False,
     loaded_at: datetime | None = None,
 ) -> DataFrame | None:
-    """Add a folder of sales files to the fact exactly once, with recomputed totals and with profit.
+    """Add a named folder of sales files to the fact exactly once, with recomputed totals and with profit.
 
     A record must fit its types, have its required fields, refer to stored customers, products and
     stores, and have a new id. With ``renumber``, an id need only be new within the delivery, and is
@@ -49,39 +83,80 @@ def append_csv_delivery(
     """
     if is_delivered(warehouse, delivery):
         return None
-    lines = read_delivery(warehouse.spark, csv_dir, feeds_of(SALES_FACT), numbered=True)
-    stored = warehouse.read(SALES_FACT.name).where(F.col("delivery") != delivery)
-    sifted = sift_records(lines, SALES_FACT, loaded_at)
-    dimensions = {table: warehouse.read(table.name).dropDuplicates([table.key]) for table in SALES_FACT.parents}
-    records = settle_sales(sifted if renumber else _rejecting_stored_keys(sifted, stored), dimensions)
-
-    is_loaded, report = F.col("status") == LOADED, records.groupBy("status").agg(F.count("*").alias("records"))
-    rejected = records.where(~is_loaded).select(
-        "line_id", *LINE_COLUMNS, F.col("status").alias("reason"), F.lit(delivery).alias("delivery")
-    )
-    if strict and (bad_records := rejected.count()):
-        raise LoadRefused(bad_records, report)
-    warehouse.replace_partitions(DELIVERY_QUARANTINE, rejected, ["delivery"], [(delivery,)])
-
-    sales = records.where(is_loaded).select("line_id", *SALES_FACT.columns)
+    lines = read_delivery(warehouse.spark, csv_dir, _SALES_FEEDS, numbered=True)
+    stored = _other_sales(warehouse, delivery)
+    records = _checked_sales(warehouse, lines, None if renumber else stored, loaded_at)
+    report = _tally(records, strict)
+    quarantine_delivery(warehouse, delivery, records)
+    sales = records.where(F.col("status") == LOADED).select("line_id", *SALES_FACT.columns)
     if renumber:
-        sales = surrogate_keys(sales, _KEY, ["line_id"], start=(stored.agg(F.max(_KEY)).first()[0] or 0) + 1)
-    append_delivery(warehouse, delivery, sales, dimensions[DIM_PRODUCT])
+        sales = surrogate_keys(sales, _KEY, ["line_id"], start=next_key(stored, _KEY))
+    append_delivery(warehouse, delivery, sales, _products(warehouse))
     return report
 
 
-def load_targets(warehouse: Warehouse, path: str) -> DataFrame:
-    """Replace ``region_targets`` from CSV files headed ``region,target_month,monthly_target``, and return it.
+def _products(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(DIM_PRODUCT.name).dropDuplicates([DIM_PRODUCT.key])
+
 
-    Any day stands for its month. Raises :class:`DeliveryError`, and changes nothing, if a value is
-    missing or a region has two targets for one month.
+def _delivery_of(run: int) -> str:
+    return f"csv-files-{run}"
+
+
+def _next_run(warehouse: Warehouse, files: DataFrame) -> int:
+    """The number after the last finished run's. A stopped run's number is used again, which replaces its rows."""
+    last = files.agg(F.max("run")).first()[0] or 1
+    while is_delivered(warehouse, _delivery_of(last)):
+        last += 1
+    return last
+
+
+def append_csv_sales(
+    warehouse: Warehouse, lines: DataFrame, strict: bool = False, loaded_at: datetime | None = None
+) -> DataFrame | None:
+    """Like :func:`append_csv_delivery`, for whichever of the lines' sales files the warehouse has not seen yet.
+
+    The lines need a ``line_id``. A file is known by its feed, its name and its records, so a landing
+    folder can be offered as often as one likes, and a name that is reused for other sales is not
+    mistaken for a repeat. A run's files count as seen only once its delivery is finished. Returns the
+    ``records`` of each ``status``, or None if no file was new.
     """
-    targets = read_csv(warehouse.spark, path, SOURCE_SCHEMAS[REGION_TARGETS])
-    targets = targets.withColumn("target_month", month_of("target_month"))
-    months = targets.groupBy("region", "target_month").agg(
-        F.count("*").alias("rows"), F.count("monthly_target").alias("set")
+    logged, lines = warehouse.read_or_empty(APPENDED_FILES, _FILE_LOG_SCHEMA), records_of(lines, _SALES_FEEDS)
+    run = _next_run(warehouse, logged)
+    delivery, seen = _delivery_of(run), logged.where(F.col("run") < run)
+    offered = lines.groupBy("feed", "file_name").agg(content_digest().alias("digest"))
+    files = materialize(offered.join(seen, _FILE, "left_anti"))
+    if files.isEmpty():
+        return None
+
+    file = F.concat_ws("/", "feed", "file_name").alias("file")
+    new_lines = lookup(lines.select("*", file), files.select(file), "file", "left_semi").drop("file")
+    records = _checked_sales(warehouse, new_lines, _other_sales(warehouse, delivery), loaded_at)
+    report = _tally(records, strict)
+    entries = files.withColumns({"run": F.lit(run), "delivery": F.lit(delivery)})
+    warehouse.replace(APPENDED_FILES, seen.unionByName(entries))
+    quarantine_delivery(warehouse, delivery, records)
+    append_delivery(warehouse, delivery, records.where(F.col("status") == LOADED), _products(warehouse))
+    return report
+
+
+def append_csv_files(warehouse: Warehouse, csv_dir: str, strict: bool = False) -> DataFrame | None:
+    """:func:`append_csv_sales` for a folder of headed files in either sales layout."""
+    return append_csv_sales(warehouse, read_delivery(warehouse.spark, csv_dir, _SALES_FEEDS, numbered=True), strict)
+
+
+def run_append_csv_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived delivery's dimensions, append each sales feed in a run of its own, and sum up both tables."""
+    lines, warehouse = SourceTables(spark, data_dir).csv_lines, Warehouse.scratch(spark)
+    load_with_quarantine(warehouse, lines.where(~F.col("feed").isin([feed.name for feed in _SALES_FEEDS])), LOADED_AT)
+    for feed in _SALES_FEEDS:
+        append_csv_sales(warehouse, records_of(lines, [feed]), loaded_at=LOADED_AT)
+
+    feeds = warehouse.read_or_empty(APPENDED_FILES, _FILE_LOG_SCHEMA).select("delivery", "feed").distinct()
+    loaded = lookup(warehouse.read(SALES_FACT.name), feeds, "delivery").withColumn("status", F.lit(LOADED))
+    rejected = warehouse.read_or_empty(DELIVERY_QUARANTINE, "feed string, reason string")
+    return (
+        stack([loaded, rejected.select("feed", F.col("reason").alias("status"))])
+        .groupBy("feed", "status", "sale_month")
+        .agg(F.count("*").alias("records"), total("total_amount").alias("revenue"), total("profit").alias("profit"))
     )
-    is_sound = (F.col("rows") == 1) & (F.col("set") == 1) & F.isnotnull("region") & F.isnotnull("target_month")
-    if bad := months.where(~is_sound).first():
-        raise DeliveryError(f"region {bad.region} needs exactly one target for the month {bad.target_month}")
-    return warehouse.replace(REGION_TARGETS, targets)

@@ -4,11 +4,14 @@ Only finished deliveries are merged: those in the log, and a stream's batches be
 others may be written again, which must still replace them. A merge shows all at once or not at all.
 """
 
+import math
 import re
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.star_schema import COMPACTED, DELIVERY_LOG, FACT_PARTITIONS
@@ -16,6 +19,7 @@ from tillhouse.schema import SALES_FACT
 from tillhouse.sources.warehouse import Partition, Warehouse, in_partitions
 
 BATCHES_PER_MERGE = 16
+TARGET_FILE_BYTES = 128 * 2**20
 
 # Brings merged rows into the form and order in which their table keeps them.
 Arrange = Callable[[DataFrame], DataFrame]
@@ -39,10 +43,9 @@ def _merge(
     delivery: str,
     arrange: Arrange | None = None,
 ) -> None:
-    if any(partition[-1] != delivery for partition in partitions):
-        rows = in_partitions(warehouse.read(table), partition_by, partitions).withColumn("delivery", F.lit(delivery))
-        rows = arrange(rows) if arrange else rows.hint("rebalance", *partition_by)
-        warehouse.exchange_partitions(table, rows, partition_by, partitions)
+    rows = in_partitions(warehouse.read(table), partition_by, partitions).withColumn("delivery", F.lit(delivery))
+    rows = arrange(rows) if arrange else rows.hint("rebalance", *partition_by)
+    warehouse.exchange_partitions(table, rows, partition_by, partitions)
 
 
 def merge_earlier_batches(
@@ -59,20 +62,73 @@ def merge_earlier_batches(
     if span > 1:
         batches, due = _stream_batches(warehouse.partitions(table)), range(batch_id - span, batch_id)
         earlier = [partition for partition, (name, number) in batches.items() if name == stream and number in due]
-        _merge(warehouse, table, partition_by, earlier, batch_delivery(stream, due.start), arrange)
+        merged = batch_delivery(stream, due.start)
+        if any(partition[-1] != merged for partition in earlier):
+            _merge(warehouse, table, partition_by, earlier, merged, arrange)
 
 
-def compact_fact(warehouse: Warehouse, min_deliveries: int = 2) -> None:
-    """In each month of the fact with so many finished deliveries, merge them into the delivery ``compacted``.
-
-    The rows stay the same and the log keeps its entries, so a delivery offered again is still skipped.
-    The full load and the corrections keep their files.
-    """
-    stored = warehouse.partitions(SALES_FACT.name)
+def _finished_by_month(warehouse: Warehouse, stored: Collection[Partition]) -> dict[str | None, list[Partition]]:
     logged, batches = {COMPACTED, *(name for (name,) in warehouse.partitions(DELIVERY_LOG))}, _stream_batches(stored)
     latest = dict(sorted(batches.values()))
     finished = {partition for partition in stored if partition[-1] in logged}
     finished |= {partition for partition, (stream, number) in batches.items() if number < latest[stream]}
-    per_month = Counter(month for month, _ in finished)
-    due = [partition for partition in finished if per_month[partition[0]] >= min_deliveries]
-    _merge(warehouse, SALES_FACT.name, FACT_PARTITIONS, due, COMPACTED)
+    by_month = defaultdict(list)
+    for partition in finished:
+        by_month[partition[0]].append(partition)
+    return by_month
+
+
+def _into_files(sales: DataFrame, files: Mapping[str | None, int]) -> DataFrame:
+    """Deal each month's sales evenly to as many tasks as it is to have ``files``, and sort them by day and id."""
+
+    def of_month(numbers: Sequence[int]) -> Column:
+        months = F.lit([month or "" for month in files])
+        return F.map_from_arrays(months, F.lit(numbers))[F.coalesce(F.col("sale_month").cast("string"), F.lit(""))]
+
+    counts = list(files.values())
+    *first_tasks, tasks = accumulate(counts, initial=0)
+    # The input partition parts the rows of one id, and a retried task reproduces it.
+    task = of_month(first_tasks) + F.pmod(F.hash(SALES_FACT.key, F.spark_partition_id()), of_month(counts))
+    dealt = sales.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
+    return dealt.sortWithinPartitions(*FACT_PARTITIONS, "sale_date", SALES_FACT.key)
+
+
+def compact_fact(warehouse: Warehouse, min_deliveries: int = 2, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge each month's finished deliveries into the delivery ``compacted``, in files of about ``target_bytes``.
+
+    A month is merged if it has ``min_deliveries`` of them, or several files that average under half the
+    target. Other months, the full load and the corrections keep their files. The rows stay the same and
+    the log keeps its entries, so a delivery offered again is still skipped. Replaced files are removed
+    if this run wrote them, and otherwise left for the retention job.
+    """
+    sizes, due, planned_files = warehouse.partition_sizes(SALES_FACT.name, FACT_PARTITIONS), [], {}
+    for month, partitions in _finished_by_month(warehouse, sizes).items():
+        files, size = map(sum, zip(*(sizes[partition] for partition in partitions), strict=True))
+        has_small_files = files > 1 and size < files * target_bytes / 2
+        if has_small_files or (len(partitions) >= min_deliveries and partitions != [(month, COMPACTED)]):
+            due += partitions
+            planned_files[month] = math.ceil(size / target_bytes)
+    if due:
+        _merge(warehouse, SALES_FACT.name, FACT_PARTITIONS, due, COMPACTED, partial(_into_files, files=planned_files))
+        warehouse.free_partitions(SALES_FACT.name, FACT_PARTITIONS, due)
+
+
+def fact_layout(warehouse: Warehouse) -> DataFrame:
+    """How the fact is stored at this moment: the ``deliveries``, ``files`` and ``bytes`` of each ``sale_month``."""
+    sizes = warehouse.partition_sizes(SALES_FACT.name, FACT_PARTITIONS)
+    listed = [(month, *size) for (month, _), size in sizes.items()]
+    return (
+        warehouse.spark.createDataFrame(listed, "month string, files bigint, bytes bigint")
+        .groupBy(F.col("month").cast("date").alias("sale_month"))
+        .agg(F.count("*").alias("deliveries"), F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
+    )
+
+
+def compact_fact_table(
+    warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES, min_deliveries: int = 2
+) -> DataFrame:
+    """Run :func:`compact_fact`, and return the ``deliveries`` that each month had and its files before and after."""
+    before = fact_layout(warehouse).select("sale_month", "deliveries", F.col("files").alias("files_before"))
+    compact_fact(warehouse, min_deliveries, target_bytes)
+    after = fact_layout(warehouse).select(F.col("sale_month").alias("month"), F.col("files").alias("files_after"))
+    return before.join(after, F.col("sale_month").eqNullSafe(F.col("month"))).drop("month")

@@ -1,7 +1,6 @@
 """Publishing results for readers outside Spark: the standard reports, the dashboard and a database."""
 
 import hashlib
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
@@ -142,14 +141,6 @@ def publish_dashboard(output: Warehouse, sales: DataFrame, stores: DataFrame, pr
     return output.replace(DASHBOARD_EXTRACT, dashboard_extract(sales, stores, products))
 
 
-def publish_star_to_database(warehouse: Warehouse, database: Database) -> None:
-    """Replace the dimensions and then the fact in a relational database, in their declared columns and lengths."""
-    tables, _ = _pin(warehouse, [table.name for table in LOADED_TABLES])
-    for table in LOADED_TABLES:
-        lengths = {field.name: field.max_length for field in table.fields if field.max_length}
-        jdbc_sink(tables[table.name], database, table.name, table.key, lengths)
-
-
 def run_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the sources into a new warehouse and publish the standard reports from it."""
     warehouse = Warehouse.scratch(spark)
@@ -168,9 +159,5 @@ def run_jdbc_sink(spark: SparkSession, data_dir: str, database: Database | None
 
     Without a ``database``, a local session uses an in-memory one that only its own process sees.
     """
-    if database is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError("on a cluster, pass a database that every executor can reach")
-        database = Database(f"jdbc:derby:memory:reporting_{uuid.uuid4().hex};create=true")
-    source = SourceTables(spark, data_dir)
+    source, database = SourceTables(spark, data_dir), database or Database.in_memory(spark)
     return jdbc_sink(daily_store_sales(source.sales, source.stores), database, DAILY_STORE_SALES, "store_id")

@@ -44,6 +44,9 @@ LATEST_CORRECTIONS = "latest_sales_corrections"
 PENDING_CORRECTIONS = "pending_sales_corrections"
 LATEST_CUSTOMER_UPDATES = "latest_customer_updates"
 COST_HISTORY = "cost_history"
+APPENDED_FILES = "appended_files"
+KEY_MAP = "key_map"
+PENDING_KEYED_ROWS = "pending_keyed_rows"
 
 REGION_TARGETS = "region_targets"
 
@@ -111,8 +114,8 @@ def stage_dimensions(
 
 
 def _drop_logs(warehouse: Warehouse) -> None:
-    corrections = (LATEST_CORRECTIONS, PENDING_CORRECTIONS)
-    for log in (DELIVERY_LOG, DELIVERY_QUARANTINE, *corrections, LATEST_CUSTOMER_UPDATES, COST_HISTORY):
+    additions = (APPENDED_FILES, PENDING_KEYED_ROWS, KEY_MAP, DELIVERY_LOG, DELIVERY_QUARANTINE)
+    for log in (*additions, LATEST_CORRECTIONS, PENDING_CORRECTIONS, LATEST_CUSTOMER_UPDATES, COST_HISTORY):
         warehouse.drop(log)
 
 

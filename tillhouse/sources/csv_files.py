@@ -4,9 +4,11 @@ These are for exports and other trusted files. Deliveries that may be dirty are
 :mod:`tillhouse.sources.delivery`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _DIALECT = {
     "header": True,
@@ -38,3 +40,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     rows = spark.read.options(**options).csv(path, schema=schema, inferSchema=schema is None)
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     return rows.withColumns({name: F.nullif(F.col(f"`{name}`"), F.lit("")) for name in texts})
+
+
+def read_csv_as_text(spark: SparkSession, path: str, headings: Sequence[str]) -> DataFrame:
+    """Each record of headed CSV files with its file's ``path`` and its fields as text, null if empty.
+
+    A record with too few or too many fields is kept, whole in ``malformed_text``. Spark notices that
+    only while it reads all fields, so store the result before selecting from it. A wrong header fails the read.
+    """
+    schema = StructType([StructField(name, StringType()) for name in (*headings, "malformed_text")])
+    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": "malformed_text"}
+    fields = [F.nullif(F.col(name), F.lit("")).alias(name) for name in headings]
+    rows = spark.read.options(**options).csv(path, schema=schema)
+    return rows.select(F.col("_metadata.file_path").alias("path"), *fields, "malformed_text")

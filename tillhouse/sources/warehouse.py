@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.logic import any_of, is_among
-from tillhouse.sources.files import NewFolder, find
+from tillhouse.sources.files import NewFolder, find, literal_path
 from tillhouse.sources.scratch import scratch_folder
 
 # A partition's values as text, in the order of the table's partition columns.
@@ -158,6 +158,10 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
+    def read_or_empty(self, table: str, schema: str) -> DataFrame:
+        """The table, or no rows in the given schema if no job has made it yet."""
+        return self.read(table) if self.exists(table) else self.spark.createDataFrame([], schema).limit(0)
+
     def properties(self, table: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
 
@@ -175,6 +179,16 @@ class Warehouse:
         """The folders that hold the table's rows now, from one listing. Their files never change."""
         return sorted({unquote(file.rpartition("/")[0]) for file in self.read(table).inputFiles()})
 
+    def partition_sizes(self, table: str, partition_by: Sequence[str]) -> dict[Partition, tuple[int, int]]:
+        """Each partition's number of data files and their bytes, from a listing. No file is opened."""
+        folders = [literal_path(folder) for folder in self.live_folders(table)]
+        if not folders:
+            return {}
+        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        subfolder = F.substring_index(F.substring_index("path", "/", -len(partition_by) - 1), "/", len(partition_by))
+        sizes = files.groupBy(subfolder).agg(F.count("*"), F.sum("length")).collect()
+        return {_partition_at(name): (count, size) for name, count, size in sizes}
+
     def superseded_folders(self, table: str) -> list[str]:
         """Folders that were written for the table and that it does not use, for a retention job to clear.
 
@@ -237,10 +251,17 @@ class Warehouse:
         is asked only about partitions with the values that all of these share, such as their delivery.
         """
         staged = self.stage(table, rows, partition_by)
-        if not self.exists(table):
-            self.publish(staged)
-            return
-        written, scope = staged.partition_folders(), set(scope)
+        written = staged.partition_folders()
+        if self.exists(table):
+            self._switch_partitions(table, partition_by, written, set(scope))
+        else:
+            self._succeed(staged, written)
+        for folder in written.values():
+            self._retire_own_versions(staged, _subfolder(folder, partition_by))
+
+    def _switch_partitions(
+        self, table: str, partition_by: Sequence[str], written: Mapping[Partition, str], scope: set[Partition]
+    ) -> None:
         values = dict(zip(partition_by, map(set, zip(*scope, *written, strict=True)), strict=False))
         shared = {column: min(found) for column, found in values.items() if len(found) == 1 and None not in found}
         existing = self.partitions(table, **shared) if values else set()
@@ -250,8 +271,6 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} {switch}")
         for partition in (existing & scope) - written.keys():
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {_partition_clause(partition_by, partition)}")
-        for folder in written.values():
-            self._retire_own_versions(staged, _subfolder(folder, partition_by))
 
     def exchange_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], scope: Iterable[Partition]
@@ -266,6 +285,20 @@ class Warehouse:
         kept = {partition: live[partition] for partition in live.keys() - set(scope)}
         self._succeed(staged, kept | staged.partition_folders())
 
+    def free_partitions(self, table: str, partition_by: Sequence[str], partitions: Iterable[Partition]) -> None:
+        """Remove the copies of these partitions that this very object wrote and the table no longer uses.
+
+        Copies from other runs are left to a retention job; see :meth:`superseded_folders`.
+        """
+        live, partitions = _by_partition(self.live_folders(table), partition_by), set(partitions)
+        for (name, subfolder), versions in list(self._own_versions.items()):
+            if name != table or not subfolder or _partition_at(subfolder) not in partitions:
+                continue
+            in_use = live.get(_partition_at(subfolder), "").split("/")
+            for version in [version for version in versions if version.path.rpartition("/")[2] not in in_use]:
+                version.remove(subfolder)
+                versions.remove(version)
+
     def _is_listed(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
