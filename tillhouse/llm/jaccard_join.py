@@ -27,11 +27,8 @@ from tillhouse.sources.scratch import materialize
 # Towards the size of a block, a long document counts as one per so many shingles.
 _SHINGLES_PER_MEMBER = 2048
 
-# Every step is stored, so its shuffle files can go as soon as it ends. Rows are wide, so batches are cut by size.
-_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
-}
+# Every step is stored, so its shuffle files can go as soon as it ends.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _MEMBER = ["region", "side", "node", "copies", "load"]
 _PART = "parent long, parent_pairs double, node long, copies long, load double, part long, side int, certain boolean"

@@ -21,6 +21,8 @@ from tillhouse.sources.scratch import scratch_folder
 # What a task function yields: the columns of some result rows, in the order of the result's schema.
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _shipping = Lock()
 _shipped_to: set[str] = set()
 
@@ -41,11 +43,22 @@ def _ship_library(spark: SparkSession) -> None:
         _shipped_to.add(application)
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and bound Arrow batches by size unless the session has a bound of its own.
+
+    Spark's default lets 10,000 whole texts travel at once, in several copies outside the executor's heap.
+    The setting is read when a plan runs, which is after an operator has returned, so it stays in force.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which are given the schema's names and types."""
-    _ship_library(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +73,7 @@ def map_batches(
 
 def map_column(column: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed from another, an Arrow batch at a time."""
-    _ship_library(SparkSession.active())
+    _prepare_session(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
         return function(values)
