@@ -4,9 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import linked_groups, with_clashing_columns
+from tests.usage import measured
+from tillhouse.llm import embedding_dedup
 from tillhouse.llm.embedding_dedup import StableHashing, near_duplicate_vectors
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
@@ -75,5 +78,28 @@ def test_links_and_components_are_those_of_all_pairs(spark, block_size):
     assert [row[2:] for row in met] == [row[2:] for row in existing]
 
 
+def test_a_label_has_the_same_links_by_its_buckets_as_by_its_blocks(spark, monkeypatch):
+    random, hashing = np.random.default_rng(2), StableHashing(hashes_per_table=3, miss_rate=0.05)
+    bases = unit(random.normal(size=(60, 24)))
+    vectors = [*bases, *at_cosine(random, bases, 0.94), *at_cosine(random, np.tile(bases[0], (150, 1)), 0.965)]
+    rows = spark.createDataFrame([(n, vector.tolist(), int(n % 10 == 0)) for n, vector in enumerate(vectors)], COLUMNS)
+    in_one_block = rows_of(near_duplicate_vectors(rows, hashing))
+    monkeypatch.setattr(embedding_dedup, "_MOST_BLOCKS", 2)
+    assert rows_of(near_duplicate_vectors(rows, hashing, block_size=20)) == in_one_block
+    assert max(row[1] for row in in_one_block) > 20
+
+
+def test_the_tables_reach_neither_a_broadcast_nor_a_shuffle(spark, tmp_path):
+    count, dimensions = 20_000, 32
+    embedding = F.array(*[F.randn(seed=100 * place).cast("float") for place in range(dimensions)])
+    vectors = spark.range(count).select(F.col("id").alias("vec_id"), embedding.alias("embedding"))
+    vectors.withColumn("label", F.lit(1)).write.parquet(folder := str(tmp_path / "vectors"))
+    with measured(spark, tmp_path) as usage:
+        assert near_duplicate_vectors(spark.read.parquet(folder)).where("kept").count() == count
+    vector_bytes = count * dimensions * 4
+    assert usage.collected_bytes < vector_bytes / 2
+    assert usage.shuffled_bytes < 4 * vector_bytes
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], COLUMNS)).collect() == []
