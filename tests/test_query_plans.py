@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
+from tests.usage import measured
 from tillhouse.jobs import ready_made_jobs
 from tillhouse.reports.cohorts import cohort_value_by_person
 from tillhouse.reports.dashboard import dashboard_extract
+from tillhouse.session import configured
 
 JOBS = ready_made_jobs()
 ANALYSES = [name for name, job in JOBS.items() if job.__module__.startswith("tillhouse.reports")]
@@ -65,6 +68,17 @@ def test_reports_go_on_from_one_summary_of_the_sales(shop, report):
     assert not set(shop.sales.inputFiles()) & set(report(shop.sales, *dimensions).inputFiles())
 
 
+def test_the_dashboard_counts_many_buyers_in_small_tasks(spark, shop, tmp_path):
+    first = shop.sales.first()
+    same_sale = {name: F.lit(first[name]).cast(kind) for name, kind in shop.sales.dtypes if name != "customer_id"}
+    sales = spark.range(500_000).toDF("customer_id").withColumns(same_sale)
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}), measured(spark, tmp_path) as usage:
+        cells = dashboard_extract(sales, shop.stores, shop.products).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert [cell.buyers for cell in cells] == [500_000] * 8
+    assert usage.task_memory < 300 << 20
+
+
 def test_best_sellers_scan_the_sales_once(spark, small_dir):
     result = JOBS["approx_best_sellers"](spark, small_dir)
     result.collect()

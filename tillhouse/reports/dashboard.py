@@ -8,6 +8,7 @@ from tillhouse.functions.dates import sale_month
 from tillhouse.functions.money import LINE_AMOUNT, ratio, total
 from tillhouse.operators.groups import stack
 from tillhouse.operators.lookup import lookup
+from tillhouse.session import in_small_tasks
 from tillhouse.sources.scratch import materialize
 
 # Each filter, with the flag that is set on the rows that total over it.
@@ -27,16 +28,9 @@ def _in_every_total(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def dashboard_extract(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, exact buyers, units, revenue, profit and order value for every setting of the filters.
-
-    All sales count; a missing or unknown month, region or category is null with its flag unset.
-    The sales are read once, into sums per customer and finest cell, from which the sums are added up.
-    Buyers cannot be, so each customer's cells, of which even the busiest has no more than the
-    dashboard, are brought together once.
-    """
+def _visits(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     costed = profit_enrich(sales, products, also=["category"]).withColumn("sale_month", sale_month())
-    visits = materialize(
+    return materialize(
         lookup(costed, stores.select("store_id", "region"), "store_id")
         .groupBy("customer_id", *FILTERS)
         .agg(
@@ -47,10 +41,27 @@ def dashboard_extract(sales: DataFrame, stores: DataFrame, products: DataFrame)
             total("profit").alias("profit"),
         )
     )
+
+
+def _buyers(visits: DataFrame, tasks: int) -> DataFrame:
+    """Each cell's ``count`` of customers. The tasks are fixed, as Spark would merge them before their rows multiply."""
+    identified = visits.where(F.col("customer_id").isNotNull()).select("customer_id", *FILTERS)
+    return materialize(_in_every_total(identified.repartition(tasks, "customer_id")).distinct().groupBy(*_CELL).count())
+
+
+def dashboard_extract(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, exact buyers, units, revenue, profit and order value for every setting of the filters.
+
+    All sales count; a missing or unknown month, region or category is null with its flag unset.
+    The sales are read once, into sums per customer and finest cell, from which the sums are added up.
+    Buyers cannot be, so each customer's cells, of which even the busiest has no more than the
+    dashboard, are brought together once.
+    """
+    with in_small_tasks(sales) as tasks:
+        visits = _visits(sales, stores, products)
+        buyers = _buyers(visits, tasks)
     sums = [F.sum(count).alias(count) for count in ("orders", "units", "amounts")]
     sums += [total(amount).alias(amount) for amount in ("revenue", "profit")]
-    identified = visits.where(F.col("customer_id").isNotNull()).select("customer_id", *FILTERS)
-    buyers = _in_every_total(identified.repartition("customer_id")).distinct().groupBy(*_CELL).count()
     return (
         stack([_in_every_total(visits.groupBy(*FILTERS).agg(*sums)), buyers])
         .groupBy(*_CELL)

@@ -25,6 +25,8 @@ SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+_SMALL_TASK_BYTES, _SMALL_TASK_ROWS = "16m", 200_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Results do not depend on them."""
@@ -64,6 +66,24 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def in_small_tasks(rows: DataFrame) -> Iterator[int]:
+    """Within a ``with`` block, let more rows make more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take many times that in a hash table. Rows
+    that multiply after a shuffle should be repartitioned into the number of tasks that this yields.
+    """
+    spark = rows.sparkSession
+    needed = rows.count() // _SMALL_TASK_ROWS + 1
+    settings = {
+        "spark.sql.files.maxPartitionBytes": _SMALL_TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SMALL_TASK_BYTES,
+        "spark.sql.shuffle.partitions": str(max(needed, shuffle_partitions(spark))),
+    }
+    with configured(spark, settings):
+        yield max(needed, spark.sparkContext.defaultParallelism)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
