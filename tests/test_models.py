@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.comparison import exact, rows_of
 from tests.shop import sale
+from tests.usage import measured
 from tillhouse.defaults import MID_YEAR, PEAK_QUARTER, THIRD_QUARTER
 from tillhouse.functions.dates import Period
 from tillhouse.models import clusters, customer_outlook, demand, forecast, pricing, recommendations
+from tillhouse.session import configured
 from tillhouse.sources.tables import SourceTables
 
 OUTCOMES = """
@@ -222,6 +224,31 @@ def test_searching_the_shelves_equals_scoring_every_product(request, spark, monk
         assert [scores[product] for product in listed[customer]] == sorted(scores.values(), reverse=True)[:10]
 
 
+def test_searches_beyond_the_heads_find_the_same_products(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(recommendations, "_SPARE", 900)
+    within_heads = rows_of(recommendations.run_product_recommendations(spark, small_dir))
+    monkeypatch.setattr(recommendations, "_SPARE", 1)
+    monkeypatch.setattr(recommendations, "_STRETCH", 7)
+    assert rows_of(recommendations.run_product_recommendations(spark, small_dir)) == within_heads
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_candidates_are_not_shuffled_one_by_one(spark, source_of, tmp_path, broadcast_limit):
+    customers, brands, per_brand = 200, 40, 20
+    source = source_of(
+        product_master=[(n, "name", "X", str(n // per_brand), None, None) for n in range(brands * per_brand)],
+        sales_transactions=[
+            sale(1, customer, brand * per_brand + customer % per_brand)
+            for customer in range(customers)
+            for brand in range(brands)
+        ],
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with configured(spark, settings), measured(spark, tmp_path) as usage:
+        assert recommendations.recommend_products(source.sales, source.products).count() == customers * 10
+    assert usage.shuffled_rows < customers * brands * 10
+
+
 def test_a_brand_is_not_taken_for_a_category_of_the_same_name(source_of):
     ranges = {1: ("X", None), 2: (None, "X"), 3: ("Y", "Y")}
     bought = [(1, 1), (2, 2), (3, 3), (4, 3)]

@@ -8,24 +8,30 @@ Scoring every product for every customer is not needed. Within a range the order
 everyone, and outside the customer's ranges it is that of overall popularity. So the best ``n``
 unbought products are certain to lie near the top of a few shelves: one for each range that the
 customer bought from, and one for the whole catalogue. The work is linear in the purchases.
+
+Nearly every search ends within the head of its shelf, which fits in one row. Those candidates are listed
+and cut down to ``n`` in the customer's own task, so they are never shuffled one by one.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import MID_YEAR
-from tillhouse.operators.groups import top_per_group
+from tillhouse.operators.groups import stack, top_per_group
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_position
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import fits_broadcast, in_small_tasks
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
 
 # The weight of overall popularity in a customer's taste, counted in products bought.
 PRIOR_PRODUCTS = 5.0
 
+# A shelf's head has this many products more than are wanted, for those that a customer already has.
+_SPARE = 22
+
 # A customer who has bought much of the catalogue has their shelves searched in stretches this long.
 _STRETCH = 10_000
 
@@ -42,44 +48,92 @@ def _on_shelves(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shelf", F.explode(F.array("range", F.lit(_WHOLE_CATALOGUE)))).drop("range")
 
 
-def recommend_products(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
-    """For every buyer of a known product, the ``n`` best products that others have bought but they have not.
-
-    ``position`` runs from 1, and ties go to the lower product id.
-    """
-    # A hash skips nulls, so without the flag a lone brand would equal a lone category of the same name.
-    ranges = products.select("product_id", F.xxhash64(F.isnull("category"), "category", "brand").alias("range"))
-    owned = materialize(lookup(_purchases(sales), ranges, "product_id", "inner"))
-    popularity = owned.groupBy("product_id", "range").agg(F.count("*").alias("buyers"))
-    slots = with_position(_on_shelves(popularity), [F.asc("shelf"), F.desc("buyers"), F.asc("product_id")])
-    slots = materialize(slots.withColumnRenamed("position", "slot"))
-    shelves = slots.groupBy("shelf").agg(
+def _shelves(slots: DataFrame, head_size: int) -> DataFrame:
+    """Each shelf's slots and buyers, and the products of its ``head`` with their ``head_buyers``."""
+    totals = slots.groupBy("shelf").agg(
         F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"), F.sum("buyers").alias("shelf_buyers")
     )
-    all_buyers = F.lit(max(owned.count(), 1))
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "product_id", "buyers")))
+    heads = (
+        top_per_group(slots, ["shelf"], [F.asc("slot")], head_size)
+        .groupBy("shelf")
+        .agg(in_order["product_id"].alias("head"), in_order["buyers"].alias("head_buyers"))
+    )
+    return totals.join(heads, "shelf")
+
+
+def _tastes(owned: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Per customer and shelf, the number of products ``bought``, and those ``taken`` from its head."""
+    taken = F.when(F.array_contains("head", F.col("product_id")), F.col("product_id"))
+    # The heads go before the grouping, which would otherwise sort and spill one with every purchase.
+    return (
+        lookup(_on_shelves(owned), shelves.select("shelf", "head"), "shelf")
+        .select("customer_id", "shelf", taken.alias("taken"))
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("bought"), F.collect_list("taken").alias("taken"))
+    )
 
-    tastes = _on_shelves(owned).groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
-    taste_per_buyer = F.when(F.col("shelf") == _WHOLE_CATALOGUE, 0).otherwise(F.col("bought") / F.col("shelf_buyers"))
-    searches = (
-        lookup(tastes, shelves, "shelf", "inner")
-        .withColumn("last_slot", F.least("last_slot", F.col("first_slot") + F.col("bought") + (n - 1)))
+
+def _search_heads(tastes: DataFrame, shelves: DataFrame, score_per_buyer: Column, n: int, tasks: int) -> DataFrame:
+    """At least the first ``n`` unbought products of each head with their ``score``, partitioned by customer."""
+    heads = [F.slice(head, 1, F.size("taken") + n).alias(head) for head in ("head", "head_buyers")]
+    search = ["customer_id", "taken", score_per_buyer.alias("score_per_buyer"), *heads]
+    if fits_broadcast(shelves):
+        searches = tastes.repartition(tasks, "customer_id").join(shelves, "shelf", "left").select(*search)
+    else:
+        searches = lookup(tastes, shelves, "shelf").select(*search).repartition(tasks, "customer_id")
+    return (
+        searches.select("*", F.posexplode_outer("head").alias("place", "product_id"))
+        .where(~F.array_contains("taken", F.col("product_id")))
+        .select(*_PURCHASE, (F.col("score_per_buyer") * F.get("head_buyers", "place")).alias("score"))
+    )
+
+
+def _search_slots(searches: DataFrame, slots: DataFrame, score_per_buyer: Column, n: int, tasks: int) -> DataFrame:
+    """From the top of each shelf, ``n`` products more than the customer has bought there, with their ``score``."""
+    stretches = (
+        searches.withColumn("last_slot", F.least("last_slot", F.col("first_slot") + F.col("bought") + (n - 1)))
         .select(
             "customer_id",
-            (taste_per_buyer + PRIOR_PRODUCTS / all_buyers).alias("score_per_buyer"),
+            score_per_buyer.alias("score_per_buyer"),
             F.explode(F.sequence("first_slot", "last_slot", F.lit(_STRETCH))).alias("first_slot"),
             "last_slot",
         )
-        .repartition(shuffle_partitions(sales.sparkSession), "customer_id", "first_slot")
+        .repartition(tasks, "customer_id", "first_slot")
     )
     stretch = F.sequence("first_slot", F.least("last_slot", F.col("first_slot") + (_STRETCH - 1)))
-    candidates = (
-        lookup(searches.withColumn("slot", F.explode(stretch)), slots.drop("shelf"), "slot", "inner")
-        .groupBy(*_PURCHASE)
-        .agg(F.max(F.col("score_per_buyer") * F.col("buyers")).alias("score"))
-        .join(owned, _PURCHASE, "left_anti")
-    )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), F.asc("product_id")], n)
-    return best.select("customer_id", "position", "product_id")
+    # A left join, because Spark underestimates the exploded side and must not broadcast it.
+    found = lookup(stretches.withColumn("slot", F.explode(stretch)), slots.drop("shelf"), "slot")
+    return found.select(*_PURCHASE, (F.col("score_per_buyer") * F.col("buyers")).alias("score"))
+
+
+def _best(candidates: DataFrame, n: int) -> DataFrame:
+    scored = candidates.groupBy(*_PURCHASE).agg(F.max("score").alias("score"))
+    return top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], n)
+
+
+def recommend_products(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """For every buyer of a known product, the ``n`` best products that others have bought but they have not.
+
+    ``position`` runs from 1, and ties go to the lower product id.
+    """
+    # A hash skips nulls, so without the flag a lone brand would equal a lone category of the same name.
+    ranges = products.select("product_id", F.xxhash64(F.isnull("category"), "category", "brand").alias("range"))
+    with in_small_tasks(sales) as tasks:
+        owned = materialize(lookup(_purchases(sales), ranges, "product_id", "inner"))
+        popularity = owned.groupBy("product_id", "range").agg(F.count("*").alias("buyers"))
+        slots = with_position(_on_shelves(popularity), [F.asc("shelf"), F.desc("buyers"), F.asc("product_id")])
+        slots = materialize(slots.withColumnRenamed("position", "slot"))
+        shelves = materialize(_shelves(slots, n + _SPARE))
+        tastes = materialize(_tastes(owned, shelves))
+
+        taste = F.when(F.col("shelf") == _WHOLE_CATALOGUE, 0).otherwise(F.col("bought") / F.col("shelf_buyers"))
+        score_per_buyer = taste + PRIOR_PRODUCTS / F.lit(max(owned.count(), 1))
+        ends_in_head = F.size("taken") <= _SPARE
+        near = _search_heads(tastes.where(ends_in_head), shelves, score_per_buyer, n, tasks)
+        far = _search_slots(lookup(tastes.where(~ends_in_head), shelves, "shelf"), slots, score_per_buyer, n, tasks)
+        best = _best(stack([_best(near, n), far.join(owned, _PURCHASE, "left_anti")]), n)
+        return materialize(best.select("customer_id", "position", "product_id"))
 
 
 def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
